@@ -1,14 +1,30 @@
-"""The DuckDB statements kept beside the jobs (``<query>.sql``)."""
+"""The DuckDB statements kept beside the jobs (``<query>.sql``).
+
+They read the raw tables as views named after them, with the session time
+zone set to UTC. Common steps live in ``<name>.cte`` fragments, spliced in
+where a statement says ``{{name}}``.
+"""
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+_FRAGMENT = re.compile(r"\{\{(\w+)\}\}")
+
+
+def _files(suffix: str) -> dict[str, str]:
+    return {
+        entry.name[: -len(suffix)]: entry.read_text(encoding="utf-8")
+        for entry in resources.files(__package__).iterdir()
+        if entry.name.endswith(suffix)
+    }
+
 
 def all_sql() -> dict[str, str]:
-    """Query name -> SQL text, for every ``.sql`` file of this package."""
+    """Query name -> complete SQL text."""
+    fragments = _files(".cte")
     out = {}
-    for entry in resources.files(__package__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    for name, text in _files(".sql").items():
+        out[name] = _FRAGMENT.sub(lambda m: fragments[m.group(1)].strip(), text)
     return dict(sorted(out.items()))
