@@ -80,3 +80,14 @@ def avg_time_to_accept(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("accepted"),
         F.avg(seconds_between("assigned_ts", "accepted_ts")).alias("avg_seconds_to_accept"),
     )
+
+
+def log_repeats(attempts: DataFrame) -> DataFrame:
+    """Offer keys logged more than once: total rows and distinct versions
+    (1 when the extra rows are exact repeats)."""
+    versions = attempts.groupBy(*KEY, *TIMES).agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        versions.groupBy(*KEY)
+        .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("versions"))
+        .filter(F.col("rows") > 1)
+    )

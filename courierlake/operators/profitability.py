@@ -212,3 +212,16 @@ def top_ltv_customers(profitability: DataFrame, orders: DataFrame, share: float
         .agg(F.min_by("_k", F.struct(-F.col("_n"), F.col("_k"))).alias("usual_dropoff"))
     )
     return ranked.join(drops, "customer_id", "left").select("customer_id", "ltv_rank", "ltv", "orders", "usual_dropoff")
+
+
+def duplicate_payouts(payouts: DataFrame) -> DataFrame:
+    """Payouts paid more than once under a new id (identical driver, order,
+    type, amount and payment time), per driver: how many payments were
+    repeated, how many extra payouts went out and the money paid in excess."""
+    same = ["driver_id", "order_id", "payout_type", "amount", "paid_at"]
+    groups = payouts.groupBy(*same).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    return groups.groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("repeated_payments"),
+        F.sum(F.col("_n") - 1).cast("bigint").alias("extra_payouts"),
+        F.sum(F.col("amount") * (F.col("_n") - 1)).cast(MONEY).alias("excess_amount"),
+    )

@@ -77,3 +77,8 @@ def assignment_ghosting_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def avg_time_to_accept(spark: SparkSession, tables_dir: str) -> DataFrame:
     return assignments.avg_time_to_accept(assignments.offers(Staged(spark, tables_dir).t.assignment_attempts))
+
+
+def assignment_log_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dispatch-log offers logged more than once."""
+    return assignments.log_repeats(Staged(spark, tables_dir).t.assignment_attempts)

@@ -79,3 +79,8 @@ def top_ltv_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Staged(spark, tables_dir)
     prof = profitability.order_profitability(s.order_fact, s.settlement_fact)
     return profitability.top_ltv_customers(prof, s.t.order_snapshot)
+
+
+def duplicate_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Driver payouts paid twice under a new id, per driver."""
+    return profitability.duplicate_payouts(Staged(spark, tables_dir).t.driver_payouts)
