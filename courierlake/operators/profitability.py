@@ -176,10 +176,12 @@ def surge_bonus_vs_fees(orders: DataFrame, payouts: DataFrame) -> DataFrame:
         .groupBy("week_start_date")
         .agg(F.sum("_b").alias("surge_bonus"))
     )
-    j = fees.join(bonus, "week_start_date", "full")
+    bonus = bonus.withColumnRenamed("week_start_date", "_week")
+    j = fees.join(bonus, fees["week_start_date"].eqNullSafe(bonus["_week"]), "full")
+    week = F.coalesce(F.col("week_start_date"), F.col("_week"))
     f = F.coalesce(F.col("surge_fees"), F.lit(0)).cast(MONEY)
     b = F.coalesce(F.col("surge_bonus"), F.lit(0)).cast(MONEY)
-    return j.select("week_start_date", f.alias("surge_fees"), b.alias("surge_bonus"), (f - b).cast(MONEY).alias("surge_margin"))
+    return j.select(week.alias("week_start_date"), f.alias("surge_fees"), b.alias("surge_bonus"), (f - b).cast(MONEY).alias("surge_margin"))
 
 
 def top_ltv_customers(profitability: DataFrame, orders: DataFrame, share: float = 0.01) -> DataFrame:
