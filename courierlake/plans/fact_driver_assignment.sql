@@ -1,25 +1,2 @@
-WITH {{typed_pings}},
-d AS (SELECT DISTINCT order_id, driver_id, assignment_attempt, assigned_ts, accepted_ts, rejected_ts, pickup_arrival_ts, dropoff_ts FROM assignment_attempts),
-o AS (
-    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, driver_id, assignment_attempt
-        ORDER BY assigned_ts DESC NULLS LAST, accepted_ts IS NULL, accepted_ts DESC NULLS LAST, rejected_ts DESC NULLS LAST,
-                 pickup_arrival_ts DESC NULLS LAST, dropoff_ts DESC NULLS LAST) AS r FROM d) WHERE r = 1
-),
-w AS (
-    SELECT o.order_id, o.driver_id, o.assignment_attempt, p.ping_ts, CAST(p.latitude AS DOUBLE) AS lat, CAST(p.longitude AS DOUBLE) AS lon,
-        first(CAST(p.latitude AS DOUBLE)) OVER x AS lat0, first(CAST(p.longitude AS DOUBLE)) OVER x AS lon0
-    FROM o JOIN pings p ON p.driver_id = o.driver_id AND p.ping_ts >= o.accepted_ts AND p.ping_ts < o.accepted_ts + INTERVAL 10 MINUTE
-    WHERE o.accepted_ts IS NOT NULL AND p.latitude IS NOT NULL AND p.longitude IS NOT NULL
-    WINDOW x AS (PARTITION BY o.order_id, o.driver_id, o.assignment_attempt ORDER BY p.ping_ts, p.latitude, p.longitude
-                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
-),
-m AS (
-    SELECT order_id, driver_id, assignment_attempt,
-        min(CASE WHEN 2 * 6371000 * asin(sqrt(least(1.0, pow(sin(radians(lat - lat0) / 2), 2)
-            + cos(radians(lat0)) * cos(radians(lat)) * pow(sin(radians(lon - lon0) / 2), 2)))) > 50 THEN ping_ts END) AS first_move_ts
-    FROM w GROUP BY ALL
-)
-SELECT o.order_id, o.driver_id, o.assignment_attempt, o.assigned_ts, o.accepted_ts, o.rejected_ts, o.pickup_arrival_ts, o.dropoff_ts,
-    CASE WHEN o.accepted_ts IS NOT NULL THEN 'ACCEPTED' WHEN o.rejected_ts IS NOT NULL THEN 'REJECTED' ELSE 'EXPIRED' END AS outcome,
-    m.first_move_ts
-FROM o LEFT JOIN m USING (order_id, driver_id, assignment_attempt)
+WITH {{typed_pings}}, {{assignments}}
+SELECT * FROM fact_assign

@@ -21,10 +21,12 @@ def _files(suffix: str) -> dict[str, str]:
     }
 
 
+def expand(text: str) -> str:
+    """Splice the ``{{name}}`` fragments into a statement."""
+    fragments = _files(".cte")
+    return _FRAGMENT.sub(lambda m: fragments[m.group(1)].strip(), text)
+
+
 def all_sql() -> dict[str, str]:
     """Query name -> complete SQL text."""
-    fragments = _files(".cte")
-    out = {}
-    for name, text in _files(".sql").items():
-        out[name] = _FRAGMENT.sub(lambda m: fragments[m.group(1)].strip(), text)
-    return dict(sorted(out.items()))
+    return {name: expand(text) for name, text in sorted(_files(".sql").items())}
