@@ -29,6 +29,7 @@ class Staged:
         self.spark = spark
         self.tables_dir = tables_dir
         self.t = Tables(spark, tables_dir)
+        self._shared_pings = None
 
     # orders -------------------------------------------------------------
     @property
@@ -56,9 +57,24 @@ class Staged:
     def ghosting(self) -> DataFrame:
         return drivers.driver_ghosting(self.order_fact, self.t.status_audit, self.pings)
 
+    def shared_pings(self) -> DataFrame:
+        """Deduplicated pings written once as Parquet under the shared folder
+        for jobs that read them more than once: the two consumers prune
+        different columns, so Spark would otherwise run the deduplication
+        shuffle over the whole log twice. Reading the written table back
+        also cuts the lineage."""
+        if self._shared_pings is None:
+            path = run_dir(self.spark, self.tables_dir, "pings")
+            self.pings.write.parquet(path)
+            self._shared_pings = self.spark.read.parquet(path)
+        return self._shared_pings
+
     @property
     def weekly(self) -> DataFrame:
-        return drivers.behavior_weekly(self.availability, self.ghosting)
+        pings = self.shared_pings()
+        availability = gps.availability_hourly(pings)
+        ghosting = drivers.driver_ghosting(self.order_fact, self.t.status_audit, pings)
+        return drivers.behavior_weekly(availability, ghosting)
 
     # settlements -------------------------------------------------------
     @property
