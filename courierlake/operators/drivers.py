@@ -209,11 +209,17 @@ def dim_driver(roster: DataFrame, availability: DataFrame, spellings: DataFrame,
 def approx_active_drivers(pings: DataFrame, roster: DataFrame, spellings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct drivers per hour and home area with
     HyperLogLog++ (``approx_count_distinct``): constant memory per group
-    and a mergeable partial aggregate, for fast dashboards."""
+    and a mergeable partial aggregate, for fast dashboards. Pings are first
+    reduced to driver-hours, so a driver whose phone floods the log joins
+    the roster with at most one row per hour."""
     areas = home_areas(roster, spellings).select("driver_id", F.col("home_area_canonical").alias("neighborhood_canonical"))
-    p = pings.filter(F.col("driver_id").isNotNull()).select("driver_id", F.date_trunc("hour", "ping_ts").alias("hour_ts"))
+    driver_hours = (
+        pings.filter(F.col("driver_id").isNotNull())
+        .select("driver_id", F.date_trunc("hour", "ping_ts").alias("hour_ts"))
+        .distinct()
+    )
     return (
-        p.join(areas, "driver_id", "left")
+        driver_hours.join(areas, "driver_id", "left")
         .groupBy("hour_ts", "neighborhood_canonical")
         .agg(F.approx_count_distinct("driver_id", rsd).alias("approx_drivers"))
     )

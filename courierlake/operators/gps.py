@@ -19,6 +19,7 @@ from courierlake.functions import (
     try_decimal,
     ts_text,
 )
+from courierlake.operators.ranking import group_row_number
 from courierlake.schemas import BATTERY
 
 FINGERPRINT = ["driver_id", "ping_ts", "latitude_5", "longitude_5"]
@@ -91,17 +92,24 @@ def dedup_pings(cleaned: DataFrame, keep_fingerprint: bool = False) -> DataFrame
 def duplicate_audit(cleaned: DataFrame) -> DataFrame:
     """Every typed ping with its copy rank, the number of copies and the
     duplicate flag; rows with the flag false are exactly the deduplicated
-    pings."""
-    by_fp = Window.partitionBy(*FINGERPRINT)
-    return cleaned.select(
+    pings. Copies are numbered with a distributed sort, so even a ping
+    retried millions of times is spread over many tasks."""
+    order = [
+        F.col("ingested_at").asc_nulls_last(),
+        F.col("source_file").asc_nulls_last(),
+        F.col("source_row_number").asc_nulls_last(),
+    ]
+    ranked = group_row_number(cleaned, FINGERPRINT, order, out="copy_rank", size="copies")
+    return ranked.select(
         "source_file",
         "source_row_number",
         "driver_id",
         "ping_ts",
         "event_date",
-        F.row_number().over(copy_window()).cast("bigint").alias("copy_rank"),
-        F.count(F.lit(1)).over(by_fp).alias("copies"),
-    ).withColumn("is_duplicate_flag", F.col("copy_rank") > 1)
+        "copy_rank",
+        "copies",
+        (F.col("copy_rank") > 1).alias("is_duplicate_flag"),
+    )
 
 
 def ping_rejects(raw: DataFrame) -> DataFrame:

@@ -1,20 +1,18 @@
 """Exact percentiles per group without gathering a group in one task.
 
 ``percentile`` (exact) buffers every value of a group in one aggregation
-buffer, and a rank window puts a whole group in one task; one acquisition
-channel can hold a third of all customers. Instead the values are
-range-partitioned and sorted across the cluster, each row's global rank
-inside its group is derived from per-partition block counts (a table of
-partitions x groups), and only the one or two rows at the target ranks are
-kept.
+buffer; one acquisition channel can hold a third of all customers. Instead
+each value gets its rank inside its group from
+:func:`courierlake.operators.ranking.group_row_number` (a distributed sort),
+and only the one or two rows at the target ranks are kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courierlake.session import ensure_checkpoint_dir
+from courierlake.operators.ranking import group_row_number
 
 
 def exact_percentile(df: DataFrame, keys, value: str, p: float) -> DataFrame:
@@ -23,33 +21,16 @@ def exact_percentile(df: DataFrame, keys, value: str, p: float) -> DataFrame:
     between the neighbouring ranks like ``percentile``. Returns ``keys`` +
     ``percentile``; groups without values are absent."""
     keys = list(keys)
-    g = F.struct(*[F.col(k) for k in keys]).alias("_g") if keys else F.struct(F.lit(0)).alias("_g")
-    v = df.select(g, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    sorted_v = v.repartitionByRange("_g", "_v").sortWithinPartitions("_g", "_v").select(
-        "_g", "_v", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_rid")
-    )
-    # Materialise once so the row ids are fixed for both uses below.
-    ensure_checkpoint_dir(df.sparkSession)
-    sorted_v = sorted_v.checkpoint(eager=True)
-    blocks = sorted_v.groupBy("_g", "_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
-    before = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumns(
-        {
-            "_before": F.coalesce(F.sum("_n").over(before), F.lit(0)),
-            "_size": F.sum("_n").over(Window.partitionBy("_g")),
-        }
-    )
-    ranked = sorted_v.join(blocks, ["_g", "_pid"]).withColumn(
-        "_rank", F.col("_before") + F.col("_rid") - F.col("_first") + 1
-    )
+    v = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ranked = group_row_number(v, keys, [F.col("_v")], out="_rank", size="_size")
     pos = F.lit(p) * (F.col("_size") - 1) + 1
     lo, hi = F.floor(pos), F.ceil(pos)
     picked = ranked.filter((F.col("_rank") == lo) | (F.col("_rank") == hi)).withColumn("_frac", pos - lo)
-    res = picked.groupBy("_g").agg(
+    g = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0))
+    res = picked.groupBy(g.alias("_g")).agg(
         F.min_by("_v", "_rank").alias("_lo"), F.max_by("_v", "_rank").alias("_hi"), F.first("_frac").alias("_frac")
     )
-    out = res.select(
+    return res.select(
         *[F.col("_g")[k].alias(k) for k in keys],
         (F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))).alias("percentile"),
     )
-    return out

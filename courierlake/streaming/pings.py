@@ -16,7 +16,7 @@ the watermark may be dropped; nothing else is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierlake.operators import gps
@@ -36,13 +36,20 @@ def _fp_cond(left: DataFrame, right: DataFrame):
 
 
 def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
+    """Fold one micro-batch by fingerprint (first copy by load order, and
+    the copy count; an aggregate with a map-side partial, so a fingerprint
+    repeated many times never lands whole in one task), append the
+    fingerprints the fact does not hold yet, and record the copy counts."""
     typed = gps.clean_pings(batch)
-    w = gps.copy_window()
+    payload = [c for c in typed.columns if c not in FP]
+    first = F.struct(
+        F.col("ingested_at").isNull(), "ingested_at", F.col("source_file").isNull(), "source_file",
+        F.col("source_row_number").isNull(), "source_row_number",
+    )
     folded = (
-        typed.withColumn("_r", F.row_number().over(w))
-        .withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy(*FP)))
-        .filter("_r = 1")
-        .drop("_r")
+        typed.groupBy(*FP)
+        .agg(F.count(F.lit(1)).alias("copies"), F.min_by(F.struct(*payload), first).alias("_p"))
+        .select(*FP, "_p.*", "copies")
         .persist()
     )
     tally_dir = batch_dir(f"{root}/tally", batch_id)

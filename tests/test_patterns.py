@@ -152,3 +152,19 @@ def test_json_and_csv_readers_keep_lineage(spark, scratch_dir):
         ("acct_2025-09-15.csv", 1), ("acct_2025-09-15.csv", 2), ("payout_report_15092025.csv", 1), ("payout_report_15092025.csv", 2)
     ]
     assert {r["amount_gross"] for r in lines} == {"GHS 1,250.50", "(3.00)"}
+
+
+def test_group_row_number_equals_window(spark):
+    from pyspark.sql import Window
+
+    from courierlake.operators.ranking import group_row_number
+
+    rnd = random.Random(11)
+    rows = [("hot", rnd.randrange(10**6), i) for i in range(5000)]
+    rows += [(rnd.choice(["a", "b", None]), rnd.randrange(100), i) for i in range(5000, 5300)]
+    df = spark.createDataFrame(rows, "k string, o bigint, id bigint").repartition(5)
+    order = [F.col("o").asc(), F.col("id").asc()]
+    got = group_row_number(df, ["k"], order, out="rn", size="n", partitions=13)
+    w = Window.partitionBy("k").orderBy(*order)
+    want = df.withColumn("rn", F.row_number().over(w).cast("bigint")).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("k")))
+    assert sorted(got.select("id", "rn", "n").collect()) == sorted(want.select("id", "rn", "n").collect())
