@@ -19,7 +19,7 @@ from courierlake.functions import (
     try_decimal,
     ts_text,
 )
-from courierlake.operators.ranking import group_row_number
+from courierlake.operators.ranking import MAX_GROUP_ROWS, number_within_groups
 from courierlake.schemas import BATTERY
 
 FINGERPRINT = ["driver_id", "ping_ts", "latitude_5", "longitude_5"]
@@ -89,17 +89,18 @@ def dedup_pings(cleaned: DataFrame, keep_fingerprint: bool = False) -> DataFrame
     return kept.select(*cols)
 
 
-def duplicate_audit(cleaned: DataFrame) -> DataFrame:
+def duplicate_audit(cleaned: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Every typed ping with its copy rank, the number of copies and the
     duplicate flag; rows with the flag false are exactly the deduplicated
-    pings. Copies are numbered with a distributed sort, so even a ping
-    retried millions of times is spread over many tasks."""
+    pings. A fingerprint with more than ``max_group_rows`` copies is
+    numbered with a distributed sort, so even a ping retried millions of
+    times is spread over many tasks."""
     order = [
         F.col("ingested_at").asc_nulls_last(),
         F.col("source_file").asc_nulls_last(),
         F.col("source_row_number").asc_nulls_last(),
     ]
-    ranked = group_row_number(cleaned, FINGERPRINT, order, out="copy_rank", size="copies")
+    ranked = number_within_groups(cleaned, FINGERPRINT, order, out="copy_rank", size="copies", max_group_rows=max_group_rows)
     return ranked.select(
         "source_file",
         "source_row_number",
@@ -163,21 +164,42 @@ def distance_travelled(pings: DataFrame) -> DataFrame:
     consecutive pings (by time, latitude, longitude). Steps with a NULL
     coordinate add nothing, and days are separate.
 
-    The window is keyed by (driver, day), so a task holds at most one
-    driver-day (2,880 pings at one ping per 30 s)."""
-    w = Window.partitionBy("driver_id", "event_date").orderBy(
-        "ping_ts", F.col("latitude").asc_nulls_last(), F.col("longitude").asc_nulls_last()
+    The day is split into minutes so no task holds a whole driver-day (a
+    phone flooding the log would otherwise make one huge window): steps
+    inside a minute come from a window over (driver, day, minute), and the
+    step into each minute pairs its first ping with the last ping of the
+    previous non-empty minute, from a window over at most 1,440 per-minute
+    summaries per driver-day."""
+    order = [F.col("ping_ts"), F.col("latitude").asc_nulls_last(), F.col("longitude").asc_nulls_last()]
+    day = ["driver_id", "event_date"]
+    p = pings.filter(F.col("driver_id").isNotNull()).select(
+        *day, F.date_trunc("minute", "ping_ts").alias("_minute"), "ping_ts", "latitude", "longitude"
     )
-    steps = pings.filter(F.col("driver_id").isNotNull()).select(
-        "driver_id",
-        "event_date",
-        haversine_m(
-            F.lag("latitude").over(w), F.lag("longitude").over(w), "latitude", "longitude"
-        ).alias("_step"),
+    w = Window.partitionBy(*day, "_minute").orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    x = p.select(
+        *day,
+        "_minute",
+        haversine_m(F.lag("latitude").over(w), F.lag("longitude").over(w), "latitude", "longitude").alias("_step"),
+        F.row_number().over(w).alias("_rn"),
+        F.count(F.lit(1)).over(whole).alias("_pings"),
+        F.first("latitude").over(whole).alias("_lat1"),
+        F.first("longitude").over(whole).alias("_lon1"),
+        F.last("latitude").over(whole).alias("_lat2"),
+        F.last("longitude").over(whole).alias("_lon2"),
     )
-    return steps.groupBy("driver_id", "event_date").agg(
-        F.count(F.lit(1)).alias("pings"),
-        F.coalesce(F.sum("_step"), F.lit(0.0)).alias("distance_meters"),
+    minutes = x.filter(F.col("_rn") == 1)
+    bridge_w = Window.partitionBy(*day).orderBy("_minute")
+    bridges = minutes.select(
+        *day,
+        haversine_m(F.lag("_lat2").over(bridge_w), F.lag("_lon2").over(bridge_w), "_lat1", "_lon1").alias("_step"),
+        F.col("_pings"),
+    )
+    inner = x.select(*day, "_step", F.lit(0).cast("bigint").alias("_pings"))
+    return (
+        inner.unionByName(bridges)
+        .groupBy(*day)
+        .agg(F.sum("_pings").cast("bigint").alias("pings"), F.coalesce(F.sum("_step"), F.lit(0.0)).alias("distance_meters"))
     )
 
 

@@ -168,3 +168,12 @@ def test_group_row_number_equals_window(spark):
     w = Window.partitionBy("k").orderBy(*order)
     want = df.withColumn("rn", F.row_number().over(w).cast("bigint")).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("k")))
     assert sorted(got.select("id", "rn", "n").collect()) == sorted(want.select("id", "rn", "n").collect())
+
+
+@pytest.mark.parametrize("max_rows", [10**9, 50, 0])
+def test_hot_groups_take_the_distributed_path(spark, data_dir, max_rows):
+    from courierlake.operators import gps
+
+    cleaned = gps.clean_pings(Staged(spark, f"{data_dir}/sf0.001").t.gps_pings_raw)
+    audit = sorted(gps.duplicate_audit(cleaned, max_group_rows=max_rows).collect(), key=_key)
+    assert audit == sorted(gps.duplicate_audit(cleaned).collect(), key=_key)
