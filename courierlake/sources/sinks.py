@@ -35,19 +35,28 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def _rebalanced(df: DataFrame, partition_by) -> DataFrame:
+    """Shuffle rows by the partition columns with the ``rebalance`` hint:
+    adaptive execution packs small partitions together and splits large
+    ones into advisory-size pieces, so each partition folder gets a few
+    well-sized files instead of one small file per task."""
+    return df.hint("rebalance", *partition_by)
+
+
 def publish_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
     """Write ``df`` as a Parquet table (optionally partitioned)."""
-    writer = df.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        _rebalanced(df, partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode(mode).parquet(path)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by) -> None:
     """Replace only the partitions present in ``df``; every other partition
     folder is left as it is (dynamic partition overwrite)."""
     (
-        df.write.mode("overwrite")
+        _rebalanced(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
