@@ -47,10 +47,9 @@ def pings_in_window(
     )
 
 
-def ping_order_key() -> Column:
-    """Order of pings inside a window: time, then latitude, then longitude,
-    NULL coordinates last. ``min_by``/``max_by`` over it give the first and
-    last ping."""
+def first_ping_key() -> Column:
+    """Order that makes the first ping of a window the minimum: time, then
+    latitude, then longitude ascending, NULL coordinates last."""
     return F.struct(
         F.col("ping_ts"),
         F.col("latitude").isNull(),
@@ -60,6 +59,19 @@ def ping_order_key() -> Column:
     )
 
 
+def last_ping_key() -> Column:
+    """Order that makes the last ping of a window the maximum: latest time,
+    and among pings at that time the same tie rule as for the first ping
+    (latitude, then longitude ascending, NULLs last)."""
+    return F.struct(
+        F.col("ping_ts"),
+        F.col("latitude").isNotNull(),
+        -F.col("latitude"),
+        F.col("longitude").isNotNull(),
+        -F.col("longitude"),
+    )
+
+
 def window_endpoints(pairs: DataFrame, keys) -> DataFrame:
     """Per anchor: ping count, first and last ping time and the coordinates
     of the first and last ping."""
@@ -68,6 +80,6 @@ def window_endpoints(pairs: DataFrame, keys) -> DataFrame:
         F.count(F.lit(1)).alias("ping_count"),
         F.min("ping_ts").alias("first_ping_ts"),
         F.max("ping_ts").alias("last_ping_ts"),
-        F.min_by(point, ping_order_key()).alias("_first"),
-        F.max_by(point, ping_order_key()).alias("_last"),
+        F.min_by(point, first_ping_key()).alias("_first"),
+        F.max_by(point, last_ping_key()).alias("_last"),
     )

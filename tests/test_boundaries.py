@@ -308,3 +308,20 @@ def test_order_items_three_shapes(spark):
     assert (got[2]["quantity"], got[2]["unit_price"], got[2]["options"]) == (3, Decimal("4.0000"), ["hot"])
     assert (got[3]["unit_price"], got[3]["item_discount"]) == (Decimal("6.5000"), Decimal("0.5000"))
 
+
+
+def test_ghosting_endpoint_ties_take_smaller_latitude(spark):
+    acc = ts("2025-09-14T10:00:00")
+    audit = frame(spark, schemas.STATUS_AUDIT, [{"order_id": 1, "status": "ACCEPTED", "status_ts": acc, "ingested_at": acc, "source_file": "x"}])
+    snap = frame(spark, schemas.ORDER_SNAPSHOT, [order_row(1, driver_id=9)])
+    later = acc + dt.timedelta(minutes=5)
+    pings = spark.createDataFrame(
+        [(9, acc, Decimal("5.61"), Decimal("-0.2")), (9, acc, Decimal("5.60"), Decimal("-0.2")),
+         (9, later, Decimal("5.62"), Decimal("-0.2")), (9, later, Decimal("5.60"), Decimal("-0.2")),
+         (9, later, None, Decimal("-0.2"))],
+        "driver_id bigint, ping_ts timestamp, latitude decimal(18,15), longitude decimal(18,15)",
+    )
+    row = drivers.ghosting_windows(orders.fact_order(snap), audit, pings).first()
+    assert row["_first"]["lat"] == Decimal("5.600000000000000")
+    assert row["_last"]["lat"] == Decimal("5.600000000000000")
+    assert row["ping_count"] == 5
