@@ -1,3 +1,4 @@
 WITH {{settlement_fact}}
-SELECT settlement_date, CAST(sum(net_amount) AS DECIMAL(18,4)) AS net_settled_revenue, count(*) AS lines
-FROM settle_fact WHERE NOT is_refund GROUP BY settlement_date
+SELECT settlement_date, CAST(sum(CASE WHEN NOT is_refund THEN net_amount END) AS DECIMAL(18,4)) AS net_settled_revenue,
+    count(*) FILTER (WHERE NOT is_refund) AS lines
+FROM settle_fact GROUP BY settlement_date
