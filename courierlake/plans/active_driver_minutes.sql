@@ -1,2 +1,2 @@
 WITH {{typed_pings}}
-SELECT driver_id, event_date, count(*) AS pings, count(*) * 0.5 AS active_minutes FROM pings GROUP BY ALL
+SELECT driver_id, event_date, count(*) AS pings, CAST(count(*) * 0.5 AS DOUBLE) AS active_minutes FROM pings GROUP BY ALL
