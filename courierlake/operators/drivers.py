@@ -24,23 +24,26 @@ GHOSTING_COLUMNS = [
 ]
 
 
-def accepted_orders(orders: DataFrame, events: DataFrame) -> DataFrame:
+def accepted_orders(orders: DataFrame, events: DataFrame, include_unaccepted: bool = False) -> DataFrame:
     """Orders with a driver and at least one ``ACCEPTED`` event;
     ``accepted_ts`` is the earliest non-NULL acceptance time (NULL when all
-    are NULL)."""
+    are NULL). With ``include_unaccepted`` every order with a driver is
+    kept, those never accepted with a NULL time."""
     acc = (
         events.filter(F.col("status") == "ACCEPTED")
         .groupBy("order_id")
         .agg(F.min("status_ts").alias("accepted_ts"))
     )
     base = orders.filter(F.col("driver_id").isNotNull()).select("order_id", "driver_id", "vendor_id")
-    return base.join(acc, "order_id")
+    return base.join(acc, "order_id", "left" if include_unaccepted else "inner")
 
 
-def ghosting_windows(orders: DataFrame, events: DataFrame, pings: DataFrame, window_minutes: int = 10) -> DataFrame:
+def ghosting_windows(
+    orders: DataFrame, events: DataFrame, pings: DataFrame, window_minutes: int = 10, include_unaccepted: bool = False
+) -> DataFrame:
     """Accepted orders with the pings of their driver in the window after
     acceptance summarised: count, first and last time and endpoints."""
-    base = accepted_orders(orders, events)
+    base = accepted_orders(orders, events, include_unaccepted)
     pairs = pings_in_window(
         base.select("order_id", "driver_id", "accepted_ts"), pings, "accepted_ts", window_minutes
     )
@@ -56,11 +59,13 @@ def driver_ghosting(
     pings: DataFrame,
     window_minutes: int = 10,
     threshold_m: float = 50.0,
+    include_unaccepted: bool = False,
 ) -> DataFrame:
     """One row per accepted order: did the driver move more than
     ``threshold_m`` (first-to-last displacement, haversine) in the
-    ``window_minutes`` after acceptance?"""
-    w = ghosting_windows(orders, events, pings, window_minutes)
+    ``window_minutes`` after acceptance? ``include_unaccepted`` adds the
+    orders with a driver but no acceptance event, as NO_ACCEPTED_EVENT."""
+    w = ghosting_windows(orders, events, pings, window_minutes, include_unaccepted)
     dist = haversine_m(F.col("_first.lat"), F.col("_first.lon"), F.col("_last.lat"), F.col("_last.lon"))
     movement = F.when(F.col("ping_count") <= 1, F.lit(0.0)).otherwise(dist)
     w = w.withColumn("movement_meters", movement)

@@ -269,5 +269,24 @@ def version_at(orders: DataFrame, dim: DataFrame, at_col: str = "created_at") ->
     return orders.join(d, cond, "left").drop("_vid", "valid_to")
 
 
-def current_versions(dim: DataFrame) -> DataFrame:
-    return dim.filter(F.col("is_current"))
+def current_versions(dim: DataFrame, carry_forward: bool = False) -> DataFrame:
+    """The current row of each vendor. A deactivated vendor's current row
+    is a tombstone with NULL attributes; with ``carry_forward`` the
+    attributes of its last active version are used instead (is_active
+    stays false), so its past orders keep their area and cuisine."""
+    current = dim.filter(F.col("is_current"))
+    if not carry_forward:
+        return current
+    last_active = (
+        dim.filter(F.col("is_active"))
+        .groupBy("vendor_id")
+        .agg(F.max_by(F.struct(*ATTRIBUTES), "valid_from").alias("_a"))
+    )
+    j = current.join(last_active, "vendor_id", "left")
+    keep = F.col("is_active")
+    return j.select(
+        *[
+            (F.col(c) if c not in ATTRIBUTES else F.when(keep, F.col(c)).otherwise(F.col("_a")[c]).alias(c))
+            for c in current.columns
+        ]
+    )

@@ -22,23 +22,31 @@ PING_FACT_READ = (
 )
 
 
-def load_pings(spark: SparkSession, raw: DataFrame, fact_path: str, rejects_path: str) -> dict:
+class RejectedRowsError(ValueError):
+    """A strict load found rows it cannot type."""
+
+
+def load_pings(spark: SparkSession, raw: DataFrame, fact_path: str, rejects_path: str, strict: bool = False) -> dict:
     """Type raw pings, drop retried copies and write the ping fact
     partitioned by ``event_date`` (only the dates present are replaced);
-    the rejects are written beside it. Returns the load report: rows read,
-    rows rejected for an unreadable time, rows with another problem."""
+    the rejects are written beside it. Returns the load report: rows
+    rejected for an unreadable time, rows with another problem. A
+    ``strict`` load refuses to write the fact when any time is
+    unreadable."""
     rejects = gps.ping_rejects(raw)
     publish_table(rejects, rejects_path)
     counts = {
         r["reason"]: r["n"]
         for r in spark.read.parquet(rejects_path).groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()
     }
-    write_partitions(gps.dedup_pings(gps.clean_pings(raw)), fact_path, ["event_date"])
     report = {
         "rejected_time": counts.get("NULL_TIME", 0) + counts.get("BAD_TIME", 0),
         "flagged_other": sum(v for k, v in counts.items() if k not in ("NULL_TIME", "BAD_TIME")),
         "by_reason": counts,
     }
+    if strict and report["rejected_time"]:
+        raise RejectedRowsError(f"{report['rejected_time']} pings have no readable time; see {rejects_path}")
+    write_partitions(gps.dedup_pings(gps.clean_pings(raw)), fact_path, ["event_date"])
     log.info("ping load report: %s", report)
     return report
 

@@ -325,3 +325,31 @@ def test_ghosting_endpoint_ties_take_smaller_latitude(spark):
     assert row["_first"]["lat"] == Decimal("5.600000000000000")
     assert row["_last"]["lat"] == Decimal("5.600000000000000")
     assert row["ping_count"] == 5
+
+
+def test_opt_in_variants(spark, scratch_dir):
+    from courierlake.plans.gps import RejectedRowsError, load_pings
+
+    acc = ts("2025-09-14T10:00:00")
+    audit = frame(spark, schemas.STATUS_AUDIT, [{"order_id": 1, "status": "ACCEPTED", "status_ts": acc, "ingested_at": acc, "source_file": "x"}])
+    snap = frame(spark, schemas.ORDER_SNAPSHOT, [order_row(1, driver_id=9), order_row(2, driver_id=9), order_row(3, driver_id=None)])
+    pings = spark.createDataFrame([], "driver_id bigint, ping_ts timestamp, latitude decimal(18,15), longitude decimal(18,15)")
+    fact = orders.fact_order(snap)
+    assert drivers.driver_ghosting(fact, audit, pings).count() == 1
+    got = {r["order_id"]: r["ghosting_status"] for r in drivers.driver_ghosting(fact, audit, pings, include_unaccepted=True).collect()}
+    assert got == {1: "NO_GPS_AFTER_ACCEPTED", 2: "NO_ACCEPTED_EVENT"}
+
+    s1, s2 = "2025-07-07T00:00:00", "2025-07-28T00:00:00"
+    sheet = frame(spark, schemas.VENDOR_SHEET, [sheet_row(1, s1, 1), sheet_row(2, s1, 2), sheet_row(2, s2, 2)])
+    dim = vendors.rebuild_dimension(vendors.clean_vendor_sheet(sheet))
+    plain = {r["vendor_id"]: r for r in vendors.current_versions(dim).collect()}
+    carried = {r["vendor_id"]: r for r in vendors.current_versions(dim, carry_forward=True).collect()}
+    assert plain[1]["neighborhood_canonical"] is None and plain[1]["is_active"] is False
+    assert carried[1]["neighborhood_canonical"] == "east legon" and carried[1]["is_active"] is False
+    assert carried[2]["neighborhood_canonical"] == plain[2]["neighborhood_canonical"] == "east legon"
+
+    raw = frame(spark, schemas.GPS_PINGS_RAW, [raw_ping(n=1), raw_ping(t="junk", n=2)])
+    with pytest.raises(RejectedRowsError):
+        load_pings(spark, raw, f"{scratch_dir}/fact", f"{scratch_dir}/rejects", strict=True)
+    report = load_pings(spark, raw, f"{scratch_dir}/fact2", f"{scratch_dir}/rejects2")
+    assert report["rejected_time"] == 1 and spark.read.parquet(f"{scratch_dir}/fact2").count() == 1
