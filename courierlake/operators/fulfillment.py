@@ -64,7 +64,7 @@ def ops_fulfillment(orders: DataFrame, events: DataFrame, vendor_current: DataFr
         F.coalesce("cancelled_ts", "cancelled_at").alias("cancelled_ts"),
     )
     us = micros_between("placed_ts", "delivered_ts")
-    return j.select(
+    out = j.select(
         *j.columns,
         minutes_between("placed_ts", "delivered_ts").alias("delivery_cycle_minutes"),
         (us > late_minutes * MICROS_PER_MINUTE).alias("is_late_delivery_45m"),
@@ -74,6 +74,7 @@ def ops_fulfillment(orders: DataFrame, events: DataFrame, vendor_current: DataFr
         F.lit(None).cast("double").alias("driver_wait_time_minutes"),
         F.lit(None).cast("boolean").alias("cancelled_after_food_prepared"),
     )
+    return out.select(*FULFILLMENT_COLUMNS)
 
 
 def hourly_demand(fulfillment: DataFrame) -> DataFrame:

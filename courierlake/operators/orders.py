@@ -39,7 +39,6 @@ ORDER_FACT_COLUMNS = [
     "ingested_at",
     "source_snapshot_date",
 ]
-EVENT_COLUMNS = ["event_id", "order_id", "status", "status_ts", "event_source", "ingested_at", "source_file"]
 
 # Milestone statuses derived from the order export's own timestamps.
 BASE_MILESTONES = [("PLACED", "created_at"), ("DELIVERED", "delivered_at"), ("CANCELLED", "cancelled_at")]

@@ -47,7 +47,6 @@ DIM_COLUMNS = [
     "change_type",
     "source_row_hash",
 ]
-CHANGE_TYPES = ("NEW", "CHANGED", "REACTIVATED", "DEACTIVATED")
 
 # Commission values the sales team writes as words, and the percentage
 # each one stands for.

@@ -27,14 +27,6 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker or manifest file through the Hadoop file system."""
-    fs, hpath = _fs(spark, path)
-    out = fs.create(hpath, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
 def _rebalanced(df: DataFrame, partition_by) -> DataFrame:
     """Shuffle rows by the partition columns with the ``rebalance`` hint:
     adaptive execution packs small partitions together and splits large

@@ -353,3 +353,14 @@ def test_opt_in_variants(spark, scratch_dir):
         load_pings(spark, raw, f"{scratch_dir}/fact", f"{scratch_dir}/rejects", strict=True)
     report = load_pings(spark, raw, f"{scratch_dir}/fact2", f"{scratch_dir}/rejects2")
     assert report["rejected_time"] == 1 and spark.read.parquet(f"{scratch_dir}/fact2").count() == 1
+
+
+def test_single_sync_apply_refuses_an_empty_sync(spark):
+    from courierlake.plans.vendors import EmptySyncError, apply_sync
+
+    at = ts("2025-07-07T00:00:00")
+    empty = vendors.clean_vendor_sheet(frame(spark, schemas.VENDOR_SHEET, [dict(sheet_row(1, "2025-07-07T00:00:00", 1), vendor_id=None)]))
+    with pytest.raises(EmptySyncError):
+        apply_sync(vendors.empty_dimension(spark), empty, at)
+    one = vendors.clean_vendor_sheet(frame(spark, schemas.VENDOR_SHEET, [sheet_row(1, "2025-07-07T00:00:00", 1)]))
+    assert [r["change_type"] for r in apply_sync(vendors.empty_dimension(spark), one, at).collect()] == ["NEW"]
