@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from courierlake.functions import plain_key, week_start
 from courierlake.operators.orders import app_total
+from courierlake.operators.settlements import left_join_keyed
 from courierlake.schemas import MONEY
 
 PROFITABILITY_COLUMNS = [
@@ -146,10 +147,9 @@ def unrecovered_refunds(linkage: DataFrame, orders: DataFrame, clawbacks: DataFr
         .groupBy("refund_transaction_id")
         .agg(F.sum("amount").alias("_recovered"))
     )
-    vendors = orders.select(F.col("order_id").alias("linked_order_id"), "vendor_id")
-    r = linkage.join(vendors, "linked_order_id", "left").join(
-        cb, F.col("transaction_id") == F.col("refund_transaction_id"), "left"
-    )
+    vendors = orders.select(F.col("order_id").alias("_oid"), "vendor_id")
+    r = left_join_keyed(linkage, vendors, "linked_order_id", "_oid")
+    r = left_join_keyed(r, cb, "transaction_id", "refund_transaction_id")
     refunded = (-F.coalesce(F.col("net_amount"), F.lit(0))).cast(MONEY)
     recovered = F.coalesce(F.col("_recovered"), F.lit(0)).cast(MONEY)
     r = r.select("vendor_id", refunded.alias("_refunded"), recovered.alias("_recovered"))

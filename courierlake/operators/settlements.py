@@ -111,6 +111,17 @@ def clean_settlements(raw: DataFrame) -> DataFrame:
     )
 
 
+def left_join_keyed(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left join on ``left_key = right_key`` where rows with a NULL key skip
+    the join (they can match nothing) instead of all hashing to one
+    shuffle partition; they come back with NULL right-side columns."""
+    keyed = left.filter(F.col(left_key).isNotNull()).join(right, F.col(left_key) == F.col(right_key), "left")
+    unkeyed = left.filter(F.col(left_key).isNull()).select(
+        "*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+    )
+    return keyed.unionByName(unkeyed)
+
+
 def match_settlements(cleaned: DataFrame, orders: DataFrame) -> DataFrame:
     """Settlement fact: each line with the order whose id, written as
     decimal text, equals the clean reference ('007' never matches order 7).
@@ -123,15 +134,7 @@ def match_settlements(cleaned: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("order_id").alias("_order_id"),
         app_total().alias("_app_total"),
     )
-    keyed = cleaned.filter(F.col("reference_clean").isNotNull())
-    unkeyed = cleaned.filter(F.col("reference_clean").isNull()).select(
-        "*",
-        F.lit(None).cast("string").alias("_key"),
-        F.lit(None).cast("bigint").alias("_order_id"),
-        F.lit(None).cast(MONEY).alias("_app_total"),
-    )
-    joined = keyed.join(o, keyed["reference_clean"] == o["_key"], "left")
-    lines = joined.unionByName(unkeyed)
+    lines = left_join_keyed(cleaned, o, "reference_clean", "_key")
     matched = F.col("_order_id").isNotNull()
     status = (
         F.when(F.col("reference_clean").isNull(), "NO_REFERENCE")
@@ -168,7 +171,7 @@ def refund_linkage(fact: DataFrame) -> DataFrame:
         )
     )
     refunds = fact.filter(F.col("is_refund"))
-    j = refunds.join(charges, refunds["original_reference"] == charges["_txn"], "left")
+    j = left_join_keyed(refunds, charges, "original_reference", "_txn")
     linked = F.coalesce(F.col("order_id"), F.col("_charge.oid"))
     method = (
         F.when(F.col("order_id").isNotNull(), "REFERENCE")
