@@ -103,3 +103,26 @@ def canonicalize_neighborhoods(cleaned_sheet: DataFrame, spellings: DataFrame) -
         "region",
         F.col("geo_area_id").isNotNull().alias("is_mapped"),
     )
+
+
+def vendor_location_quality(locations: DataFrame, vendor_current: DataFrame, spellings: DataFrame, max_km: float = 5.0) -> DataFrame:
+    """Each pinned vendor location checked against the centre of the area
+    its current sheet neighbourhood maps to: MISSING (no coordinates),
+    UNMAPPED_AREA (no known area), FAR_FROM_AREA (more than ``max_km``
+    away) or OK, with the distance in km. The area table is a fixed list of
+    a few dozen rows, so it is broadcast."""
+    from courierlake.functions import haversine_m
+
+    centres = spellings.groupBy("spelling").agg(
+        F.first("center_lat").alias("_clat"), F.first("center_lon").alias("_clon"), F.first("neighborhood_canonical").alias("area")
+    )
+    v = vendor_current.select("vendor_id", F.col("neighborhood_canonical").alias("spelling"))
+    j = locations.join(v, "vendor_id", "left").join(F.broadcast(centres), "spelling", "left")
+    km = haversine_m("latitude", "longitude", "_clat", "_clon") / 1000.0
+    status = (
+        F.when(F.col("latitude").isNull() | F.col("longitude").isNull(), "MISSING")
+        .when(F.col("_clat").isNull(), "UNMAPPED_AREA")
+        .when(km > max_km, "FAR_FROM_AREA")
+        .otherwise("OK")
+    )
+    return j.select("vendor_id", "location_source", "area", km.alias("distance_km"), status.alias("location_status"))

@@ -195,6 +195,44 @@ def status_reconciliation(orders: DataFrame, audit: DataFrame) -> DataFrame:
     return out.select("order_id", "export_status", "audit_status", outcome.alias("outcome"))
 
 
+TIMELINE_STATUSES = ["PLACED", "ACCEPTED", "COOKING", "READY", "ARRIVED_AT_VENDOR", "PICKED_UP", "DELIVERED", "CANCELLED"]
+# Export column holding the same milestone, where the export has one.
+EXPORT_MILESTONES = {
+    "PLACED": "created_at",
+    "ACCEPTED": "accepted_at",
+    "ARRIVED_AT_VENDOR": "arrived_at_vendor_at",
+    "PICKED_UP": "picked_up_at",
+    "DELIVERED": "delivered_at",
+    "CANCELLED": "cancelled_at",
+}
+
+
+def status_timeline(orders: DataFrame, audit: DataFrame) -> DataFrame:
+    """One row per exported order: for every milestone the earliest audit
+    time (status trimmed and upper-cased) beside the export's own
+    timestamp, the audit rows seen, and how many milestones the two
+    sources date differently."""
+    norm = audit.filter(F.col("status_ts").isNotNull()).withColumn("status", F.upper(F.trim("status")))
+    firsts = norm.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("audit_rows"),
+        *[F.min(F.when(F.col("status") == s, F.col("status_ts"))).alias(f"audit_{s.lower()}_ts") for s in TIMELINE_STATUSES],
+    )
+    j = orders.filter(F.col("order_id").isNotNull()).join(firsts, "order_id", "left")
+    differ = [
+        F.when(~F.col(f"audit_{s.lower()}_ts").eqNullSafe(F.col(c)), 1).otherwise(0) for s, c in EXPORT_MILESTONES.items()
+    ]
+    total = differ[0]
+    for d in differ[1:]:
+        total = total + d
+    return j.select(
+        "order_id",
+        F.coalesce("audit_rows", F.lit(0)).alias("audit_rows"),
+        *[F.col(f"audit_{s.lower()}_ts") for s in TIMELINE_STATUSES],
+        *[F.col(c).alias(f"export_{s.lower()}_ts") for s, c in EXPORT_MILESTONES.items()],
+        total.alias("milestones_differing"),
+    )
+
+
 def calendar_keys(orders: DataFrame) -> DataFrame:
     """Date (yyyymmdd) and time (hhmmss) keys of creation and delivery."""
     return orders.select(

@@ -103,3 +103,9 @@ def cancel_after_prep_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Staged(spark, tables_dir)
     snap = s.t.order_snapshot.filter(F.col("order_id").isNotNull())
     return metrics.cancel_after_prep_rate(s.stage_durations, snap)
+
+
+def order_status_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit milestones beside the export's own timestamps, per order."""
+    s = Staged(spark, tables_dir)
+    return orders.status_timeline(s.t.order_snapshot, s.t.status_audit)
