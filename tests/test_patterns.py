@@ -177,3 +177,17 @@ def test_hot_groups_take_the_distributed_path(spark, data_dir, max_rows):
     cleaned = gps.clean_pings(Staged(spark, f"{data_dir}/sf0.001").t.gps_pings_raw)
     audit = sorted(gps.duplicate_audit(cleaned, max_group_rows=max_rows).collect(), key=_key)
     assert audit == sorted(gps.duplicate_audit(cleaned).collect(), key=_key)
+
+
+def test_zone_clustering_assigns_every_driver_hour_once(spark, data_dir):
+    from courierlake.operators import drivers
+
+    pings = Staged(spark, f"{data_dir}/sf0.01").pings
+    supply, centres = drivers.cluster_zones(pings, k=6)
+    hours = drivers.last_position_per_hour(pings)
+    assert supply.agg(F.sum("active_drivers")).first()[0] == hours.count()
+    assert supply.select("hour_ts", "zone_id").distinct().count() == supply.count()
+    box = hours.agg(F.min("pos.lat"), F.max("pos.lat"), F.min("pos.lon"), F.max("pos.lon")).first()
+    for r in centres.collect():
+        assert box[0] <= r["zone_center_lat"] <= box[1] and box[2] <= r["zone_center_lon"] <= box[3]
+    assert centres.count() <= 6
