@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from courierlake.operators import drivers, fulfillment, gps, orders, profitability, settlements, vendors
 from courierlake.plans.common import RUN_AT, SNAPSHOT_DATE, run_dir
-from courierlake.plans.vendors import replay_vendor_syncs
 from courierlake.sources import Tables, publish_table, table_exists, write_partitions
 
 STEPS = [
@@ -59,7 +58,9 @@ class DailyRun:
         elif name == "audit_status_events":
             publish_table(orders.status_events_from_audit(t.status_audit), path)
         elif name == "vendor_dimension_sync":
-            dim, _ = replay_vendor_syncs(self.spark, t.vendor_sheet, f"{self.root}/_vendor_syncs")
+            # The daily run rebuilds from every sync at once; it yields the
+            # same versions as replaying the syncs one by one.
+            dim = vendors.rebuild_dimension(vendors.clean_vendor_sheet(t.vendor_sheet))
             publish_table(dim.select(*vendors.DIM_COLUMNS), path)
         elif name == "gps_ping_load":
             write_partitions(gps.dedup_pings(gps.clean_pings(t.gps_pings_raw)), path, ["event_date"])
