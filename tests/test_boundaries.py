@@ -1,5 +1,6 @@
 """Boundary cases on small hand-built rows, one per rule of the staging and
-mart operators."""
+mart operators. All rows here (orders, pings, settlement lines, sheet rows,
+carts) are made up for the tests."""
 
 from __future__ import annotations
 
@@ -297,7 +298,7 @@ def test_order_items_three_shapes(spark):
         '{"items":[{"name":" Jollof ","qty":2,"price":12.5,"mods":["x"]}]}',
         '{"cart":{"lines":[{"item_name":"Fish","quantity":"3","unit_price":"4.00","customizations":[{"label":"hot"}]}]}}',
         '{"line_items":[{"title":"Kelewele","qty":1,"price":{"amount":650,"minor_units":true},"options":[],"discount":{"amount":50}}]}',
-        '{"items":[{"name":"cut',
+        '{"items":[{"name":"cut',  # deliberately truncated blob, made up for the test
         "{}",
         None,
     ]

@@ -131,6 +131,7 @@ def test_partition_refresh_resumes_and_leaves_other_partitions(spark, data_dir,
 
 
 def test_json_and_csv_readers_keep_lineage(spark, scratch_dir):
+    # The landed ping batch and settlement drops below are made up for the test.
     landing = f"{scratch_dir}/gps"
     os.makedirs(landing)
     with open(f"{landing}/2025-09-14T10.json", "w") as fh:
