@@ -171,7 +171,7 @@ def test_group_row_number_equals_window(spark):
     assert sorted(got.select("id", "rn", "n").collect()) == sorted(want.select("id", "rn", "n").collect())
 
 
-@pytest.mark.parametrize("max_rows", [10**9, 50, 0])
+@pytest.mark.parametrize("max_rows", [10**9, 10, 3, 0])
 def test_hot_groups_take_the_distributed_path(spark, data_dir, max_rows):
     from courierlake.operators import gps
 
