@@ -29,15 +29,22 @@ class RejectedRowsError(ValueError):
 def load_pings(spark: SparkSession, raw: DataFrame, fact_path: str, rejects_path: str, strict: bool = False) -> dict:
     """Type raw pings, drop retried copies and write the ping fact
     partitioned by ``event_date`` (only the dates present are replaced);
-    the rejects are written beside it. Returns the load report: rows
+    the rejects are written beside it, with their counts per load and
+    reason (``<rejects_path>_per_load``). Returns the load report: rows
     rejected for an unreadable time, rows with another problem. A
     ``strict`` load refuses to write the fact when any time is
     unreadable."""
     rejects = gps.ping_rejects(raw)
     publish_table(rejects, rejects_path)
+    per_load = (
+        spark.read.parquet(rejects_path)
+        .groupBy("ingested_at", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    publish_table(per_load, rejects_path.rstrip("/") + "_per_load")
     counts = {
         r["reason"]: r["n"]
-        for r in spark.read.parquet(rejects_path).groupBy("reason").agg(F.count(F.lit(1)).alias("n")).collect()
+        for r in spark.read.parquet(rejects_path.rstrip("/") + "_per_load").groupBy("reason").agg(F.sum("rows").alias("n")).collect()
     }
     report = {
         "rejected_time": counts.get("NULL_TIME", 0) + counts.get("BAD_TIME", 0),
@@ -61,7 +68,14 @@ def gps_ping_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gps_ping_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gps.ping_rejects(Staged(spark, tables_dir).t.gps_pings_raw)
+    """The load's quarantine: raw pings with a problem and its reason,
+    written beside the ping fact by :func:`load_pings` (which also records
+    the reject counts per load)."""
+    root = run_dir(spark, tables_dir, "gps_ping_load")
+    load_pings(spark, Staged(spark, tables_dir).t.gps_pings_raw, f"{root}/ping_fact", f"{root}/ping_rejects")
+    return spark.read.parquet(f"{root}/ping_rejects").select(
+        "source_file", "source_row_number", "ingested_at", "driver_id", "ping_ts", "latitude", "longitude", "reason"
+    )
 
 
 def gps_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
