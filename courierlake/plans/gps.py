@@ -58,10 +58,11 @@ def load_pings(spark: SparkSession, raw: DataFrame, fact_path: str, rejects_path
     return report
 
 
-def gps_ping_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def gps_ping_load(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The hourly load over the whole landed log: typed, deduplicated pings
-    written as the event-date partitioned ping fact."""
-    root = run_dir(spark, tables_dir, "gps_ping_load")
+    written as the event-date partitioned ping fact under ``out`` (a fresh
+    run folder by default), rejects beside it."""
+    root = out or run_dir(spark, tables_dir, "gps_ping_load")
     load_pings(spark, Staged(spark, tables_dir).t.gps_pings_raw, f"{root}/ping_fact", f"{root}/ping_rejects")
     fact = spark.read.schema(PING_FACT_READ).parquet(f"{root}/ping_fact")
     return fact.select(*gps.PING_COLUMNS)

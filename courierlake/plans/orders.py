@@ -10,13 +10,16 @@ from courierlake.plans.common import RUN_AT, SNAPSHOT_DATE, Staged, run_dir
 from courierlake.sources import publish_table
 
 
-def order_snapshot_load(spark: SparkSession, tables_dir: str, snapshot_date=SNAPSHOT_DATE, run_at=RUN_AT) -> DataFrame:
-    """Daily load of the order export into the order fact: the fact is
-    replaced by this snapshot, every row stamped with the snapshot date and
-    the load time. Loading the same export twice gives the same table."""
+def order_snapshot_load(
+    spark: SparkSession, tables_dir: str, snapshot_date=SNAPSHOT_DATE, run_at=RUN_AT, out: str | None = None
+) -> DataFrame:
+    """Daily load of the order export into the order fact at ``out`` (a
+    fresh run folder by default): the fact is replaced by this snapshot,
+    every row stamped with the snapshot date and the load time. Loading the
+    same export twice gives the same table."""
     s = Staged(spark, tables_dir)
     fact = orders.fact_order(s.t.order_snapshot, snapshot_date, run_at)
-    path = run_dir(spark, tables_dir, "order_fact")
+    path = out or run_dir(spark, tables_dir, "order_fact")
     publish_table(fact, path)
     return spark.read.parquet(path).select(*orders.ORDER_FACT_COLUMNS)
 

@@ -14,11 +14,12 @@ def settlement_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Staged(spark, tables_dir).settlements_clean.select(*settlements.CLEAN_COLUMNS)
 
 
-def settlement_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def settlement_load(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Weekly load: clean every landed line, match it to its order and
-    publish the payment settlement fact (no line dropped)."""
+    publish the payment settlement fact at ``out`` (a fresh run folder by
+    default; no line dropped)."""
     fact = Staged(spark, tables_dir).settlement_fact.select(*settlements.FACT_COLUMNS)
-    path = run_dir(spark, tables_dir, "settlement_fact")
+    path = out or run_dir(spark, tables_dir, "settlement_fact")
     publish_table(fact, path)
     return spark.read.parquet(path)
 
