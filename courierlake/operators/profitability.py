@@ -7,11 +7,12 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierlake.functions import plain_key, week_start
 from courierlake.operators.orders import app_total
+from courierlake.operators.ranking import group_row_number
 from courierlake.operators.settlements import left_join_keyed
 from courierlake.schemas import MONEY
 
@@ -189,8 +190,9 @@ def top_ltv_customers(profitability: DataFrame, orders: DataFrame, share: float
     (ranks 1..ceil(share x N), ties by id), with their usual drop-off area
     (most frequent spelling key, ties to the smaller key).
 
-    N is one scalar computed first; the ranking is then an ordered top-k
-    (per-partition top-k, one merge of k rows), as this is a top-k report."""
+    N is one scalar computed first. The ranks come from a distributed sort
+    of all customers (the cut-off grows with the data, so the top rows are
+    never merged in one task)."""
     ltv = (
         profitability.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -198,10 +200,9 @@ def top_ltv_customers(profitability: DataFrame, orders: DataFrame, share: float
     )
     n = ltv.count()
     k = math.ceil(Fraction(str(share)) * n)
-    top = ltv.orderBy(F.col("ltv").desc(), F.col("customer_id").asc()).limit(k)
-    ranked = top.withColumn(
-        "ltv_rank", F.row_number().over(Window.orderBy(F.col("ltv").desc(), F.col("customer_id").asc())).cast("bigint")
-    )
+    ranked = group_row_number(ltv, [], [F.col("ltv").desc(), F.col("customer_id").asc()], out="ltv_rank")
+    ranked = ranked.filter(F.col("ltv_rank") <= k)
+    top = ranked.select("customer_id")
     key = F.nullif(plain_key("dropoff_area"), F.lit(""))
     drops = (
         orders.filter(F.col("customer_id").isNotNull())
