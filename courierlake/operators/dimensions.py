@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courierlake.functions import date_id, slug
+from courierlake.operators.broadcasting import broadcast_if_small
 
 
 def dim_date_between(spark, start_col_df: DataFrame, ts_col: str = "created_at") -> DataFrame:
@@ -81,8 +82,8 @@ def dim_geo_area(spellings: DataFrame) -> DataFrame:
 
 def canonicalize_neighborhoods(cleaned_sheet: DataFrame, spellings: DataFrame) -> DataFrame:
     """Each sheet row with the area its spelling key maps to (the spelling
-    table is a fixed list of a few dozen rows: broadcast)."""
-    sp = F.broadcast(
+    table is a list of a few dozen rows: broadcast after a size check)."""
+    sp = broadcast_if_small(
         spellings.select(
             F.col("spelling").alias("spelling_key"),
             "geo_area_id",
@@ -110,14 +111,14 @@ def vendor_location_quality(locations: DataFrame, vendor_current: DataFrame, spe
     its current sheet neighbourhood maps to: MISSING (no coordinates),
     UNMAPPED_AREA (no known area), FAR_FROM_AREA (more than ``max_km``
     away) or OK, with the distance in km. The area table is a fixed list of
-    a few dozen rows, so it is broadcast."""
+    a few dozen rows, broadcast after a size check."""
     from courierlake.functions import haversine_m
 
     centres = spellings.groupBy("spelling").agg(
         F.first("center_lat").alias("_clat"), F.first("center_lon").alias("_clon"), F.first("neighborhood_canonical").alias("area")
     )
     v = vendor_current.select("vendor_id", F.col("neighborhood_canonical").alias("spelling"))
-    j = locations.join(v, "vendor_id", "left").join(F.broadcast(centres), "spelling", "left")
+    j = locations.join(v, "vendor_id", "left").join(broadcast_if_small(centres), "spelling", "left")
     km = haversine_m("latitude", "longitude", "_clat", "_clon") / 1000.0
     status = (
         F.when(F.col("latitude").isNull() | F.col("longitude").isNull(), "MISSING")

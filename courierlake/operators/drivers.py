@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierlake.functions import haversine_m, plain_key, week_start
+from courierlake.operators.broadcasting import broadcast_if_small
 from courierlake.operators.intervals import pings_in_window, window_endpoints
 
 GHOSTING_COLUMNS = [
@@ -184,9 +185,9 @@ def roster_scorecard(
 
 def home_areas(roster: DataFrame, spellings: DataFrame) -> DataFrame:
     """Roster drivers with the canonical area of their free-text home
-    area (NULL when the spelling is unknown). The spelling table is a fixed
-    list of a few dozen rows, so it is broadcast."""
-    sp = F.broadcast(spellings.select(F.col("spelling").alias("_key"), F.col("neighborhood_canonical").alias("home_area_canonical")))
+    area (NULL when the spelling is unknown). The spelling table is a list
+    of a few dozen rows, broadcast after a size check."""
+    sp = broadcast_if_small(spellings.select(F.col("spelling").alias("_key"), F.col("neighborhood_canonical").alias("home_area_canonical")))
     r = roster.withColumn("_key", plain_key("home_area"))
     return r.join(sp, "_key", "left").drop("_key")
 
@@ -314,4 +315,5 @@ def cluster_zones(pings: DataFrame, k: int = 12, seed: int = 7, max_iter: int =
         "zone_id int, zone_center_lat double, zone_center_lon double",
     )
     supply = assigned.groupBy("hour_ts", "zone_id").agg(F.count_distinct("driver_id").alias("active_drivers"))
+    # One row per zone (k rows, made from the model's centres): broadcast.
     return supply.join(F.broadcast(centres), "zone_id"), centres

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courierlake.functions import micros_between, minutes_between, week_start
+from courierlake.operators.broadcasting import broadcast_if_small
 from courierlake.operators.orders import first_status_times
 
 LATE_MINUTES = 45
@@ -127,15 +128,17 @@ def pricing_signals(demand: DataFrame, supply: DataFrame, supply_keys=("hour_ts"
 def pricing_signals_hourly(fulfillment: DataFrame, availability: DataFrame) -> DataFrame:
     """Hourly demand per neighbourhood against fleet-wide supply. The supply
     side is one row per hour of the data's time span (8,784 a year at most,
-    whatever the data volume), so it is broadcast."""
-    return pricing_signals(hourly_demand(fulfillment), F.broadcast(fleet_supply(availability)))
+    whatever the data volume); it is an aggregate, so adaptive execution
+    sees its real size after the aggregation and broadcasts it then, without
+    a hint that would skip the size check."""
+    return pricing_signals(hourly_demand(fulfillment), fleet_supply(availability))
 
 
 def pricing_signals_local(fulfillment: DataFrame, local_supply: DataFrame, spellings: DataFrame) -> DataFrame:
     """As :func:`pricing_signals_hourly`, with the supply of the demand
     neighbourhood's own area (mapped through the spelling table)."""
     demand = hourly_demand(fulfillment)
-    sp = F.broadcast(
+    sp = broadcast_if_small(
         spellings.select(F.col("spelling").alias("neighborhood_canonical"), F.col("neighborhood_canonical").alias("_area"))
     )
     demand = demand.join(sp, "neighborhood_canonical", "left")
@@ -153,7 +156,7 @@ def late_rate(fulfillment: DataFrame, by) -> DataFrame:
 
 
 def late_rate_by_geo_area(fulfillment: DataFrame, spellings: DataFrame) -> DataFrame:
-    sp = F.broadcast(
+    sp = broadcast_if_small(
         spellings.select(F.col("spelling").alias("neighborhood_canonical"), F.col("neighborhood_canonical").alias("_area"))
     )
     f = fulfillment.join(sp, "neighborhood_canonical", "left").select(

@@ -16,6 +16,7 @@ from courierlake.functions import (
     trim_to_null,
     ts_text,
 )
+from courierlake.operators.broadcasting import is_small
 from courierlake.schemas import RATE
 
 LINEAGE = ["source_file", "source_row_number", "ingested_at"]
@@ -206,15 +207,15 @@ def rebuild_dimension(cleaned: DataFrame) -> DataFrame:
     i-1 -> CHANGED. A presence not followed by one in sync i+1 leaves a
     DEACTIVATED tombstone at sync i+1. Versions then close at the next
     version's start. Everything is keyed by vendor; the sync index comes
-    from the distinct sync times (one row per sync)."""
+    from the distinct sync times (one row per sync, broadcast after a size
+    check)."""
     present = latest_per_vendor(cleaned)
     syncs = present.select(F.col("ingested_at").alias("_at")).distinct()
     syncs = syncs.withColumn("_i", F.row_number().over(Window.orderBy("_at")))
     nxt = syncs.select((F.col("_i") - 1).alias("_i"), F.col("_at").alias("_next_at"))
-    p = (
-        present.join(F.broadcast(syncs), present["ingested_at"] == syncs["_at"])
-        .join(F.broadcast(nxt), "_i", "left")
-    )
+    if is_small(syncs):
+        syncs, nxt = F.broadcast(syncs), F.broadcast(nxt)
+    p = present.join(syncs, present["ingested_at"] == syncs["_at"]).join(nxt, "_i", "left")
     w = Window.partitionBy("vendor_id").orderBy("_i")
     p = p.select(
         "*",
