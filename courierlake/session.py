@@ -37,8 +37,11 @@ def shared_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
         # Single-machine session without a setting: a private scratch folder.
-        path = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        # spark.checkpoint.dir cannot change in a running session, so the
+        # folder is kept as the context's checkpoint folder, where the next
+        # call finds it.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
