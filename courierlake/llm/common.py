@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courierlake.session import ensure_checkpoint_dir
+from courierlake.session import ensure_checkpoint_dir, shared_dir
 
 # Words are runs of anything but space and the ASCII control blanks \t..\r.
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -27,3 +29,32 @@ def cut(df: DataFrame) -> DataFrame:
     ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, what: str) -> DataFrame:
+    """``df`` written as Parquet in the shared folder and read back; for wide
+    tables, which Parquet stores smaller than a checkpoint. The files stay
+    until the folder is cleared."""
+    path = f"{shared_dir(df.sparkSession)}/courierlake/{what}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def numbered(df: DataFrame, group: str, order: str | None, ties: list[str], out: str) -> DataFrame:
+    """Adds ``out``: 0, 1, ... within ``group`` by rising ``order``, then in any
+    fixed order. A group can hold very many rows, so it is split by ``order``
+    and a hash of ``ties``; the parts are numbered on their own, and each
+    starts where those before it end."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [group, *([order] if order else []), "_part"]
+    split = df.withColumn("_part", F.pmod(F.xxhash64(*ties), F.lit(parts)))
+    before = Window.partitionBy(group).orderBy(*keys[1:]).rowsBetween(Window.unboundedPreceding, -1)
+    begins = split.groupBy(*keys).agg(F.count("*").alias("_n")).select(
+        *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_begin")
+    )
+    return (
+        split.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*ties)))
+        .join(begins, keys)
+        .withColumn(out, F.col("_begin") + F.col("_nth") - 1)
+        .drop("_part", "_nth", "_begin")
+    )

@@ -1,0 +1,41 @@
+"""Minimum-cost flow on small networks, by successive shortest paths."""
+
+from __future__ import annotations
+
+from collections import defaultdict, deque
+
+
+def min_cost_flow(arcs: list[tuple[object, object, int, float]], source: object, sink: object) -> list[int]:
+    """``arcs``: (from, to, capacity, cost of one unit) -> the units on each arc
+    of the cheapest largest flow from ``source`` to ``sink``."""
+    ends, room, cost = [], [], []
+    leaving = defaultdict(list)
+    for a, b, capacity, price in arcs:
+        for x, y, c, p in ((a, b, capacity, price), (b, a, 0, -price)):
+            leaving[x].append(len(ends))
+            ends.append(y)
+            room.append(c)
+            cost.append(p)
+    while True:
+        far, by = {source: 0.0}, {}
+        queue, waiting = deque([source]), {source}
+        while queue:
+            at = queue.popleft()
+            waiting.discard(at)
+            for arc in leaving[at]:
+                to, length = ends[arc], far[at] + cost[arc]
+                if room[arc] and length < far.get(to, float("inf")) - 1e-9:
+                    far[to], by[to] = length, arc
+                    if to not in waiting:
+                        waiting.add(to)
+                        queue.append(to)
+        if sink not in by:
+            return [room[2 * i + 1] for i in range(len(arcs))]
+        path, at = [], sink
+        while at != source:
+            path.append(by[at])
+            at = ends[by[at] ^ 1]
+        units = min(room[arc] for arc in path)
+        for arc in path:
+            room[arc] -= units
+            room[arc ^ 1] += units

@@ -206,6 +206,16 @@ def without_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars:
     return store.clean(docs, min_docs, min_chars)
 
 
+def deduplicated(docs: DataFrame) -> DataFrame:
+    """``docs``, same columns, with the lines that are kept. ``n_chars``, if
+    there, is counted anew. Documents that only had surplus lines stay, empty."""
+    own = {"lines": "_own_lines"}
+    out = without_repeated_lines(docs.withColumnsRenamed(own)).drop("lines").withColumnsRenamed({v: k for k, v in own.items()})
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return out.select(*docs.columns)
+
+
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line counts and a digest of the kept text for every document."""
     cleaned = without_repeated_lines(documents(spark, tables_dir))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courierlake.llm.binplan import plan
-from courierlake.llm.common import cut, documents
+from courierlake.llm.common import cut, documents, numbered
 
 CAPACITY = 4096
 END_ID = 1
@@ -83,25 +83,6 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, with_ids:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def numbered_by_length(cuts: DataFrame) -> DataFrame:
-    """Adds ``item``: 0, 1, ... among the pieces of one length. A length can
-    belong to very many pieces, so each is split by hash; the parts are
-    numbered on their own and start where the earlier ones end."""
-    parts = int(cuts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    split = cuts.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))
-    before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    begins = split.groupBy("length", "part").count().select(
-        "length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("begin")
-    )
-    within = Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32")
-    return (
-        split.withColumn("nth", F.row_number().over(within))
-        .join(begins, ["length", "part"])
-        .withColumn("item", F.col("begin") + F.col("nth") - 1)
-        .drop("part", "nth", "begin")
-    )
-
-
 def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32, sequence_id
     and offset, in as few sequences as the plan finds.
@@ -124,7 +105,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFram
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sequence), pa.array(table[at, 3])], out_names)
 
     return (
-        numbered_by_length(cuts)
+        numbered(cuts, "length", None, ["doc_id", "piece", "ids_crc32"], "item")
         .select(*out_names[:5], "item")
         .mapInArrow(look_up, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
     )
