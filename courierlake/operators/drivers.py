@@ -250,49 +250,38 @@ def last_position_per_hour(pings: DataFrame) -> DataFrame:
     )
 
 
-MAX_CENTRES = 10_000
-
-
-def area_centres(spellings: DataFrame) -> list:
-    """Centres of the areas, one per ``geo_area_id``. The spelling table is
-    a fixed mapping (a dozen areas); its size is checked before it is
-    brought to the driver and inlined into the plan."""
-    centres = spellings.groupBy("geo_area_id").agg(
+def area_centres(spellings: DataFrame) -> DataFrame:
+    """Centres of the areas, one per ``geo_area_id``."""
+    return spellings.groupBy(F.col("geo_area_id").cast("bigint").alias("id")).agg(
         F.first("neighborhood_canonical").alias("name"),
         F.first("center_lat").alias("lat"),
         F.first("center_lon").alias("lon"),
     )
-    rows = centres.limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} area centres; supply_by_area expects a fixed area list")
-    return sorted((r["geo_area_id"], r["name"], r["lat"], r["lon"]) for r in rows)
 
 
-def nearest_area(lat, lon, centres) -> "F.Column":
-    """Name of the nearest centre by haversine distance, ties to the smaller
-    area id, computed inline over the literal centre list (no join)."""
-    cands = F.array(
-        *[
-            F.struct(
-                haversine_m(lat, lon, F.lit(c_lat), F.lit(c_lon)).alias("d"),
-                F.lit(gid).cast("bigint").alias("id"),
-                F.lit(name).alias("name"),
-            )
-            for gid, name, c_lat, c_lon in centres
-        ]
+def with_nearest_area(positions: DataFrame, centres: DataFrame) -> DataFrame:
+    """Adds ``neighborhood_canonical``: the name of the centre nearest to
+    ``pos`` by haversine distance, ties to the smaller area id. The centres
+    enter the plan as one array from a scalar subquery, whatever their
+    number, and positions are not shuffled."""
+    every = centres.agg(F.collect_list(F.struct("id", "name", "lat", "lon"))).scalar()
+    far = positions.withColumn("_centres", every)
+    near = F.array_min(
+        F.transform(
+            "_centres",
+            lambda c: F.struct(
+                haversine_m(F.col("pos.lat"), F.col("pos.lon"), c["lat"], c["lon"]).alias("d"), c["id"].alias("id"), c["name"].alias("name")
+            ),
+        )
     )
-    return F.array_min(cands)["name"]
+    return far.withColumn("neighborhood_canonical", near["name"]).drop("_centres")
 
 
 def supply_by_area(pings: DataFrame, spellings: DataFrame) -> DataFrame:
     """Local hourly supply: each driver-hour goes to the nearest area centre
     of its last valid ping (ties to the smaller area id); one row per hour
     and area with the distinct drivers assigned there."""
-    centres = area_centres(spellings)
-    dh = last_position_per_hour(pings)
-    nearest = dh.select(
-        "hour_ts", "driver_id", nearest_area(F.col("pos.lat"), F.col("pos.lon"), centres).alias("neighborhood_canonical")
-    )
+    nearest = with_nearest_area(last_position_per_hour(pings), area_centres(spellings))
     return nearest.groupBy("hour_ts", "neighborhood_canonical").agg(
         F.count_distinct("driver_id").alias("active_drivers")
     )

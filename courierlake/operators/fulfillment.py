@@ -78,6 +78,25 @@ def ops_fulfillment(orders: DataFrame, events: DataFrame, vendor_current: DataFr
     return out.select(*FULFILLMENT_COLUMNS)
 
 
+def with_stages(fulfillment: DataFrame, audit: DataFrame) -> DataFrame:
+    """The fulfilment mart with kitchen time (COOKING to READY), driver wait
+    (ARRIVED_AT_VENDOR to PICKED_UP) and whether a cancellation came after the
+    food was ready, from each status's earliest audit time."""
+    stages = ("COOKING", "READY", "ARRIVED_AT_VENDOR", "PICKED_UP")
+    times = (
+        audit.filter(F.col("status").isin(*stages) & F.col("status_ts").isNotNull())
+        .groupBy("order_id")
+        .agg(*[F.min(F.when(F.col("status") == s, F.col("status_ts"))).alias(f"_{s}") for s in stages])
+    )
+    ready_first = F.coalesce(F.col("_READY") < F.col("cancelled_ts"), F.lit(False))
+    filled = {
+        "kitchen_time_minutes": minutes_between("_COOKING", "_READY"),
+        "driver_wait_time_minutes": minutes_between("_ARRIVED_AT_VENDOR", "_PICKED_UP"),
+        "cancelled_after_food_prepared": F.when(F.col("cancelled_ts").isNotNull(), ready_first),
+    }
+    return fulfillment.join(times, "order_id", "left").withColumns(filled).select(*FULFILLMENT_COLUMNS)
+
+
 def hourly_demand(fulfillment: DataFrame) -> DataFrame:
     """Orders placed, late and cancelled, and mean cycle time, per
     placement hour and neighbourhood (NULL its own group)."""

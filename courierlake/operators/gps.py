@@ -15,11 +15,10 @@ from courierlake.functions import (
     haversine_m,
     iso_instant,
     md5_id,
-    trim_to_null,
     try_decimal,
     ts_text,
 )
-from courierlake.operators.ranking import MAX_GROUP_ROWS, number_within_groups
+from courierlake.operators.ranking import group_row_number
 from courierlake.schemas import BATTERY
 
 FINGERPRINT = ["driver_id", "ping_ts", "latitude_5", "longitude_5"]
@@ -89,7 +88,7 @@ def dedup_pings(cleaned: DataFrame, keep_fingerprint: bool = False) -> DataFrame
     return kept.select(*cols)
 
 
-def duplicate_audit(cleaned: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def duplicate_audit(cleaned: DataFrame) -> DataFrame:
     """Every typed ping with its copy rank, the number of copies and the
     duplicate flag; rows with the flag false are exactly the deduplicated
     pings. A fingerprint with more than ``max_group_rows`` copies is
@@ -100,7 +99,7 @@ def duplicate_audit(cleaned: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) ->
         F.col("source_file").asc_nulls_last(),
         F.col("source_row_number").asc_nulls_last(),
     ]
-    ranked = number_within_groups(cleaned, FINGERPRINT, order, out="copy_rank", size="copies", max_group_rows=max_group_rows)
+    ranked = group_row_number(cleaned, FINGERPRINT, order, out="copy_rank", size="copies")
     return ranked.select(
         "source_file",
         "source_row_number",
@@ -118,7 +117,7 @@ def ping_rejects(raw: DataFrame) -> DataFrame:
     NULL_TIME, BAD_TIME, BAD_COORDINATE, NULL_COORDINATE, NULL_DRIVER.
     Only the first two make the load drop the row."""
     ts = iso_instant("ping_ts")
-    lat_t, lon_t = trim_to_null("latitude"), trim_to_null("longitude")
+    lat_t, lon_t = F.nullif("latitude", F.lit("")), F.nullif("longitude", F.lit(""))
     lat = try_decimal("latitude", 18, 15)
     lon = try_decimal("longitude", 18, 15)
     bad_lat = lat_t.isNotNull() & (lat.isNull() | (F.abs(lat) > 90))

@@ -32,6 +32,29 @@ LOG_SCHEMA = StructType(
 )
 
 
+def merge_pings(spark: SparkSession, typed: DataFrame, fact_path: str, staged_path: str) -> list:
+    """Adds typed pings to the ping fact at ``fact_path``: the event dates
+    they touch are deduplicated together with the pings already there and
+    replaced; other dates stay as they are. Returns the touched dates."""
+    touched = [r[0] for r in typed.select("event_date").distinct().collect() if r[0] is not None]
+    if not touched:
+        return touched
+    if not path_exists(spark, fact_path):
+        write_partitions(gps.dedup_pings(typed), fact_path, ["event_date"])
+        return touched
+    old = spark.read.parquet(fact_path).filter(F.col("event_date").isin(touched))
+    old = old.select(
+        "driver_id", "ping_ts", "latitude", "longitude", "battery_level", "event_date",
+        F.round("latitude", 5).cast("decimal(18,5)").alias("latitude_5"),
+        F.round("longitude", 5).cast("decimal(18,5)").alias("longitude_5"),
+        "source_file", "source_row_number", "ingested_at",
+    )
+    # Staged first: the partitions being read are the ones replaced.
+    publish_table(gps.dedup_pings(old.unionByName(typed.select(*old.columns))), staged_path, partition_by=["event_date"])
+    write_partitions(spark.read.parquet(staged_path), fact_path, ["event_date"])
+    return touched
+
+
 class PingPartitionStore:
     """The ping fact (``<root>/ping_fact``), hourly availability
     (``<root>/availability_hourly``), both partitioned by ``event_date``, and
@@ -57,28 +80,17 @@ class PingPartitionStore:
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def applied_loads(self) -> set:
-        return {r[0] for r in self.load_log().select("ingested_at").distinct().collect()}
+        """Load times in microseconds since 1970 UTC: as Python datetimes
+        they would depend on the zone of the process."""
+        return {r[0] for r in self.load_log().select(F.unix_micros("ingested_at")).distinct().collect()}
 
     # refresh -------------------------------------------------------------
     def apply(self, new_raw: DataFrame, batch_id: str) -> list:
         """Apply one batch of raw pings (one or more whole loads). Returns the
         event dates refreshed."""
         typed = gps.clean_pings(new_raw)
-        touched = [r[0] for r in typed.select("event_date").distinct().collect() if r[0] is not None]
+        touched = merge_pings(self.spark, typed, self.fact_path, f"{self.root}/_staging/{batch_id}/ping_fact")
         if touched:
-            candidates = typed
-            if path_exists(self.spark, self.fact_path):
-                old = self.fact().filter(F.col("event_date").isin(touched))
-                old = old.select(
-                    "driver_id", "ping_ts", "latitude", "longitude", "battery_level", "event_date",
-                    F.round("latitude", 5).cast("decimal(18,5)").alias("latitude_5"),
-                    F.round("longitude", 5).cast("decimal(18,5)").alias("longitude_5"),
-                    "source_file", "source_row_number", "ingested_at",
-                )
-                candidates = old.unionByName(typed.select(*old.columns))
-            staged = f"{self.root}/_staging/{batch_id}/ping_fact"
-            publish_table(gps.dedup_pings(candidates), staged, partition_by=["event_date"])
-            write_partitions(self.spark.read.parquet(staged), self.fact_path, ["event_date"])
             fresh = self.fact().filter(F.col("event_date").isin(touched))
             hourly = gps.availability_hourly(fresh).withColumn("event_date", F.to_date("hour_ts"))
             write_partitions(hourly, self.hourly_path, ["event_date"])
@@ -93,15 +105,15 @@ class PingPartitionStore:
         ``loads_per_batch`` loads at a time (1 = one refresh per hourly
         load). The list of load times is small: one per load."""
         done = self.applied_loads()
-        loads = [r[0] for r in raw.select("ingested_at").distinct().orderBy("ingested_at").collect()]
+        loads = sorted(r[0] for r in raw.select(F.unix_micros("ingested_at")).distinct().collect())
         pending = [t for t in loads if t not in done]
         for i in range(0, len(pending), loads_per_batch):
             chunk = pending[i : i + loads_per_batch]
-            batch_id = chunk[0].strftime("%Y%m%dT%H%M%S%f") + "-" + chunk[-1].strftime("%Y%m%dT%H%M%S%f")
+            batch_id = f"{chunk[0]}-{chunk[-1]}"
             if table_exists(self.spark, f"{self.log_path}/batch={batch_id}"):
                 continue
             lo, hi = chunk[0], chunk[-1]
-            new = raw.filter(F.col("ingested_at").between(F.lit(lo), F.lit(hi)))
+            new = raw.filter(F.unix_micros("ingested_at").between(lo, hi))
             self.apply(new, batch_id)
 
     def summary(self) -> DataFrame:

@@ -84,6 +84,29 @@ def order_profitability(order_fact: DataFrame, settlement_fact: DataFrame) -> Da
     return j.withColumn("net_revenue_provisional", net.cast(MONEY)).select(*PROFITABILITY_COLUMNS)
 
 
+def payouts_per_order(payouts: DataFrame) -> DataFrame:
+    """Money paid to drivers per order: surge bonuses, and all other types
+    (NULL where there is none). Every payout counts, repeated ones too."""
+    surge = F.col("payout_type") == "surge_bonus"
+    return (
+        payouts.filter(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.sum(F.when(~surge, F.col("amount"))).cast(MONEY).alias("driver_payout_amount"),
+            F.sum(F.when(surge, F.col("amount"))).cast(MONEY).alias("driver_surge_bonus_amount"),
+        )
+    )
+
+
+def after_payouts(profitability: DataFrame, payouts: DataFrame) -> DataFrame:
+    """The profitability mart with driver payouts and surge bonuses filled in
+    and subtracted from the settled cash."""
+    paid = ["driver_payout_amount", "driver_surge_bonus_amount"]
+    j = profitability.drop(*paid).join(payouts_per_order(payouts), "order_id", "left")
+    settled, refunded, payout, bonus = (F.coalesce(c, F.lit(0)) for c in ("settled_net_amount", "refund_net_amount", *paid))
+    return j.withColumn("net_revenue_provisional", (settled + refunded - payout - bonus).cast(MONEY)).select(*PROFITABILITY_COLUMNS)
+
+
 def size_band(c) -> F.Column:
     return (
         F.when(c.isNull(), "UNKNOWN")

@@ -56,50 +56,3 @@ def group_row_number(df: DataFrame, keys, order, out: str = "row_number", size:
     )
     return ranked.drop("_rk_g", "_rk_pid", "_rk_rid", "_rk_n", "_rk_first", "_rk_before")
 
-
-# A group larger than this is numbered by the distributed sort; smaller
-# groups fit comfortably in one task and use a plain window.
-MAX_GROUP_ROWS = 2_000_000
-# At most this many hot groups are listed by key; beyond that every group is
-# numbered by the distributed sort.
-MAX_HOT_GROUPS = 1_000
-
-
-def hot_groups(df: DataFrame, keys, max_group_rows: int = MAX_GROUP_ROWS):
-    """Keys of the groups with more than ``max_group_rows`` rows (one
-    partial aggregate), or None when there are more than
-    ``MAX_HOT_GROUPS`` of them."""
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rk_size"))
-    rows = sizes.filter(F.col("_rk_size") > max_group_rows).select(*keys).limit(MAX_HOT_GROUPS + 1).collect()
-    return None if len(rows) > MAX_HOT_GROUPS else [tuple(r) for r in rows]
-
-
-def number_within_groups(
-    df: DataFrame, keys, order, out: str = "row_number", size: str | None = None, max_group_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
-    """``row_number()`` (and optionally the group size) within groups, with
-    hot groups split: groups above ``max_group_rows`` rows go through
-    :func:`group_row_number`, the rest through a window."""
-    keys = list(keys)
-    hot = hot_groups(df, keys, max_group_rows)
-    if hot is None:
-        return group_row_number(df, keys, order, out=out, size=size)
-
-    def windowed(part: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*keys).orderBy(*order)
-        cols = {out: F.row_number().over(w).cast("bigint")}
-        if size:
-            cols[size] = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-        return part.withColumns(cols)
-
-    if not hot:
-        return windowed(df)
-    is_hot = None
-    for values in hot:
-        cond = None
-        for k, v in zip(keys, values):
-            c = F.col(k).eqNullSafe(F.lit(v))
-            cond = c if cond is None else cond & c
-        is_hot = cond if is_hot is None else is_hot | cond
-    cold = windowed(df.filter(~is_hot))
-    return cold.unionByName(group_row_number(df.filter(is_hot), keys, order, out=out, size=size))

@@ -15,7 +15,7 @@ from courierlake.sources import Tables
 
 # Parameters of the daily run over the export taken on 2026-01-05 02:00 UTC.
 SNAPSHOT_DATE = dt.date(2026, 1, 5)
-RUN_AT = dt.datetime(2026, 1, 5, 2, 0, 0)
+RUN_AT = dt.datetime(2026, 1, 5, 2, 0, 0, tzinfo=dt.UTC)
 AS_OF = dt.date(2026, 1, 5)
 FIRST_WEEK = dt.date(2025, 7, 7)
 LAST_WEEK = dt.date(2025, 12, 29)

@@ -13,6 +13,12 @@ def ops_fulfillment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Staged(spark, tables_dir).fulfillment
 
 
+def ops_fulfillment_with_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fulfilment mart with kitchen time, driver wait and food wasted."""
+    s = Staged(spark, tables_dir)
+    return fulfillment.with_stages(s.fulfillment, s.t.status_audit)
+
+
 def pricing_signals_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Staged(spark, tables_dir)
     return fulfillment.pricing_signals_hourly(s.fulfillment, s.availability).select(

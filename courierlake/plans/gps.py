@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courierlake.operators import gps
-from courierlake.operators.incremental import PingPartitionStore
+from courierlake.operators.incremental import PingPartitionStore, merge_pings
 from courierlake.plans.common import Staged, run_dir
 from courierlake.schemas import GPS_PINGS_RAW
-from courierlake.sources import publish_table, write_partitions
+from courierlake.sources import publish_table
+from courierlake.sources.sinks import path_exists
 
 log = logging.getLogger(__name__)
 
@@ -26,26 +27,30 @@ class RejectedRowsError(ValueError):
     """A strict load found rows it cannot type."""
 
 
+def record_rejects(spark: SparkSession, raw: DataFrame, rejects_path: str) -> dict:
+    """Adds the raw pings with a problem to the rejects of earlier loads and
+    returns the number of this load's by reason. Loading a file again adds
+    nothing."""
+    staged = f"{rejects_path.rstrip('/')}_loads/{uuid.uuid4().hex}"
+    publish_table(gps.ping_rejects(raw), staged)
+    rejects = spark.read.parquet(staged)
+    counts = {r["reason"]: r["count"] for r in rejects.groupBy("reason").count().collect()}
+    if path_exists(spark, rejects_path):
+        line = ["source_file", "source_row_number"]
+        rejects = rejects.join(spark.read.parquet(rejects_path).select(*line).distinct(), line, "left_anti")
+    publish_table(rejects, rejects_path, mode="append")
+    return counts
+
+
 def load_pings(spark: SparkSession, raw: DataFrame, fact_path: str, rejects_path: str, strict: bool = False) -> dict:
-    """Type raw pings, drop retried copies and write the ping fact
-    partitioned by ``event_date`` (only the dates present are replaced);
-    the rejects are written beside it, with their counts per load and
-    reason (``<rejects_path>_per_load``). Returns the load report: rows
-    rejected for an unreadable time, rows with another problem. A
-    ``strict`` load refuses to write the fact when any time is
-    unreadable."""
-    rejects = gps.ping_rejects(raw)
-    publish_table(rejects, rejects_path)
-    per_load = (
-        spark.read.parquet(rejects_path)
-        .groupBy("ingested_at", "reason")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    publish_table(per_load, rejects_path.rstrip("/") + "_per_load")
-    counts = {
-        r["reason"]: r["n"]
-        for r in spark.read.parquet(rejects_path.rstrip("/") + "_per_load").groupBy("reason").agg(F.sum("rows").alias("n")).collect()
-    }
+    """One load of raw pings into the ping fact, partitioned by
+    ``event_date``. Late pings join those that earlier loads left on their
+    day, and retried copies are dropped across loads, so successive loads
+    give the same fact as one load of everything. Rejects are kept beside the
+    fact. Returns the load report: rows rejected for an unreadable time, rows
+    with another problem. A ``strict`` load refuses to write the fact when any
+    time is unreadable."""
+    counts = record_rejects(spark, raw, rejects_path)
     report = {
         "rejected_time": counts.get("NULL_TIME", 0) + counts.get("BAD_TIME", 0),
         "flagged_other": sum(v for k, v in counts.items() if k not in ("NULL_TIME", "BAD_TIME")),
@@ -53,7 +58,7 @@ def load_pings(spark: SparkSession, raw: DataFrame, fact_path: str, rejects_path
     }
     if strict and report["rejected_time"]:
         raise RejectedRowsError(f"{report['rejected_time']} pings have no readable time; see {rejects_path}")
-    write_partitions(gps.dedup_pings(gps.clean_pings(raw)), fact_path, ["event_date"])
+    merge_pings(spark, gps.clean_pings(raw), fact_path, f"{fact_path.rstrip('/')}_staging/{uuid.uuid4().hex}")
     log.info("ping load report: %s", report)
     return report
 
@@ -69,12 +74,8 @@ def gps_ping_load(spark: SparkSession, tables_dir: str, out: str | None = None)
 
 
 def gps_ping_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The load's quarantine: raw pings with a problem and its reason,
-    written beside the ping fact by :func:`load_pings` (which also records
-    the reject counts per load)."""
-    root = run_dir(spark, tables_dir, "gps_ping_load")
-    load_pings(spark, Staged(spark, tables_dir).t.gps_pings_raw, f"{root}/ping_fact", f"{root}/ping_rejects")
-    return spark.read.parquet(f"{root}/ping_rejects").select(
+    """The load's quarantine: raw pings with a problem and its reason."""
+    return gps.ping_rejects(Staged(spark, tables_dir).t.gps_pings_raw).select(
         "source_file", "source_row_number", "ingested_at", "driver_id", "ping_ts", "latitude", "longitude", "reason"
     )
 

@@ -2,7 +2,7 @@ WITH r AS (
     SELECT source_file, source_row_number, ingested_at, driver_id, ping_ts, latitude, longitude,
         CASE WHEN regexp_full_match(ping_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
              THEN try_cast(ping_ts AS TIMESTAMPTZ) END AS ts,
-        nullif(trim(latitude, ' '), '') AS lat_t, nullif(trim(longitude, ' '), '') AS lon_t,
+        nullif(latitude, '') AS lat_t, nullif(longitude, '') AS lon_t,
         try_cast(latitude AS DECIMAL(18,15)) AS lat, try_cast(longitude AS DECIMAL(18,15)) AS lon
     FROM gps_pings_raw
 )

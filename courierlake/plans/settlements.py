@@ -64,6 +64,11 @@ def order_profitability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profitability.order_profitability(s.order_fact, s.settlement_fact)
 
 
+def order_profitability_after_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-order profitability after what drivers were paid for the order."""
+    return profitability.after_payouts(order_profitability(spark, tables_dir), Staged(spark, tables_dir).t.driver_payouts)
+
+
 def net_revenue_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Staged(spark, tables_dir)
     prof = profitability.order_profitability(s.order_fact, s.settlement_fact)

@@ -22,6 +22,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it is missing."""
+    fs, hpath = _fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completely written table."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")

@@ -171,13 +171,22 @@ def test_group_row_number_equals_window(spark):
     assert sorted(got.select("id", "rn", "n").collect()) == sorted(want.select("id", "rn", "n").collect())
 
 
-@pytest.mark.parametrize("max_rows", [10**9, 10, 3, 0])
-def test_hot_groups_take_the_distributed_path(spark, data_dir, max_rows):
-    from courierlake.operators import gps
+def test_nearest_of_many_centres(spark):
+    from courierlake.functions.geo import haversine_m
+    from courierlake.operators import drivers
 
-    cleaned = gps.clean_pings(Staged(spark, f"{data_dir}/sf0.001").t.gps_pings_raw)
-    audit = sorted(gps.duplicate_audit(cleaned, max_group_rows=max_rows).collect(), key=_key)
-    assert audit == sorted(gps.duplicate_audit(cleaned).collect(), key=_key)
+    rnd = random.Random(4)
+    centres = [(i, f"a{i}", 5 + rnd.random(), rnd.random()) for i in range(3000)]
+    centres.append((9999, "tie", *centres[7][2:]))
+    spots = [(i, (5 + rnd.random(), rnd.random())) for i in range(20)] + [(99, centres[7][2:])]
+    table = spark.createDataFrame(centres, "geo_area_id int, neighborhood_canonical string, center_lat double, center_lon double")
+    places = spark.createDataFrame(spots, "id int, pos struct<lat:double,lon:double>")
+    got = {r["id"]: r["neighborhood_canonical"] for r in drivers.with_nearest_area(places, drivers.area_centres(table)).collect()}
+    far = places.crossJoin(table).select("id", "neighborhood_canonical", haversine_m(F.col("pos.lat"), F.col("pos.lon"), F.col("center_lat"), F.col("center_lon")).alias("d"), "geo_area_id")
+    want = {}
+    for r in sorted(far.collect(), key=lambda r: (r["d"], r["geo_area_id"])):
+        want.setdefault(r["id"], r["neighborhood_canonical"])
+    assert got == want and got[99] == "a7"
 
 
 def test_zone_clustering_assigns_every_driver_hour_once(spark, data_dir):
