@@ -22,7 +22,10 @@ from courierlake.llm.common import cut, documents, numbered
 CAPACITY = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
-MAX_REMEMBERED = 400_000  # words a task keeps the ids of
+MAX_REMEMBERED = 800_000  # words a task keeps the ids of
+MARKS = ".,;:!?#*$%&|<>()"
+TEXTS_AT_ONCE = 500
+AFTER_LATIN = "\u0250"
 
 
 class WordIds:
@@ -32,25 +35,62 @@ class WordIds:
     is encoded once and remembered."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
+        # The same vocabulary without the steps that change nothing in
+        # lower-case Latin letters.
+        self.latin = Tokenizer.from_str(definition)
+        self.latin.normalizer = None
+        self.latin.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {"": b""}
 
+    def _each(self, words: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Latin letters and the marks after them are encoded apart, as the
+        vocabulary does. The letters go in as one text: each word has one piece
+        that ends it, so the ids can be told apart again."""
+        known = self.known
+        stems = {w: s for w in words if (s := w.rstrip(MARKS)).isalpha() and max(s) < AFTER_LATIN and "İ" not in s}
+        lower = {s: s.lower() for s in stems.values()}
+        plain = list({s for s in lower.values() if s not in known})
+        for at in range(0, len(plain), 10_000):
+            part = plain[at : at + 10_000]
+            ids = np.array(self.latin.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            raw = ids.tobytes()
+            known.update(zip(part, (raw[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+        marks = {w[len(s) :] for w, s in stems.items()} - known.keys()
+        known.update(zip(marks, self._each(list(marks))))
+        known.update({w: known[lower[s]] + known[w[len(s) :]] for w, s in stems.items()})
+        others = list(words - known.keys())
+        known.update(zip(others, self._each(others)))
+
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         known = self.known
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
-            if len(known) > MAX_REMEMBERED:
-                known.clear()
-                known[""] = b""
-            new = list({w for w in words if w not in known})
-            for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(got.ids, "<u4").tobytes()
+            self.prepare([words])
             return b"".join([known[w] for w in words])
 
+    def prepare(self, texts: list[list[str]]) -> None:
+        """Encodes the new words of many texts at once."""
+        new = {w for words in texts for w in words if w not in self.known}
+        if len(self.known) > MAX_REMEMBERED:
+            self.known.clear()
+            self.known[""] = b""
+            new = {w for words in texts for w in words if w}
+        self._learn(new)
+
 
 def vocabulary_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -67,7 +107,10 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, with_ids:
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for n, (doc, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
+                if n % TEXTS_AT_ONCE == 0:
+                    ahead = batch.column(1).slice(n, TEXTS_AT_ONCE)
+                    words.prepare([(t.as_py() or "").replace("\n", " ").split(" ") for t in ahead])
                 ids = words.encode(text.as_py() or "") + end
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
