@@ -73,23 +73,15 @@ class WordIds:
         others = list(words - known.keys())
         known.update(zip(others, self._each(others)))
 
-    def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            self.prepare([words])
-            return b"".join([known[w] for w in words])
-
-    def prepare(self, texts: list[list[str]]) -> None:
-        """Encodes the new words of many texts at once."""
-        new = {w for words in texts for w in words if w not in self.known}
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; new words are encoded together."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > MAX_REMEMBERED:
             self.known.clear()
             self.known[""] = b""
-            new = {w for words in texts for w in words if w}
-        self._learn(new)
+        self._learn(set().union(*split) - self.known.keys())
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, words)) for words in split]
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -107,11 +99,10 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, with_ids:
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for n, (doc, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
-                if n % TEXTS_AT_ONCE == 0:
-                    ahead = batch.column(1).slice(n, TEXTS_AT_ONCE)
-                    words.prepare([(t.as_py() or "").replace("\n", " ").split(" ") for t in ahead])
-                ids = words.encode(text.as_py() or "") + end
+            docs, texts = batch.column(0).to_pylist(), batch.column(1)
+            encoded = (x for at in range(0, len(docs), TEXTS_AT_ONCE) for x in words.encode([t.as_py() or "" for t in texts.slice(at, TEXTS_AT_ONCE)]))
+            for doc, ids in zip(docs, encoded):
+                ids += end
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     row = (doc, n, at // 4, len(part) // 4, zlib.crc32(part))
