@@ -9,7 +9,9 @@ place from its length and number."""
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,21 @@ CAPACITY = 4096
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 MAX_REMEMBERED = 800_000  # words a task keeps the ids of
-MARKS = ".,;:!?#*$%&|<>()"
 TEXTS_AT_ONCE = 500
-AFTER_LATIN = "\u0250"
+AFTER_LATIN = "\u0100"
+# Runs of Latin-1 characters that are no letters, digits or blanks.
+SYMBOLS = re.compile("[^0-9A-Za-zª²³µ¹º¼-¾À-ÖØ-öø-ÿ\t-\r \x85\xa0]+")
+
+
+def _simpler(text: str) -> str:
+    """A text with the same ids and fewer different words: in Latin-1 texts
+    letters are lower-cased and symbols parted from the word before them, as
+    the vocabulary does itself. Others stay, as composed letters may change."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return SYMBOLS.sub(r" \g<0>", text.lower())
 
 
 class WordIds:
@@ -53,37 +67,38 @@ class WordIds:
     def _each(self, words: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Latin letters and the marks after them are encoded apart, as the
-        vocabulary does. The letters go in as one text: each word has one piece
-        that ends it, so the ids can be told apart again."""
+    def _learn(self, words: list[str]) -> None:
+        """Lower-case Latin words go in as one text: each has one piece that
+        ends it, so the ids can be told apart again."""
         known = self.known
-        stems = {w: s for w in words if (s := w.rstrip(MARKS)).isalpha() and max(s) < AFTER_LATIN and "İ" not in s}
-        lower = {s: s.lower() for s in stems.values()}
-        plain = list({s for s in lower.values() if s not in known})
+        plain = [w for w in words if w.isalpha() and w.islower() and max(w) < AFTER_LATIN]
         for at in range(0, len(plain), 10_000):
             part = plain[at : at + 10_000]
             ids = np.array(self.latin.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
             ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
             raw = ids.tobytes()
             known.update(zip(part, (raw[a:b] for a, b in zip([0, *ends], ends)), strict=True))
-        marks = {w[len(s) :] for w, s in stems.items()} - known.keys()
-        known.update(zip(marks, self._each(list(marks))))
-        known.update({w: known[lower[s]] + known[w[len(s) :]] for w, s in stems.items()})
-        others = list(words - known.keys())
+        others = [w for w in words if w not in known]
         known.update(zip(others, self._each(others)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text; new words are encoded together."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = [_simpler(text).replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > MAX_REMEMBERED:
             self.known.clear()
             self.known[""] = b""
-        self._learn(set().union(*split) - self.known.keys())
+        self._learn([w for w in set().union(*split) if w not in self.known])
         ids = self.known.__getitem__
         return [b"".join(map(ids, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_ids(definition: str) -> WordIds:
+    """One encoder for all tasks of a Python worker: later tasks know the words
+    of earlier ones."""
+    return WordIds(definition)
+
+
 def vocabulary_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
@@ -95,7 +110,7 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, with_ids:
 
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordIds(definition.value)
+        words = word_ids(definition.value)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []

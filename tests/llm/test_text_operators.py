@@ -160,6 +160,18 @@ def test_bin_plan_places_every_item_once(lengths):
     assert len(room) == bins <= least * 1.02 + 1
 
 
+def test_word_ids_equal_those_of_whole_texts():
+    """Random characters, made up to hit case, symbols, blanks and accents."""
+    with open(packing.vocabulary_file(), encoding="utf-8") as f:
+        words = packing.WordIds(f.read())
+    rng = random.Random(11)
+    latin = "aabcdeESTÉñßµºª½²07''.,-_#$  \n\t\r\x1c\x85\xa0\x01«÷×"
+    wide = latin + "œŁΣİ́̌Jj“…—漢🙂"
+    texts = ["".join(rng.choices(chars, k=rng.randrange(60))) for chars in (latin, wide) for _ in range(3000)]
+    for text, ids in zip(texts, words.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_packing_round_trip(docs, rows, none):
     from tokenizers import Tokenizer
 
