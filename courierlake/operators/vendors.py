@@ -210,7 +210,7 @@ def rebuild_dimension(cleaned: DataFrame) -> DataFrame:
     from the distinct sync times (one row per sync, broadcast after a size
     check)."""
     present = latest_per_vendor(cleaned)
-    syncs = present.select(F.col("ingested_at").alias("_at")).distinct()
+    syncs = cleaned.filter(F.col("vendor_id").isNotNull()).select(F.col("ingested_at").alias("_at")).distinct()
     syncs = syncs.withColumn("_i", F.row_number().over(Window.orderBy("_at")))
     nxt = syncs.select((F.col("_i") - 1).alias("_i"), F.col("_at").alias("_next_at"))
     if is_small(syncs):

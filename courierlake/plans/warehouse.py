@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from courierlake.operators import drivers, fulfillment, gps, orders, profitability, settlements, vendors
 from courierlake.plans.common import RUN_AT, SNAPSHOT_DATE, run_dir
-from courierlake.sources import Tables, publish_table, table_exists, write_partitions
+from courierlake.sources import Tables, publish_table, table_exists
 
 STEPS = [
     "order_snapshot_load",
@@ -63,10 +63,10 @@ class DailyRun:
             dim = vendors.rebuild_dimension(vendors.clean_vendor_sheet(t.vendor_sheet))
             publish_table(dim.select(*vendors.DIM_COLUMNS), path)
         elif name == "gps_ping_load":
-            write_partitions(gps.dedup_pings(gps.clean_pings(t.gps_pings_raw)), path, ["event_date"])
+            publish_table(gps.dedup_pings(gps.clean_pings(t.gps_pings_raw)), path, ["event_date"])
         elif name == "settlement_load":
             fact = settlements.match_settlements(settlements.clean_settlements(t.settlement_lines_raw), t.order_snapshot)
-            publish_table(fact, path)
+            publish_table(fact.select(*settlements.FACT_COLUMNS), path)
         elif name == "driver_availability_hourly":
             publish_table(gps.availability_hourly(tab("gps_ping_load")), path)
         elif name == "driver_ghosting":

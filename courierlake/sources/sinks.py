@@ -42,9 +42,12 @@ def _rebalanced(df: DataFrame, partition_by) -> DataFrame:
 
 
 def publish_table(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
-    """Write ``df`` as a Parquet table (optionally partitioned)."""
+    """Write ``df`` as a Parquet table (optionally partitioned). The whole
+    table is replaced, whatever the session's overwrite mode: a dynamic
+    overwrite would leave no ``_SUCCESS`` marker."""
     if partition_by:
-        _rebalanced(df, partition_by).write.mode(mode).partitionBy(*partition_by).parquet(path)
+        writer = _rebalanced(df, partition_by).write.mode(mode).option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(path)
     else:
         df.write.mode(mode).parquet(path)
 

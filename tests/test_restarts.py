@@ -80,14 +80,19 @@ def test_settlement_stream_takes_each_file_once(spark, data_dir, scratch_dir):
     assert_same(got, duckdb_over(tables), sql)
 
 
+def files_under(folder: str) -> list[str]:
+    """All files, those inside partitions too; a rewritten one has a new name."""
+    return sorted(os.path.join(at, name) for at, _, names in os.walk(folder) for name in names)
+
+
 def test_daily_refresh_resumes_after_a_stop(spark, data_dir, scratch_dir):
     tables = f"{data_dir}/sf0.001"
     stopped = warehouse.DailyRun(spark, tables, f"{scratch_dir}/stopped")
     for name in warehouse.STEPS[:4]:
         stopped.build(name)
-    written_before = {n: sorted(os.listdir(stopped.path(n))) for n in warehouse.STEPS[:4]}
+    written_before = {n: files_under(stopped.path(n)) for n in warehouse.STEPS[:4]}
     resumed = {r["table_name"]: r["row_count"] for r in stopped.run().collect()}
     for n, files in written_before.items():
-        assert sorted(os.listdir(stopped.path(n))) == files
+        assert files_under(stopped.path(n)) == files
     fresh = {r["table_name"]: r["row_count"] for r in warehouse.DailyRun(spark, tables, f"{scratch_dir}/fresh").run().collect()}
     assert resumed == fresh and set(fresh) == set(warehouse.STEPS)
