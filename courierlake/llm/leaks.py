@@ -2,8 +2,9 @@
 
 A text becomes a template: punctuation goes, letters are lower-cased, and
 numbers, names and units turn into typed placeholders. Windows of five
-template words are hashed, and an equality join finds the benchmark windows
-in the documents. The words behind the placeholders must then be consistent:
+words are hashed, both plain and as a template, and an equality join finds the
+benchmark windows in the documents. Equal plain words always count. Where only
+the templates are equal, the words behind the placeholders must be consistent:
 where a benchmark item repeats a number or name, the document repeats its own.
 So a question asked anew with other numbers counts as leaked, and a text that
 merely follows the same pattern does not."""
@@ -49,34 +50,40 @@ def _words(text: Column) -> Column:
 
 
 def windows(texts: DataFrame, key: str, window: int) -> DataFrame:
-    """(key, n_windows, at, hash, slots): one row per window of template words.
-    ``slots`` has the window's plain words if any became a placeholder."""
-    plain = texts.select(F.col(key), _plain(F.col("text")).alias("plain"))
-    both = plain.select(key, _words(F.col("plain")).alias("words"), _words(_template(F.col("plain"))).alias("template"))
-    n = F.size("template") - window + 1
-
-    def at(i: Column) -> Column:
-        form, said = F.slice("template", i, F.lit(window)), F.slice("words", i, F.lit(window))
-        code = F.xxhash64(form)
-        return F.struct(code.alias("hash"), F.when(code != F.xxhash64(said), said).alias("slots"))
-
-    made = F.when(n > 0, F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1))), at))
+    """(key, n_windows, at, hash, slots): one row per window of plain words,
+    without slots, and one more per window with placeholders, whose ``slots``
+    are the words behind them and NULL elsewhere."""
+    kept = texts.select(F.col(key), _plain(F.col("text")).alias("plain"))
+    both = kept.select(key, _words(F.translate("plain", _MARK, "")).alias("words"), _words(_template(F.col("plain"))).alias("template"))
+    both = both.withColumn("slots", F.zip_with("template", "words", lambda t, w: F.when(t != w, w)))
+    n = F.size("words") - window + 1
+    every = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
+    part = lambda words, i: F.slice(words, i, F.lit(window))
+
+    def row(i: Column, words: str, slots: Column) -> Column:
+        return F.struct(i.alias("at"), F.xxhash64(part(words, i)).alias("hash"), slots.alias("slots"))
+
+    plain = F.transform(every, lambda i: row(i, "words", F.lit(None).cast("array<string>")))
+    open_ = F.filter(every, lambda i: F.exists(part("slots", i), lambda w: w.isNotNull()))
+    made = F.when(n > 0, F.concat(plain, F.transform(open_, lambda i: row(i, "template", part("slots", i)))))
     # The outer form keeps Spark from checking the arrays' size in a filter,
     # which would compute them twice.
     return (
         both.select(key, n.alias("n_windows"), made.alias("made"))
-        .select(key, "n_windows", F.posexplode_outer("made").alias("at", "made"))
-        .select(key, "n_windows", "at", "made.hash", "made.slots")
+        .select(key, "n_windows", F.explode_outer("made").alias("made"))
+        .select(key, "n_windows", "made.*")
     )
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share: float = MIN_SHARE) -> DataFrame:
     """One row per document and benchmark item found in it: doc_id, item_id,
-    share (of the item's windows), reworded (true if placeholders differ).
+    share (of the item's windows), reworded (true if some of these windows are
+    there only with other words behind the placeholders).
 
-    Items or documents that are NULL, empty or shorter than a window match
-    nothing. Repeated documents and items count once. Either table may be
-    empty."""
+    Windows with the same plain words always count. Those that match through
+    placeholders count where the whole occurrence is consistent. Items or
+    documents that are NULL, empty or shorter than a window match nothing.
+    Repeated documents and items count once. Either table may be empty."""
     asked = windows(benchmark.select("item_id", "text").distinct(), "item_id", window).select(
         "item_id", "n_windows", F.col("at").alias("item_at"), "hash", F.col("slots").alias("item_slots")
     )
@@ -85,22 +92,23 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share
         .select("doc_id", "at", "hash", "slots")
         .join(broadcast_if_small(asked), "hash")
     )
+    plain = F.col("slots").isNull()
+    pairs = F.when(~plain, F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["slots"].isNotNull()))
     # Windows of one occurrence lie at one distance from the item's.
-    pairs = F.when(
-        F.col("slots").isNotNull() & F.col("item_slots").isNotNull(), F.arrays_zip("item_slots", "slots")
-    )
     places = found.groupBy("doc_id", "item_id", "n_windows", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("item_at"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
+        F.collect_set(F.when(plain, F.col("item_at"))).alias("same"),
+        F.collect_set(F.when(~plain, F.col("item_at"))).alias("alike"),
+        F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
     )
     meant = F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"])))
-    consistent = places.filter(meant == F.size("pairs")).withColumn(
-        "reworded", F.exists("pairs", lambda p: p["item_slots"] != p["slots"])
-    )
+    alike = F.when(meant == F.size("pairs"), F.col("alike")).otherwise(F.array().cast("array<int>"))
+    marked = lambda items, same: F.transform(items, lambda i: F.struct(i.alias("item_at"), F.lit(same).alias("same")))
+    n = F.count_distinct("at.item_at")
     return (
-        consistent.select("doc_id", "item_id", "n_windows", "reworded", F.explode("item_at").alias("item_at"))
+        places.select("doc_id", "item_id", "n_windows", F.explode(F.concat(marked(F.col("same"), True), marked(alike, False))).alias("at"))
         .groupBy("doc_id", "item_id", "n_windows")
-        .agg(F.count_distinct("item_at").alias("n"), F.max("reworded").alias("reworded"))
-        .select("doc_id", "item_id", (F.col("n") / F.col("n_windows")).alias("share"), "reworded")
+        .agg(n.alias("n"), F.count_distinct(F.when(F.col("at.same"), F.col("at.item_at"))).alias("n_same"))
+        .select("doc_id", "item_id", (F.col("n") / F.col("n_windows")).alias("share"), (F.col("n") > F.col("n_same")).alias("reworded"))
         .filter(F.col("share") >= min_share)
     )
 

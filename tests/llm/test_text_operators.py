@@ -240,6 +240,20 @@ def test_reworded_questions_are_found(spark, none):
     assert {r.doc_id for r in leaks.without_leaks(docs, items).collect()} == {2, 3, 4, 5, 6}
 
 
+def test_copied_question_with_one_changed_number_is_found(spark):
+    """The question is made up."""
+    item = (
+        "A baker sells 12 boxes of bread every morning and packs each of the 12 boxes with fresh rolls from the oven. "
+        "On market days the shop opens early and people from the whole valley wait in a long line before the door. "
+        "If every box has room for eight rolls and none is left over, what does the baker count at noon?"
+    )
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, item.replace("sells 12", "sells 13")), (2, item)], "doc_id long, text string")
+    got = {r.doc_id: (r.share, r.reworded) for r in leaks.leaks(docs, items).collect()}
+    n = len(item.split()) - 4
+    assert got == {1: (pytest.approx((n - 4) / n), False), 2: (1.0, False)}
+
+
 def test_personal_data(spark, none):
     odd = ["a@b.c_x@d.e, a@b..c a@b.c.d. x@y@z.com", "1.2.3.4.5.6.7.8 256.1.1.1 01.002.3.4", "4111 1111-1111 1111 4111  1111 " + "7 " * 3000, "+1 (555) 010-2030 +12 34 +1234567890123456", "é😀 a@b.cc \x01 +49 30 1234567", None, ""]
     calls = [f"please call my phone (212) 555-01{i:02d} today" for i in range(20)]
