@@ -27,22 +27,32 @@ UNITS = (
     "day days week weeks month months year years c f degree degrees percent dollar dollars euro euros cent cents kmh mph"
 ).split()
 
-# Private characters that mark a name in the plain text, and the placeholders.
-_MARK, _NAME, _NUMBER, _UNIT = "", "", "", ""
+# Capitalised words that open sentences and questions but name nothing.
+OPENERS = (
+    "A An The This That These Those There Here It Its He She We You They His Her Our Your Their My What Whats Which Who Whose Whom "
+    "When Where Why How If Then So But And Or Nor Not No Yes As At By For From In Into Of On Off Out Over To Up With Without Under "
+    "After Before During Until Since While Because Although Though Is Are Was Were Be Do Does Did Has Have Had Can Could Will Would "
+    "Shall Should May Might Must All Any Both Each Every Either Neither Some Many Much Most More Few One Two Three Suppose Assume "
+    "Let Given Find Calculate Compute Determine Solve Show Prove Name Give Explain Describe Choose Question Answer Now Also Today"
+).split()
+
+# Placeholders: private characters, which no plain word has.
+_NAME, _NUMBER, _UNIT = "\ue001", "\ue002", "\ue003"
 
 
 def _plain(text: Column) -> Column:
-    """Lower-cased words without punctuation; names carry a mark. A name is a
-    capitalised word inside a sentence."""
-    marked = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[\p{Ll}\p{N},;:]\x20)(?=\p{Lu}\p{Ll})", _MARK)
-    return F.lower(F.regexp_replace(marked, rf"[^\p{{L}}\p{{N}}\x20\x09-\x0D{_MARK}]+", ""))
+    """``text`` without punctuation."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}\x20\x09-\x0D]+", "")
 
 
 def _template(plain: Column) -> Column:
-    """``plain`` with placeholders, word for word."""
-    out = F.regexp_replace(plain, rf"{_MARK}[^\x20\x09-\x0D]*", _NAME)
-    out = F.regexp_replace(out, r"(?<![^\x20\x09-\x0D])[0-9][^\x20\x09-\x0D]*", _NUMBER)
-    return F.regexp_replace(out, rf"(?<={_NUMBER}\x20)(?:{'|'.join(UNITS)})(?![^\x20\x09-\x0D])", _UNIT)
+    """``plain`` in lower case with placeholders, word for word. Whether a word
+    is a name depends on the word alone, so a text has the same template
+    wherever it stands: names are capitalised and not among ``OPENERS``."""
+    start, end = r"(?<![^\x20\x09-\x0D])", r"(?![^\x20\x09-\x0D])"
+    out = F.regexp_replace(plain, rf"{start}(?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENERS)}){end})[^\x20\x09-\x0D]+", _NAME)
+    out = F.regexp_replace(F.lower(out), rf"{start}[0-9][^\x20\x09-\x0D]*", _NUMBER)
+    return F.regexp_replace(out, rf"(?<={_NUMBER}\x20)(?:{'|'.join(UNITS)}){end}", _UNIT)
 
 
 def _words(text: Column) -> Column:
@@ -52,25 +62,30 @@ def _words(text: Column) -> Column:
 def windows(texts: DataFrame, key: str, window: int) -> DataFrame:
     """(key, n_windows, at, hash, slots): one row per window of plain words,
     without slots, and one more per window with placeholders, whose ``slots``
-    are the words behind them and NULL elsewhere."""
-    kept = texts.select(F.col(key), _plain(F.col("text")).alias("plain"))
-    both = kept.select(key, _words(F.translate("plain", _MARK, "")).alias("words"), _words(_template(F.col("plain"))).alias("template"))
-    both = both.withColumn("slots", F.zip_with("template", "words", lambda t, w: F.when(t != w, w)))
+    are hashes of the words behind them and NULL elsewhere."""
+    hashes = lambda text: F.transform(_words(text), lambda w: F.xxhash64(w))
+    plain = texts.select(F.col(key), _plain(F.col("text")).alias("plain"))
+    both = plain.select(key, hashes(F.lower("plain")).alias("words"), hashes(_template(F.col("plain"))).alias("template"))
     n = F.size("words") - window + 1
-    every = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    part = lambda words, i: F.slice(words, i, F.lit(window))
+    # Single elements, since slices would be copied for each window.
+    part = lambda words, i: [F.get(words, i + k) for k in range(window)]
+
+    def at(i: Column) -> Column:
+        return F.struct(F.xxhash64(*part("words", i)).alias("plain"), F.xxhash64(*part("template", i)).alias("template"), i.alias("at"))
 
-    def row(i: Column, words: str, slots: Column) -> Column:
-        return F.struct(i.alias("at"), F.xxhash64(part(words, i)).alias("hash"), slots.alias("slots"))
+    def slots(i: Column) -> Column:
+        return F.array(*[F.when(t != w, w) for t, w in zip(part("template", i), part("words", i))])
 
-    plain = F.transform(every, lambda i: row(i, "words", F.lit(None).cast("array<string>")))
-    open_ = F.filter(every, lambda i: F.exists(part("slots", i), lambda w: w.isNotNull()))
-    made = F.when(n > 0, F.concat(plain, F.transform(open_, lambda i: row(i, "template", part("slots", i)))))
+    every = F.when(n > 0, F.transform(F.sequence(F.lit(0), F.greatest(n, F.lit(1)) - 1), at))
+    kept = both.select(key, "words", "template", n.alias("n_windows"), every.alias("every"))
+    none = F.lit(None).cast("array<bigint>")
+    same = F.transform("every", lambda e: F.struct(e["at"].alias("at"), e["plain"].alias("hash"), none.alias("slots")))
+    open_ = F.filter("every", lambda e: e["plain"] != e["template"])
+    alike = F.transform(open_, lambda e: F.struct(e["at"].alias("at"), e["template"].alias("hash"), slots(e["at"]).alias("slots")))
     # The outer form keeps Spark from checking the arrays' size in a filter,
     # which would compute them twice.
     return (
-        both.select(key, n.alias("n_windows"), made.alias("made"))
-        .select(key, "n_windows", F.explode_outer("made").alias("made"))
+        kept.select(key, "n_windows", F.explode_outer(F.concat(same, alike)).alias("made"))
         .select(key, "n_windows", "made.*")
     )
 

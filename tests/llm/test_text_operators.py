@@ -254,6 +254,17 @@ def test_copied_question_with_one_changed_number_is_found(spark):
     assert got == {1: (pytest.approx((n - 4) / n), False), 2: (1.0, False)}
 
 
+def test_words_before_a_question_do_not_change_it(spark):
+    """The questions are made up."""
+    sums = "Tom has 3 apples. Tom buys 4 more apples at the market. How many apples are now in the basket?"
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, sums)], "item_id long, text string")
+    again = sums.replace("Tom", "Ann").replace("3", "5")
+    texts = ["Question: What is the capital of France?", "and Next, " + again, "What is the colour of snow?", again.replace("Ann buys", "Eve buys")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): (r.share, r.reworded) for r in leaks.leaks(docs, items).collect()}
+    assert got == {(0, 1): (1.0, False), (1, 2): (1.0, True)}  # text 3 has two names for one
+
+
 def test_personal_data(spark, none):
     odd = ["a@b.c_x@d.e, a@b..c a@b.c.d. x@y@z.com", "1.2.3.4.5.6.7.8 256.1.1.1 01.002.3.4", "4111 1111-1111 1111 4111  1111 " + "7 " * 3000, "+1 (555) 010-2030 +12 34 +1234567890123456", "é😀 a@b.cc \x01 +49 30 1234567", None, ""]
     calls = [f"please call my phone (212) 555-01{i:02d} today" for i in range(20)]
