@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from courierlake.llm import binplan, leaks, lines, packing, pages, personal, quality, resharding, revisits, simhash, tokencounts
+from courierlake.llm import binplan, leaks, lines, markup, packing, pages, personal, quality, resharding, revisits, simhash, tokencounts
 from courierlake.llm.cuckoo import CuckooFilter
 from courierlake.llm.flow import min_cost_flow
 
@@ -314,6 +314,15 @@ def test_page_text(spark):
     assert got[10] == got[5] and pages.main_text(table.limit(0)).count() == 0
 
 
+def test_article_text_stays_whatever_its_parts_are_called():
+    page = (
+        '<article class="post overflow-hidden comments-open"><header class="entry-header"><h1>Title</h1></header><h2 id="search">Search</h2>'
+        '<section id="form-and-function">Form</section><div class="share-buttons">Share</div><div class="wide comments">Nice</div>'
+        '<p HIDDEN>no</p><p class=hidden>yes</p><p aria-hidden="true">no</p><p style="display: none">no</p></article>'
+    )
+    assert [t for role, t in markup.blocks(page) if role == markup.MAIN] == ["Title", "Search", "Form", "yes"]
+
+
 def test_flow_and_resharding(spark, docs, rows, none, scratch_dir):
     arcs = [("s", "a", 3, 0), ("s", "b", 3, 2), ("a", "t", 2, 5), ("b", "t", 3, 1), ("a", "b", 2, 1)]
     assert min_cost_flow(arcs, "s", "t") == [3, 2, 2, 3, 1]
