@@ -8,9 +8,9 @@ two are merged: a 304 response may update freshness and validators, and all
 that describes the body stays as it was.
 
 The search is an as-of join without gathering a URL in one task: within a URL
-and day a window finds the last full response before each record, and records
-with none take the last one of the URL's earlier days, from a table with one
-row for each URL and day."""
+and minute a window finds the last full response before each record. Records
+with none take the last one of the day's earlier minutes, or else of the URL's
+earlier days, from tables with one row for each URL and minute or day."""
 
 from __future__ import annotations
 
@@ -70,23 +70,36 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         canonical_url(F.col("url")).alias("url_key"),
         "fetched_at",
         F.to_date("fetched_at").alias("day"),
+        F.date_trunc("minute", "fetched_at").alias("minute"),
         "status",
         _by_lower_name(F.col("headers")).alias("headers"),
     ).filter(full | (F.col("status") == 304))
     r = r.withColumn("stored", F.when(full, F.struct("fetched_at", "record_id", "headers")))
     # max_by rather than max: maps have no order. Rows that are not full count as none.
     latest = F.max_by("stored", F.when(full, F.struct("fetched_at", "record_id")))
-    days = r.filter(full & F.col("day").isNotNull()).groupBy("url_key", "day").agg(latest.alias("stored"))
-    marks = r.filter("status = 304").select("url_key", "day").distinct().join(days, ["url_key", "day"], "full")
-    past = Window.partitionBy("url_key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = marks.select("url_key", "day", F.last("stored", ignorenulls=True).over(past).alias("carried"))
-    before = Window.partitionBy("url_key", "day").orderBy(F.unix_micros("fetched_at")).rangeBetween(Window.unboundedPreceding, -1)
-    same_day = latest.over(before)
+    placed = F.col("url_key").isNotNull() & F.col("fetched_at").isNotNull()
+    known = r.filter(placed)
+    minutes = known.groupBy("url_key", "day", "minute").agg(latest.alias("stored"))
+    days = minutes.groupBy("url_key", "day").agg(F.max_by("stored", F.when(F.col("stored").isNotNull(), F.col("minute"))).alias("stored"))
+
+    def earlier(part: str, *group: str) -> Column:
+        past = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("stored", ignorenulls=True).over(past)
+
+    carried = (
+        minutes.select("url_key", "day", "minute", earlier("minute", "url_key", "day").alias("same_day"))
+        .join(days.select("url_key", "day", earlier("day", "url_key").alias("other_day")), ["url_key", "day"])
+        .select("url_key", "minute", F.coalesce("same_day", "other_day").alias("carried"))
+    )
+    before = Window.partitionBy("url_key", "minute").orderBy(F.unix_micros("fetched_at")).rangeBetween(Window.unboundedPreceding, -1)
+    columns = ["record_id", "url_key", "fetched_at", "headers", "stored"]
     found = (
-        r.withColumn("same_day", same_day)
+        known.withColumn("same_minute", latest.over(before))
         .filter("status = 304")
-        .join(carried, ["url_key", "day"], "left")
-        .withColumn("stored", F.coalesce("same_day", "carried"))
+        .join(carried, ["url_key", "minute"])
+        .withColumn("stored", F.coalesce("same_minute", "carried"))
+        .select(*columns)
+        .union(r.filter(~placed & (F.col("status") == 304)).select(*columns))
     )
     old, new = F.col("stored.headers"), F.col("headers")
     tags = [F.regexp_replace(_header(h, "etag"), r"^W/", "") for h in (old, new)]

@@ -369,3 +369,22 @@ def test_revisits(spark):
     }
     assert got[3].headers == {"etag": 'W/"v1"', "expires": "2", "content-type": "text/html"}
     assert revisits.resolve_revisits(table.limit(0).withColumn("fetched_at", F.lit(None).cast("timestamp"))).count() == 0
+
+
+def test_revisits_without_url_and_within_a_day(spark):
+    at = "2024-03-01 10:{}"
+    rows = [
+        (1, None, at.format("00:00"), 200),
+        (2, None, at.format("00:05"), 304),
+        (3, "http://a.org/", None, 200),
+        (4, "http://a.org/", at.format("00:10"), 304),
+        (5, "http://a.org/", at.format("00:20"), 200),
+        (6, "http://a.org/", at.format("00:30"), 304),
+        (7, "http://a.org/", at.format("05:00"), 304),
+        (8, "http://a.org/", at.format("59:00"), 200),
+        (9, "http://a.org/", at.format("59:00"), 304),
+        (10, "http://a.org/", "2024-03-02 00:00:00", 304),
+    ]
+    table = spark.createDataFrame(rows, "record_id long, url string, fetched_at string, status int").withColumn("headers", F.create_map().cast("map<string,string>"))
+    got = revisits.resolve_revisits(table.withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))).collect()
+    assert {r.record_id: r.body_record_id for r in got} == {2: None, 4: None, 6: 5, 7: 5, 9: 5, 10: 8}
