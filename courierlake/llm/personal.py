@@ -4,10 +4,11 @@ Strict patterns give the base spans (e-mail and IP addresses, payment cards,
 international phone numbers). Wider patterns propose more: phone numbers
 without a country code and addresses spelled with "at" and "dot". Three
 labelers vote on every candidate: its form, a gazetteer of known parts, and
-the words before it. Expectation-maximisation over the vote patterns estimates
-how reliable each labeler is and how likely each candidate is real; with these
-as labels a naive Bayes classifier over the span's shape and context is
-trained, and it decides which proposals are added. Base spans always stay."""
+the words before it. Expectation-maximisation over the vote patterns, with the
+strict spans as known real ones, estimates how reliable each labeler is and how
+likely each candidate is real; with these as labels a naive Bayes classifier
+over the span's shape and context is trained, and it decides which proposals
+are added. Base spans always stay."""
 
 from __future__ import annotations
 
@@ -39,9 +40,10 @@ WIDE_EMAIL = r"(?i)\b[a-z0-9._%+-]{1,64}\x20?[(\[]at[)\]]\x20?[a-z0-9-]{1,64}\x2
 
 # Words that announce each kind, and parts that are often in real ones.
 CONTEXT = {"email": r"mail|contact|write|reach", "phone": r"call|phone|tel|mobile|fax|contact"}
+COUNTRY = r"(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
 GAZETTEER = {
     "email": r"(?i)(?:gmail|yahoo|hotmail|outlook|icloud|proton|example|mail)",
-    "phone": r"^\(?(?:2[0-9]{2}|3[0-9]{2}|4[0-9]{2}|5[0-9]{2}|6[0-9]{2}|7[0-9]{2}|8[0-9]{2}|9[0-9]{2})",
+    "phone": rf"^(?:\+{COUNTRY}[\x20.-]*)?\(?[2-9][0-9]",  # area codes
 }
 ROUNDS = 50
 
@@ -122,34 +124,42 @@ def _candidates(found: DataFrame) -> DataFrame:
     return found.select("doc_id", F.explode_outer(F.concat(*rows)).alias("c")).filter("c is not null").select("doc_id", "c.*")
 
 
-def reliabilities(votes: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], float]:
+def reliabilities(votes: dict[tuple[int | None, ...], int]) -> dict[tuple[int | None, ...], float]:
     """Expectation-maximisation over how often each vote pattern occurs ->
-    probability that a candidate with these votes is real."""
-    belief = {v: (sum(v) + 0.5) / (len(v) + 1) for v in votes}
+    probability that a candidate with these votes is real. None: no vote.
+    Patterns whose first vote is None are known to be real. They show how
+    reliable the other labelers are, but not how many of the rest are real."""
+    belief = {v: 1.0 if v[0] is None else (sum(x or 0 for x in v) + 0.5) / (len(v) + 1) for v in votes}
     for _ in range(ROUNDS):
-        real = sum(n * belief[v] for v, n in votes.items()) + 1
-        false = sum(n * (1 - belief[v]) for v, n in votes.items()) + 1
+        asked = [(v, n) for v, n in votes.items() if v[0] is not None]
+        prior = math.log((sum(n * belief[v] for v, n in asked) + 1) / (sum(n * (1 - belief[v]) for v, n in asked) + 1))
         odds = {}
-        for v in votes:
-            odds[v] = math.log(real / false)
+        for v, _n in asked:
+            odds[v] = prior
             for i, vote in enumerate(v):
-                same = [(w, n) for w, n in votes.items() if w[i] == vote]
-                odds[v] += math.log((sum(n * belief[w] for w, n in same) + 0.5) / (real + 1))
-                odds[v] -= math.log((sum(n * (1 - belief[w]) for w, n in same) + 0.5) / (false + 1))
-        belief = {v: 1 / (1 + math.exp(-max(-50, min(50, x)))) for v, x in odds.items()}
+                if vote is None:
+                    continue
+                voted = [(w, n) for w, n in votes.items() if w[i] is not None]
+                same = [(w, n) for w, n in voted if w[i] == vote]
+                odds[v] += math.log((sum(n * belief[w] for w, n in same) + 0.5) / (sum(n * belief[w] for w, n in voted) + 2))
+                odds[v] -= math.log((sum(n * (1 - belief[w]) for w, n in same) + 0.5) / (sum(n * (1 - belief[w]) for w, n in voted) + 2))
+        belief |= {v: 1 / (1 + math.exp(-max(-50, min(50, x)))) for v, x in odds.items()}
     return belief
 
 
-def span_weights(rows: list[tuple[tuple[int, ...], tuple, int]]) -> tuple[float, dict[tuple[int, int], float]]:
+def span_weights(rows: list[tuple[tuple[int | None, ...], tuple, int]]) -> tuple[float, dict[tuple[int, int], float]]:
     """Naive Bayes trained on (votes, features, count) with the estimated
-    probabilities as labels -> prior log-odds and log-odds by (feature, value)."""
-    votes: dict[tuple[int, ...], int] = defaultdict(int)
+    probabilities as labels -> prior log-odds and log-odds by (feature, value).
+    It learns from proposals only: strict spans would teach it their form."""
+    votes: dict[tuple[int | None, ...], int] = defaultdict(int)
     for v, _, n in rows:
         votes[v] += n
     belief = reliabilities(votes)
     real = defaultdict(float)
     false = defaultdict(float)
     for v, features, n in rows:
+        if v[0] is None:
+            continue
         for key in [None, *enumerate(features)]:
             real[key] += n * belief[v]
             false[key] += n * (1 - belief[v])
@@ -168,7 +178,8 @@ def _added(candidates: DataFrame) -> DataFrame:
     table = candidates.groupBy("kind", *columns).count().collect()  # at most 2 * 2**3 * 16 * 9 rows
     accepted = F.lit(False)
     for kind in ("email", "phone"):
-        rows = [((r.form, r.gazetteer, r.context), tuple(r[f] for f in FEATURES), r["count"]) for r in table if r.kind == kind]
+        # Strict spans are real, and often stand without a word that announces them.
+        rows = [((None, r.gazetteer, None) if r.form else (0, r.gazetteer, r.context), tuple(r[f] for f in FEATURES), r["count"]) for r in table if r.kind == kind]
         if not rows:
             continue
         prior, weights = span_weights(rows)

@@ -288,6 +288,18 @@ def test_personal_data(spark, none):
     assert personal.personal_data(none).count() == 0
 
 
+@pytest.mark.parametrize("bare, announced", [(20, 200), (400, 20)])
+def test_local_phones_are_added_in_any_mix(spark, bare, announced):
+    """The numbers are made up."""
+    texts = [f"see +1 (555) 010-{2000 + i} there" for i in range(bare)] + [f"call +1 555 010 {2000 + i} now" for i in range(announced)]
+    local = len(texts)
+    texts += [f"please call (212) 555-01{i:02d} today" for i in range(30)] + [f"order no 012-345-67{i:02d} is late" for i in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = personal.personal_data(docs).collect()
+    assert all(len(r.base) == (r.doc_id < local) for r in rows)
+    assert {r.doc_id: [tuple(s) for s in r.added] for r in rows if r.added} == {local + i: [("phone", 12, 26)] for i in range(30)}
+
+
 def test_labeler_reliability():
     rng = random.Random(1)
     votes, real = collections.Counter(), collections.Counter()
