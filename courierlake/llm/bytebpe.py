@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ RANKS = "byte_bpe_50k.tiktoken"
 # Tokens never reach across two matches of this pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TEXTS_AT_ONCE = 500
+MAX_REMEMBERED = 500_000  # pieces a worker keeps the ids of
+BEFORE_WORD = re.compile(r" (?=\S)")
 
 
 def byte_characters() -> list[str]:
@@ -72,19 +76,46 @@ def tokenizer_definition(ranks: dict[bytes, int], split: str = SPLIT) -> str:
     return tokenizer.to_str()
 
 
-@lru_cache(maxsize=1)
-def _loaded(definition: str):
-    """Tokenizer, and the bytes of each id; once for all tasks of a worker."""
-    from tokenizers import Tokenizer
+class Coder:
+    """Encodes and decodes with one vocabulary.
+
+    A blank before a visible character always begins a token, so texts are cut
+    there and each different piece is encoded once and remembered."""
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        byte_of = {c: b for b, c in enumerate(byte_characters())}
+        vocabulary = self.tokenizer.get_vocab()
+        self.table = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.table[i] = bytes(byte_of[c] for c in token)
+        self.sizes = np.array([len(t) for t in self.table], np.int32)
+        self.known: dict[str, bytes] = {}  # ids of a blank and this piece
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, np.int32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    byte_of = {c: b for b, c in enumerate(byte_characters())}
-    vocabulary = tokenizer.get_vocab()
-    table = [b""] * (max(vocabulary.values()) + 1)
-    for token, i in vocabulary.items():
-        table[i] = bytes(byte_of[c] for c in token)
-    return tokenizer, table, np.array([len(t) for t in table])
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        cut = [BEFORE_WORD.split(text) for text in texts]
+        first = self._ids([pieces[0] for pieces in cut])
+        if len(self.known) > MAX_REMEMBERED:
+            self.known.clear()
+        new = [p for p in set().union(*(pieces[1:] for pieces in cut)) if p not in self.known]
+        self.known.update(zip(new, self._ids([" " + p for p in new])))
+        ids = self.known.__getitem__
+        return [np.frombuffer(begin + b"".join(map(ids, pieces[1:])), np.int32) for begin, pieces in zip(first, cut)]
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.table.__getitem__, ids.tolist()))
+
+
+@lru_cache(maxsize=1)
+def coder(definition: str) -> Coder:
+    """One coder for all tasks of a Python worker."""
+    return Coder(definition)
 
 
 def _character_offsets(raw: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,13 +142,13 @@ class ByteBPE:
         definition = self.definition
 
         def run(batches):
-            tokenizer, _, sizes = _loaded(definition.value)
+            own = coder(definition.value)
             for batch in batches:
                 for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                     part = batch.slice(at, TEXTS_AT_ONCE)
                     texts = [t or "" for t in part.column(1).to_pylist()]
-                    ids = [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-                    places = [_character_offsets(t.encode(), sizes[i]) for t, i in zip(texts, ids)]
+                    ids = own.encode(texts)
+                    places = [_character_offsets(t.encode(), own.sizes[i]) for t, i in zip(texts, ids)]
                     bounds = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
                     lists = [
                         pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(x).astype(np.int32)))
@@ -137,8 +168,11 @@ class ByteBPE:
 
         @F.arrow_udf("binary")
         def joined(lists: pa.Array) -> pa.Array:
-            table = _loaded(definition.value)[1]
-            return pa.array([None if x is None else b"".join(map(table.__getitem__, x)) for x in lists.to_pylist()], pa.binary())
+            own = coder(definition.value)
+            ids = lists.flatten().to_numpy()
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+            texts = [own.decode(ids[start:end]) for start, end in zip([0, *ends], ends)]
+            return pa.array(texts, pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
         return encoded.withColumn("decoded", joined("ids"))
 
