@@ -9,8 +9,10 @@ and decoding puts the bytes together before it reads characters."""
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -24,9 +26,12 @@ from courierlake.llm.common import documents
 RANKS = "byte_bpe_50k.tiktoken"
 # Tokens never reach across two matches of this pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-TEXTS_AT_ONCE = 500
-MAX_REMEMBERED = 500_000  # pieces a worker keeps the ids of
+TEXTS_AT_ONCE = 200
+PIECES_AT_ONCE = 5_000
+MAX_REMEMBERED = 300_000  # pieces a worker keeps the ids of
 BEFORE_WORD = re.compile(r" (?=\S)")
+# Letters of the Latin blocks, then ASCII marks.
+LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)")
 
 
 def byte_characters() -> list[str]:
@@ -37,6 +42,16 @@ def byte_characters() -> list[str]:
     return [chr(b if b in shown else next(hidden)) for b in range(256)]
 
 
+CHARACTERS = dict(enumerate(byte_characters()))
+BYTES = {c: b for b, c in CHARACTERS.items()}
+BLANK = CHARACTERS[0x20]
+
+
+def written(raw: bytes) -> str:
+    """Bytes as the vocabulary writes them."""
+    return raw.decode("latin-1").translate(CHARACTERS)
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as f:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f) if token}
@@ -54,15 +69,10 @@ def _halves(token: bytes, ranks: dict[bytes, int]) -> list[bytes] | None:
     return parts
 
 
-def tokenizer_definition(ranks: dict[bytes, int], split: str = SPLIT) -> str:
+def tokenizer_definition(ranks: dict[bytes, int]) -> str:
     """JSON definition of the vocabulary for the tokenizers library."""
     from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-    shown = byte_characters()
-
-    def written(token: bytes) -> str:
-        return "".join(shown[b] for b in token)
-
     pairs = (_halves(t, ranks) for t in sorted(ranks, key=ranks.get) if len(t) > 1)
     model = models.BPE(
         {written(t): rank for t, rank in ranks.items()},
@@ -71,13 +81,13 @@ def tokenizer_definition(ranks: dict[bytes, int], split: str = SPLIT) -> str:
     )
     tokenizer = Tokenizer(model)
     tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
-        [pre_tokenizers.Split(Regex(split), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        [pre_tokenizers.Split(Regex(SPLIT), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
     )
     return tokenizer.to_str()
 
 
-class Coder:
-    """Encodes and decodes with one vocabulary.
+class Encoder:
+    """Token ids of texts.
 
     A blank before a visible character always begins a token, so texts are cut
     there and each different piece is encoded once and remembered."""
@@ -87,35 +97,53 @@ class Coder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        byte_of = {c: b for b, c in enumerate(byte_characters())}
         vocabulary = self.tokenizer.get_vocab()
-        self.table = [b""] * (max(vocabulary.values()) + 1)
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)  # in bytes
+        self.begins = np.zeros(len(self.sizes), bool)  # with a blank
         for token, i in vocabulary.items():
-            self.table[i] = bytes(byte_of[c] for c in token)
-        self.sizes = np.array([len(t) for t in self.table], np.int32)
+            self.sizes[i], self.begins[i] = len(token), token[0] == BLANK
         self.known: dict[str, bytes] = {}  # ids of a blank and this piece
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.int32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Latin words with or without marks at their end are one or two matches
+        of the split pattern and go to the model as they are; others go through
+        the whole tokenizer, many at a time. A blank in the ids begins the next."""
+        model, known, others = self.tokenizer.model, self.known, []
+        for piece in pieces:
+            word = LATIN_WORD.fullmatch(piece)
+            if word is None:
+                others.append(piece)
+                continue
+            tokens = model.tokenize(BLANK + written(word[1].encode()))
+            if word[2]:
+                tokens += model.tokenize(word[2])
+            known[piece] = array("i", [t.id for t in tokens]).tobytes()
+        plain = [p for p in others if " " not in p]
+        for at in range(0, len(plain), PIECES_AT_ONCE):
+            part = plain[at : at + PIECES_AT_ONCE]
+            ids = self._ids(" " + " ".join(part))
+            raw, bounds = ids.tobytes(), (4 * np.flatnonzero(self.begins[ids])).tolist()
+            known.update(zip(part, (raw[a:b] for a, b in zip(bounds, [*bounds[1:], len(raw)])), strict=True))
+        known.update({p: self._ids(" " + p).tobytes() for p in others if " " in p})
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         cut = [BEFORE_WORD.split(text) for text in texts]
-        first = self._ids([pieces[0] for pieces in cut])
         if len(self.known) > MAX_REMEMBERED:
             self.known.clear()
-        new = [p for p in set().union(*(pieces[1:] for pieces in cut)) if p not in self.known]
-        self.known.update(zip(new, self._ids([" " + p for p in new])))
+        self._learn([p for p in set().union(*(pieces[1:] for pieces in cut)) if p not in self.known])
         ids = self.known.__getitem__
-        return [np.frombuffer(begin + b"".join(map(ids, pieces[1:])), np.int32) for begin, pieces in zip(first, cut)]
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.table.__getitem__, ids.tolist()))
+        return [
+            np.frombuffer(self._ids(pieces[0]).tobytes() + b"".join(map(ids, pieces[1:])), np.int32) for pieces in cut
+        ]
 
 
 @lru_cache(maxsize=1)
-def coder(definition: str) -> Coder:
-    """One coder for all tasks of a Python worker."""
-    return Coder(definition)
+def encoder(definition: str) -> Encoder:
+    """One encoder for all tasks of a Python worker."""
+    return Encoder(definition)
 
 
 def _character_offsets(raw: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,33 +158,35 @@ def _character_offsets(raw: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.nd
 class ByteBPE:
     """A vocabulary of ranks, shared with all executors."""
 
-    def __init__(self, spark: SparkSession, ranks_file: str, split: str = SPLIT):
-        self.definition = spark.sparkContext.broadcast(tokenizer_definition(read_ranks(ranks_file), split))
+    def __init__(self, spark: SparkSession, ranks_file: str):
+        definition = tokenizer_definition(read_ranks(ranks_file))
+        self.definition = spark.sparkContext.broadcast(definition)
+        vocabulary = json.loads(definition)["model"]["vocab"]
+        self.tokens = spark.sparkContext.broadcast({i: bytes(BYTES[c] for c in token) for token, i in vocabulary.items()})
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """One row per row of ``docs``: doc_id, ``ids`` and, for each id, the
-        first (``starts``) and the end (``ends``) character of its text.
+    def encode(self, docs: DataFrame, offsets: bool = True) -> DataFrame:
+        """One row per row of ``docs``: doc_id, ``ids`` and, with ``offsets``,
+        the first (``starts``) and the end (``ends``) character of each id's text.
 
         Special tokens written in a text are ordinary text. A NULL or empty text
         has no ids; repeated rows are encoded each; other columns are ignored."""
         definition = self.definition
+        names = ["ids", "starts", "ends"] if offsets else ["ids"]
 
         def run(batches):
-            own = coder(definition.value)
+            own = encoder(definition.value)
             for batch in batches:
                 for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                     part = batch.slice(at, TEXTS_AT_ONCE)
                     texts = [t or "" for t in part.column(1).to_pylist()]
-                    ids = own.encode(texts)
-                    places = [_character_offsets(t.encode(), own.sizes[i]) for t, i in zip(texts, ids)]
-                    bounds = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
-                    lists = [
-                        pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(x).astype(np.int32)))
-                        for x in (ids, *zip(*places))
-                    ]
-                    yield pa.RecordBatch.from_arrays([part.column(0), *lists], ["doc_id", "ids", "starts", "ends"])
-
-        schema = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
+                    columns = [own.encode(texts)]
+                    if offsets:
+                        columns += zip(*[_character_offsets(t.encode(), own.sizes[i]) for t, i in zip(texts, columns[0])])
+                    bounds = pa.array(np.cumsum([0, *map(len, columns[0])]), pa.int32())
+                    lists = [pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(c), pa.int32())) for c in columns]
+                    yield pa.RecordBatch.from_arrays([part.column(0), *lists], ["doc_id", *names])
+
+        schema = ", ".join(["doc_id long", *[f"{c} array<int>" for c in names]])
         return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
@@ -164,14 +194,14 @@ class ByteBPE:
         stand for (NULL for NULL; an own column of that name is replaced). Ids
         cut from a longer text can begin or end inside a character: join the
         bytes of neighbouring parts before reading them as UTF-8."""
-        definition = self.definition
+        tokens = self.tokens
 
         @F.arrow_udf("binary")
         def joined(lists: pa.Array) -> pa.Array:
-            own = coder(definition.value)
+            token = tokens.value.__getitem__
             ids = lists.flatten().to_numpy()
             ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
-            texts = [own.decode(ids[start:end]) for start, end in zip([0, *ends], ends)]
+            texts = [b"".join(map(token, ids[start:end].tolist())) for start, end in zip([0, *ends], ends)]
             return pa.array(texts, pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
         return encoded.withColumn("decoded", joined("ids"))
@@ -183,14 +213,12 @@ def ranks_file(folder: str | None = None) -> str:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of the token ids of all ``documents`` and of the texts read back
-    from them, and how many tokens end inside a character."""
+    from them."""
     bpe = ByteBPE(spark, ranks_file())
-    both = bpe.decode(bpe.encode(documents(spark, tables_dir)))
-    shared = F.zip_with("ends", F.slice("starts", F.lit(2), F.size("starts")), lambda end, start: start < end)
+    both = bpe.decode(bpe.encode(documents(spark, tables_dir), offsets=False))
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        F.size(F.filter(shared, lambda x: x)).cast("long").alias("n_split_characters"),
     )
