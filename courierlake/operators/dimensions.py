@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courierlake.functions import date_id, slug
+from courierlake.functions import date_id, plain_key, slug
 from courierlake.operators.broadcasting import broadcast_if_small
 
 
@@ -106,6 +106,46 @@ def canonicalize_neighborhoods(cleaned_sheet: DataFrame, spellings: DataFrame) -
     )
 
 
+def spelling_suggestions(places: list[DataFrame], spellings: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Spellings (the only column of each of ``places``) that the area table
+    lacks, with the rows that use them and the edit distance to the nearest
+    known spelling. An area is proposed when that distance is at most
+    ``max_distance`` and all spellings at it belong to one area.
+
+    Rows are counted by spelling first. The known spellings enter the plan as one
+    array from a scalar subquery, so each unknown one meets them all in place,
+    without a join."""
+    texts = places[0].toDF("_text")
+    for more in places[1:]:
+        texts = texts.unionByName(more.toDF("_text"))
+    used = texts.groupBy(plain_key("_text").alias("spelling_key")).agg(F.count(F.lit(1)).alias("uses"))
+    known = spellings.select("spelling", "geo_area_id", "neighborhood_canonical")
+    unknown = used.filter("spelling_key != ''").join(known, F.col("spelling_key") == F.col("spelling"), "left_anti")
+    every = known.agg(F.collect_list(F.struct("spelling", "geo_area_id", "neighborhood_canonical"))).scalar()
+    measured = F.transform(
+        "_known",
+        lambda k: F.struct(
+            F.levenshtein("spelling_key", k["spelling"]).alias("d"),
+            k["geo_area_id"].alias("geo_area_id"),
+            k["neighborhood_canonical"].alias("neighborhood_canonical"),
+        ),
+    )
+    nearest = F.array_min("_near")["d"]
+    areas = F.array_distinct(F.transform(F.filter("_near", lambda x: x["d"] == F.col("edit_distance")), lambda x: x["geo_area_id"]))
+    clear = (F.col("edit_distance") <= max_distance) & (F.size(areas) == 1)
+    return (
+        unknown.withColumn("_known", every)
+        .withColumn("_near", measured)
+        .withColumn("edit_distance", nearest)
+        .select(
+            "spelling_key",
+            "uses",
+            "edit_distance",
+            *[F.when(clear, F.array_min("_near")[c]).alias(c) for c in ("geo_area_id", "neighborhood_canonical")],
+        )
+    )
+
+
 def vendor_location_quality(locations: DataFrame, vendor_current: DataFrame, spellings: DataFrame, max_km: float = 5.0) -> DataFrame:
     """Each pinned vendor location checked against the centre of the area
     its current sheet neighbourhood maps to: MISSING (no coordinates),

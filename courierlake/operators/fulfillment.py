@@ -174,12 +174,19 @@ def late_rate(fulfillment: DataFrame, by) -> DataFrame:
     ).withColumn("late_rate", F.col("late_orders") / F.col("delivered_orders"))
 
 
-def late_rate_by_geo_area(fulfillment: DataFrame, spellings: DataFrame) -> DataFrame:
+def with_area(fulfillment: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Adds ``area``: the area that the vendor's neighbourhood spelling maps to,
+    else 'UNMAPPED'."""
     sp = broadcast_if_small(
         spellings.select(F.col("spelling").alias("neighborhood_canonical"), F.col("neighborhood_canonical").alias("_area"))
     )
-    f = fulfillment.join(sp, "neighborhood_canonical", "left").select(
-        F.coalesce("_area", F.lit("UNMAPPED")).alias("area"),
+    mapped = fulfillment.join(sp, "neighborhood_canonical", "left")
+    return mapped.withColumn("area", F.coalesce("_area", F.lit("UNMAPPED"))).drop("_area")
+
+
+def late_rate_by_geo_area(fulfillment: DataFrame, spellings: DataFrame) -> DataFrame:
+    f = with_area(fulfillment, spellings).select(
+        "area",
         week_start("placed_ts").alias("week_start_date"),
         "delivery_cycle_minutes",
         "is_late_delivery_45m",
@@ -204,3 +211,23 @@ def delivery_time_quantiles(fulfillment: DataFrame, accuracy: int = 10_000) -> D
             F.col("_q")[1].alias("p90_minutes"),
         )
     )
+
+
+def late_delivery_causes(fulfillment: DataFrame, audit: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Late orders of each area beside its punctual ones: mean minutes from
+    placing to acceptance (dispatch), on to the restaurant (approach), until
+    pick-up (wait) and to the customer (ride). Only orders with all three
+    milestones in the audit log are measured, so the means add up."""
+    delivered = with_area(fulfillment.filter(F.col("delivery_cycle_minutes").isNotNull()), spellings)
+    times = first_status_times(audit, ["ACCEPTED", "ARRIVED_AT_VENDOR", "PICKED_UP"])
+    stages = ["placed_ts", "accepted_ts", "arrived_at_vendor_ts", "picked_up_ts", "delivered_ts"]
+    measured = F.col("accepted_ts").isNotNull() & F.col("arrived_at_vendor_ts").isNotNull() & F.col("picked_up_ts").isNotNull()
+    names = ["dispatch", "approach", "wait", "ride"]
+    means = [
+        F.avg(F.when(measured, minutes_between(a, b))).alias(f"avg_{name}_minutes") for name, a, b in zip(names, stages, stages[1:])
+    ]
+    return (
+        delivered.join(times, "order_id", "left")
+        .groupBy("area", F.col("is_late_delivery_45m").alias("is_late"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.count_if(measured).alias("measured_orders"), *means)
+    )

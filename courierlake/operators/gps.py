@@ -18,6 +18,7 @@ from courierlake.functions import (
     try_decimal,
     ts_text,
 )
+from courierlake.operators.components import connected_groups
 from courierlake.operators.ranking import group_row_number
 from courierlake.schemas import BATTERY
 
@@ -211,3 +212,42 @@ def late_pings(pings: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("pings"), F.count_if(late).alias("late_pings"))
         .withColumn("late_share", F.col("late_pings") / F.col("pings"))
     )
+
+
+def near_copies(pings: DataFrame, degrees: str = "0.00001") -> DataFrame:
+    """Deduplicated pings that are still copies of each other: same driver, less
+    than a second apart, both coordinates at most ``degrees`` apart (NULL is equal
+    to NULL only), directly or through a chain of such pings. One row per ping in
+    a group of two or more; all but the first loaded are ``is_extra``.
+
+    Pings are put into cells of one second and ``degrees`` each way. All pings of
+    a cell are near copies, so only neighbouring cells are compared, and of the
+    pings at one place of a cell only the earliest and latest time. ``pings`` is
+    read several times: pass a written table."""
+    cell_side = F.lit(degrees).cast("decimal(18,15)")
+    cell = {c: F.floor(F.col(c) / cell_side).cast("bigint") for c in ("latitude", "longitude")}
+    second = F.floor(F.unix_micros("ping_ts") / 1_000_000)
+    name = F.concat_ws("|", *[F.coalesce(x.cast("string"), F.lit("-")) for x in (F.col("driver_id"), second, *cell.values())])
+    placed = pings.select(*LINEAGE, "driver_id", "ping_ts", "latitude", "longitude", second.alias("_second"), name.alias("_cell"))
+    spots = placed.groupBy("driver_id", "_second", "_cell", "latitude", "longitude").agg(
+        F.min("ping_ts").alias("_from"), F.max("ping_ts").alias("_to")
+    )
+    a = spots.withColumn("_meets", F.explode(F.array(F.col("_second"), F.col("_second") + 1))).alias("a")
+    b = spots.alias("b")
+
+    def close(c: str) -> Column:
+        x, y = F.col(f"a.{c}"), F.col(f"b.{c}")
+        return F.coalesce(F.abs(x - y) <= cell_side, x.isNull() & y.isNull())
+
+    in_time = F.when(F.col("a._second") == F.col("b._second"), F.col("a._cell") < F.col("b._cell")).otherwise(
+        F.unix_micros("b._from") - F.unix_micros("a._to") < 1_000_000
+    )
+    same = F.col("a.driver_id").eqNullSafe(F.col("b.driver_id")) & (F.col("a._meets") == F.col("b._second"))
+    links = a.join(b, same & in_time & close("latitude") & close("longitude"))
+    groups = connected_groups(links.select(F.col("a._cell").alias("a"), F.col("b._cell").alias("b")))
+    grouped = placed.join(groups, F.col("_cell") == F.col("node"), "left").withColumn("_group", F.coalesce("group", "_cell"))
+    order = F.struct("ingested_at", "source_file", "source_row_number")
+    sizes = grouped.groupBy("_group").agg(F.count(F.lit(1)).alias("group_size"), F.min(order).alias("_first")).filter("group_size > 1")
+    return grouped.join(sizes, "_group").select(
+        "source_file", "source_row_number", "driver_id", "ping_ts", "group_size", (order != F.col("_first")).alias("is_extra")
+    )

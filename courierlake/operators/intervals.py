@@ -83,3 +83,18 @@ def window_endpoints(pairs: DataFrame, keys) -> DataFrame:
         F.min_by(point, first_ping_key()).alias("_first"),
         F.max_by(point, last_ping_key()).alias("_last"),
     )
+
+
+def pings_between(intervals: DataFrame, pings: DataFrame, start: str, end: str, minutes: int = 10) -> DataFrame:
+    """Inner join of intervals of any length to their driver's pings with
+    ``start <= ping_ts <= end``. The join key is (driver_id, ``_bucket``): each
+    interval is exploded to the buckets of ``minutes`` it touches, each ping
+    lies in one, so a pair comes out once. ``_bucket`` stays in the result for
+    work that should not gather a whole interval in one task. ``pings`` must
+    not share columns with ``intervals`` except driver_id."""
+    span = minutes * MICROS_PER_MINUTE
+    first, last = (F.floor(F.unix_micros(F.col(c)) / span) for c in (start, end))
+    valid = F.col("driver_id").isNotNull() & (F.col(start) <= F.col(end))
+    a = intervals.filter(valid).withColumn("_bucket", F.explode(F.sequence(first, last)))
+    p = pings.filter(F.col("driver_id").isNotNull()).withColumn("_bucket", F.floor(F.unix_micros("ping_ts") / span))
+    return a.join(p, ["driver_id", "_bucket"]).filter(F.col("ping_ts").between(F.col(start), F.col(end)))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from courierlake.operators import assignments, drivers, questions
+from courierlake.operators import assignments, churn, drivers, questions, routes, utilization
 from courierlake.plans.common import AS_OF, FIRST_WEEK, LAST_WEEK, Staged
 
 
@@ -82,3 +84,41 @@ def avg_time_to_accept(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assignment_log_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dispatch-log offers logged more than once."""
     return assignments.log_repeats(Staged(spark, tables_dir).t.assignment_attempts)
+
+
+def driver_utilization_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busy and idle minutes per driver and day, and orders carried at once."""
+    s = Staged(spark, tables_dir)
+    return utilization.utilization_daily(assignments.offers(s.t.assignment_attempts), s.pings)
+
+
+def delivery_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The way each order took from pick-up to drop-off."""
+    s = Staged(spark, tables_dir)
+    return routes.delivery_routes(s.t.order_snapshot.filter("order_id is not null"), s.pings)
+
+
+def traffic_speed_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast deliveries moved, per hour and area."""
+    s = Staged(spark, tables_dir)
+    return routes.traffic_speed_hourly(s.t.order_snapshot, s.pings, s.t.area_spellings)
+
+
+def driver_first_month_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-month work, waiting and pay of new drivers, and whether they left."""
+    s = Staged(spark, tables_dir)
+    return churn.first_month(
+        s.t.driver_roster,
+        s.availability,
+        assignments.offers(s.t.assignment_attempts),
+        s.stage_durations,
+        s.t.driver_payouts,
+        FIRST_WEEK,
+        # Later starters have no full month after their first.
+        AS_OF - dt.timedelta(days=60),
+    )
+
+
+def driver_churn_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drivers who left after their first month against those who stayed."""
+    return churn.leavers_and_stayers(driver_first_month_churn(spark, tables_dir))

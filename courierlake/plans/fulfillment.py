@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlake.operators import drivers, fulfillment, metrics, questions
+from courierlake.operators import drivers, forecasts, fulfillment, metrics, questions
 from courierlake.plans.common import AS_OF, Staged
 
 
@@ -79,3 +81,16 @@ def cancellations_after_prep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cuisine_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return questions.cuisine_trends(Staged(spark, tables_dir).fulfillment, AS_OF)
+
+
+def late_delivery_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes per stage of late and punctual orders, by area."""
+    s = Staged(spark, tables_dir)
+    return fulfillment.late_delivery_causes(s.fulfillment, s.t.status_audit, s.t.area_spellings)
+
+
+def demand_forecast_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected and actual orders per area and hour over the last four weeks."""
+    s = Staged(spark, tables_dir)
+    placed = fulfillment.with_area(s.fulfillment.filter("placed_ts is not null"), s.t.area_spellings)
+    return forecasts.demand_forecast(placed, AS_OF - dt.timedelta(days=28), AS_OF - dt.timedelta(days=1))

@@ -110,3 +110,8 @@ def late_ping_partition_refresh(spark: SparkSession, tables_dir: str, loads_per_
     raw = spark.read.schema(GPS_PINGS_RAW).parquet(Staged(spark, tables_dir).t.path("gps_pings_raw"))
     store.refresh_all(raw, loads_per_batch=loads_per_batch)
     return store.summary()
+
+
+def gps_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retried pings that deduplication keeps, since their last digits changed."""
+    return gps.near_copies(Staged(spark, tables_dir).shared_pings())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlake.operators import dimensions, metrics, orders
+from courierlake.operators import carts, dimensions, metrics, orders
 from courierlake.plans.common import RUN_AT, SNAPSHOT_DATE, Staged, run_dir
 from courierlake.sources import publish_table
 
@@ -112,3 +112,8 @@ def order_status_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit milestones beside the export's own timestamps, per order."""
     s = Staged(spark, tables_dir)
     return orders.status_timeline(s.t.order_snapshot, s.t.status_audit)
+
+
+def cart_layout_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every path and type of value that the JSON carts have ever had."""
+    return carts.cart_layouts(Staged(spark, tables_dir).t.order_snapshot)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlake.operators import metrics, profitability, settlements
+from courierlake.operators import audits, metrics, profitability, settlements, statement
 from courierlake.plans.common import Staged, run_dir
+from courierlake.plans.vendors import commission_revenue_by_vendor
 from courierlake.sources import publish_table
 
 
@@ -90,3 +91,21 @@ def top_ltv_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_payouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Driver payouts paid twice under a new id, per driver."""
     return profitability.duplicate_payouts(Staged(spark, tables_dir).t.driver_payouts)
+
+
+def driver_payout_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries nobody was paid for, paid twice or to another driver."""
+    t = Staged(spark, tables_dir).t
+    return audits.payout_reconciliation(t.order_snapshot, t.driver_payouts)
+
+
+def monthly_income_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the platform earned and paid in each month."""
+    t = Staged(spark, tables_dir).t
+    return statement.monthly_income_statement(
+        t.order_snapshot,
+        commission_revenue_by_vendor(spark, tables_dir),
+        t.settlement_lines_raw,
+        t.driver_payouts,
+        t.vendor_clawbacks,
+    )
