@@ -38,13 +38,13 @@ def cart_paths(text: str | None) -> set[tuple[str, str]] | None:
         return None
     if type(cart) is not _Object:
         return None
-    found, left = set(), [("", cart)]
+    found, left = set(), [(None, cart)]
     while left:
         path, value = left.pop()
-        if path:
+        if path is not None:
             found.add((path, _TYPES[type(value)]))
         if type(value) is _Object:
-            left += [(f"{path}.{key}" if path else key, inner) for key, inner in value]
+            left += [(key if path is None else f"{path}.{key}", inner) for key, inner in value]
         elif type(value) is list:
             left += [(f"{path}[]", inner) for inner in value]
     return found

@@ -290,11 +290,14 @@ def supply_by_area(pings: DataFrame, spellings: DataFrame) -> DataFrame:
 def cluster_zones(pings: DataFrame, k: int = 12, seed: int = 7, max_iter: int = 20):
     """Without known centres: k-means (Spark ML, distributed) on the
     hourly last positions of drivers, then hourly supply per zone. Returns
-    (zone supply, zone centres)."""
+    (zone supply, zone centres), without rows where no driver has a position."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     dh = last_position_per_hour(pings).select("hour_ts", "driver_id", F.col("pos.lat").alias("lat"), F.col("pos.lon").alias("lon"))
+    if dh.isEmpty():
+        place = "zone_id int, zone_center_lat double, zone_center_lon double"
+        return tuple(pings.sparkSession.createDataFrame([], f"{first}{place}") for first in ("hour_ts timestamp, active_drivers bigint, ", ""))
     feats = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(dh)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="zone_id").fit(feats)
     assigned = model.transform(feats)

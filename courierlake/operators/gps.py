@@ -24,6 +24,7 @@ from courierlake.schemas import BATTERY
 
 FINGERPRINT = ["driver_id", "ping_ts", "latitude_5", "longitude_5"]
 LINEAGE = ["source_file", "source_row_number", "ingested_at"]
+REJECT_COLUMNS = [*LINEAGE, "driver_id", "ping_ts", "latitude", "longitude", "reason"]
 PING_COLUMNS = [
     "ping_id",
     "driver_id",
@@ -34,12 +35,19 @@ PING_COLUMNS = [
     "event_date",
     *LINEAGE,
 ]
+# The ping fact as it is written, partitioned by event_date.
+PING_FACT = (
+    "ping_id string, driver_id bigint, ping_ts timestamp, latitude decimal(18,15), "
+    "longitude decimal(18,15), battery_level decimal(9,4), source_file string, "
+    "source_row_number bigint, ingested_at timestamp, event_date date"
+)
+AVAILABILITY = "hour_ts timestamp, driver_id bigint, ping_count bigint, first_ping_ts timestamp, last_ping_ts timestamp"
 
 
-def type_pings(raw: DataFrame) -> DataFrame:
+def type_pings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type every raw ping (no row dropped): strict ISO-8601 time, decimal
     coordinates, empty battery as NULL, UTC ``event_date`` and the rounded
-    fingerprint coordinates."""
+    fingerprint coordinates. Columns named in ``keep`` stay beside them."""
     ts = iso_instant("ping_ts")
     lat = try_decimal("latitude", 18, 15)
     lon = try_decimal("longitude", 18, 15)
@@ -53,6 +61,7 @@ def type_pings(raw: DataFrame) -> DataFrame:
         F.round(lat, 5).cast("decimal(18,5)").alias("latitude_5"),
         F.round(lon, 5).cast("decimal(18,5)").alias("longitude_5"),
         *LINEAGE,
+        *keep,
     )
 
 
@@ -92,9 +101,8 @@ def dedup_pings(cleaned: DataFrame, keep_fingerprint: bool = False) -> DataFrame
 def duplicate_audit(cleaned: DataFrame) -> DataFrame:
     """Every typed ping with its copy rank, the number of copies and the
     duplicate flag; rows with the flag false are exactly the deduplicated
-    pings. A fingerprint with more than ``max_group_rows`` copies is
-    numbered with a distributed sort, so even a ping retried millions of
-    times is spread over many tasks."""
+    pings. Copies are numbered with a distributed sort, so even a ping
+    retried millions of times is spread over many tasks."""
     order = [
         F.col("ingested_at").asc_nulls_last(),
         F.col("source_file").asc_nulls_last(),
@@ -113,26 +121,28 @@ def duplicate_audit(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def ping_rejects(raw: DataFrame) -> DataFrame:
-    """Raw pings with a problem, with the first reason that applies:
-    NULL_TIME, BAD_TIME, BAD_COORDINATE, NULL_COORDINATE, NULL_DRIVER.
-    Only the first two make the load drop the row."""
+def reject_reason() -> Column:
+    """The first problem of a raw ping, NULL if it has none: NULL_TIME, BAD_TIME,
+    BAD_COORDINATE, NULL_COORDINATE, NULL_DRIVER. Only the first two make the
+    load drop the row."""
     ts = iso_instant("ping_ts")
     lat_t, lon_t = F.nullif("latitude", F.lit("")), F.nullif("longitude", F.lit(""))
     lat = try_decimal("latitude", 18, 15)
     lon = try_decimal("longitude", 18, 15)
     bad_lat = lat_t.isNotNull() & (lat.isNull() | (F.abs(lat) > 90))
     bad_lon = lon_t.isNotNull() & (lon.isNull() | (F.abs(lon) > 180))
-    reason = (
+    return (
         F.when(F.col("ping_ts").isNull(), "NULL_TIME")
         .when(ts.isNull(), "BAD_TIME")
         .when(bad_lat | bad_lon, "BAD_COORDINATE")
         .when(lat_t.isNull() | lon_t.isNull(), "NULL_COORDINATE")
         .when(F.col("driver_id").isNull(), "NULL_DRIVER")
     )
-    return raw.select(
-        *LINEAGE, "driver_id", "ping_ts", "latitude", "longitude", reason.alias("reason")
-    ).filter(F.col("reason").isNotNull())
+
+
+def ping_rejects(raw: DataFrame) -> DataFrame:
+    """Raw pings with a problem, as they came, with the reason."""
+    return raw.select(*REJECT_COLUMNS[:-1], reject_reason().alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def availability_hourly(pings: DataFrame) -> DataFrame:

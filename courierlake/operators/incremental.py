@@ -22,14 +22,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType, TimestampType
 
 from courierlake.operators import gps
-from courierlake.sources.sinks import path_exists, publish_table, table_exists, write_partitions
+from courierlake.sources.sinks import publish_table, read_or_empty, scratch_folder, table_exists, write_partitions
 
-LOG_SCHEMA = StructType(
-    [StructField("ingested_at", TimestampType()), StructField("event_date", DateType())]
-)
+LOG = "ingested_at timestamp, event_date date"
+HOURLY = f"{gps.AVAILABILITY}, is_active_in_hour boolean, event_date date"
 
 
 def merge_pings(spark: SparkSession, typed: DataFrame, fact_path: str, staged_path: str) -> list:
@@ -37,12 +35,10 @@ def merge_pings(spark: SparkSession, typed: DataFrame, fact_path: str, staged_pa
     they touch are deduplicated together with the pings already there and
     replaced; other dates stay as they are. Returns the touched dates."""
     touched = [r[0] for r in typed.select("event_date").distinct().collect() if r[0] is not None]
-    if not touched:
-        return touched
-    if not path_exists(spark, fact_path):
+    old = read_or_empty(spark, fact_path, gps.PING_FACT).filter(F.col("event_date").isin(touched))
+    if not touched or old.isEmpty():
         write_partitions(gps.dedup_pings(typed), fact_path, ["event_date"])
         return touched
-    old = spark.read.parquet(fact_path).filter(F.col("event_date").isin(touched))
     old = old.select(
         "driver_id", "ping_ts", "latitude", "longitude", "battery_level", "event_date",
         F.round("latitude", 5).cast("decimal(18,5)").alias("latitude_5"),
@@ -69,15 +65,13 @@ class PingPartitionStore:
 
     # state ---------------------------------------------------------------
     def fact(self) -> DataFrame:
-        return self.spark.read.parquet(self.fact_path)
+        return read_or_empty(self.spark, self.fact_path, gps.PING_FACT)
 
     def hourly(self) -> DataFrame:
-        return self.spark.read.parquet(self.hourly_path)
+        return read_or_empty(self.spark, self.hourly_path, HOURLY)
 
     def load_log(self) -> DataFrame:
-        if not path_exists(self.spark, self.log_path):
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        return read_or_empty(self.spark, self.log_path, LOG)
 
     def applied_loads(self) -> set:
         """Load times in microseconds since 1970 UTC: as Python datetimes
@@ -89,7 +83,8 @@ class PingPartitionStore:
         """Apply one batch of raw pings (one or more whole loads). Returns the
         event dates refreshed."""
         typed = gps.clean_pings(new_raw)
-        touched = merge_pings(self.spark, typed, self.fact_path, f"{self.root}/_staging/{batch_id}/ping_fact")
+        with scratch_folder(self.spark, f"{self.root}/_staging") as staging:
+            touched = merge_pings(self.spark, typed, self.fact_path, f"{staging}/ping_fact")
         if touched:
             fresh = self.fact().filter(F.col("event_date").isin(touched))
             hourly = gps.availability_hourly(fresh).withColumn("event_date", F.to_date("hour_ts"))

@@ -3,7 +3,7 @@ and the reconciliation reports built on the settlement fact."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierlake.functions import (
@@ -17,6 +17,8 @@ from courierlake.operators.orders import app_total
 from courierlake.schemas import MONEY
 
 LINEAGE = ["source_file", "source_row_number", "ingested_at"]
+# An amount like '(45.00)' or 'GHS (45.00)': negative, as accountants write it.
+IN_PARENTHESES = r"^[^()0-9]*\([^()]*[0-9][^()]*\)\s*$"
 CLEAN_COLUMNS = [
     "settlement_date",
     "reference_raw",
@@ -192,32 +194,21 @@ def refund_linkage(fact: DataFrame) -> DataFrame:
 
 def parse_rejects(cleaned: DataFrame) -> DataFrame:
     """(line, field) pairs whose raw date or amount is present but did not
-    type, plus one ``amount_sign`` row per line with an amount written in
-    parentheses (the cleaned number loses its sign)."""
+    type, plus one ``amount_sign`` row for each amount in parentheses, alone or
+    after a currency, whose number lost its sign in cleaning."""
 
-    def present(c):
-        return F.trim(F.col(c)).isNotNull() & (F.trim(F.col(c)) != "")
+    def flag(field: str, raw_col: str, when: Column) -> Column:
+        return F.when(when, F.struct(F.lit(field).alias("field"), F.col(raw_col).alias("raw_value")))
 
-    def flag(field, raw_col):
-        return F.struct(F.lit(field).alias("field"), F.col(raw_col).alias("raw_value"))
-
-    checks = [
-        ("settlement_date", "settlement_date_raw", "settlement_date"),
+    amounts = [
         ("amount_gross", "amount_gross_raw", "gross_amount"),
         ("processor_fee", "processor_fee_raw", "processor_fee"),
         ("amount_net", "amount_net_raw", "net_amount"),
     ]
     rows = [
-        F.when(present(raw_col) & F.col(typed).isNull(), flag(field, raw_col))
-        for field, raw_col, typed in checks
+        flag(field, raw_col, (F.trim(F.col(raw_col)) != "") & F.col(typed).isNull())
+        for field, raw_col, typed in [("settlement_date", "settlement_date_raw", "settlement_date"), *amounts]
     ]
-    paren = r"\(.*[0-9].*\)"
-    sign = None
-    for raw_col in ("amount_gross_raw", "processor_fee_raw", "amount_net_raw"):
-        cond = F.col(raw_col).rlike(paren)
-        sign = F.when(cond, flag("amount_sign", raw_col)) if sign is None else sign.when(cond, flag("amount_sign", raw_col))
-    rows.append(sign)
+    rows += [flag("amount_sign", raw_col, F.col(raw_col).rlike(IN_PARENTHESES) & (F.col(typed) >= 0)) for _, raw_col, typed in amounts]
     flagged = F.filter(F.array(*rows), lambda x: x.isNotNull())
-    return cleaned.select("source_file", "source_row_number", F.explode(flagged).alias("r")).select(
-        "source_file", "source_row_number", "r.field", "r.raw_value"
-    )
+    return cleaned.select("source_file", "source_row_number", F.inline(flagged))

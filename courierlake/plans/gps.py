@@ -3,43 +3,36 @@
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courierlake.operators import gps
 from courierlake.operators.incremental import PingPartitionStore, merge_pings
 from courierlake.plans.common import Staged, run_dir
 from courierlake.schemas import GPS_PINGS_RAW
 from courierlake.sources import publish_table
-from courierlake.sources.sinks import path_exists
+from courierlake.sources.sinks import read_or_empty, scratch_folder
 
 log = logging.getLogger(__name__)
 
-PING_FACT_READ = (
-    "ping_id string, driver_id bigint, ping_ts timestamp, latitude decimal(18,15), "
-    "longitude decimal(18,15), battery_level decimal(9,4), source_file string, "
-    "source_row_number bigint, ingested_at timestamp, event_date date"
+REJECTS = (
+    "source_file string, source_row_number bigint, ingested_at timestamp, driver_id bigint, "
+    "ping_ts string, latitude string, longitude string, reason string, load_date date"
 )
 
-
 class RejectedRowsError(ValueError):
     """A strict load found rows it cannot type."""
 
 
-def record_rejects(spark: SparkSession, raw: DataFrame, rejects_path: str) -> dict:
-    """Adds the raw pings with a problem to the rejects of earlier loads and
-    returns the number of this load's by reason. Loading a file again adds
-    nothing."""
-    staged = f"{rejects_path.rstrip('/')}_loads/{uuid.uuid4().hex}"
-    publish_table(gps.ping_rejects(raw), staged)
-    rejects = spark.read.parquet(staged)
-    counts = {r["reason"]: r["count"] for r in rejects.groupBy("reason").count().collect()}
-    if path_exists(spark, rejects_path):
-        line = ["source_file", "source_row_number"]
-        rejects = rejects.join(spark.read.parquet(rejects_path).select(*line).distinct(), line, "left_anti")
-    publish_table(rejects, rejects_path, mode="append")
-    return counts
+def _add_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
+    """Adds rejects to those of earlier loads, in a partition for each day of
+    loading. Only the days of this load are compared, so rejects of a file that is
+    loaded again are not added twice and old ones cost nothing."""
+    days = [r[0] for r in rejects.select("load_date").distinct().collect()]
+    line = ["source_file", "source_row_number"]
+    known = read_or_empty(spark, path, REJECTS).filter(F.col("load_date").isin(days)).select(*line).distinct()
+    publish_table(rejects.join(known, line, "left_anti"), path, ["load_date"], mode="append")
 
 
 def load_pings(spark: SparkSession, raw: DataFrame, fact_path: str, rejects_path: str, strict: bool = False) -> dict:
@@ -49,16 +42,31 @@ def load_pings(spark: SparkSession, raw: DataFrame, fact_path: str, rejects_path
     give the same fact as one load of everything. Rejects are kept beside the
     fact. Returns the load report: rows rejected for an unreadable time, rows
     with another problem. A ``strict`` load refuses to write the fact when any
-    time is unreadable."""
-    counts = record_rejects(spark, raw, rejects_path)
-    report = {
-        "rejected_time": counts.get("NULL_TIME", 0) + counts.get("BAD_TIME", 0),
-        "flagged_other": sum(v for k, v in counts.items() if k not in ("NULL_TIME", "BAD_TIME")),
-        "by_reason": counts,
-    }
-    if strict and report["rejected_time"]:
-        raise RejectedRowsError(f"{report['rejected_time']} pings have no readable time; see {rejects_path}")
-    merge_pings(spark, gps.clean_pings(raw), fact_path, f"{fact_path.rstrip('/')}_staging/{uuid.uuid4().hex}")
+    time is unreadable.
+
+    The text fields are parsed once: the typed rows are written to a staging
+    folder with the reason and the raw fields of rejected ones, and the report,
+    the rejects and the fact are made from there."""
+    reason = gps.reject_reason()
+    as_came = F.struct("ping_ts", "latitude", "longitude", reason.alias("reason"))
+    typed_columns = gps.type_pings(raw).columns
+    with_reject = raw.withColumn("_reject", F.when(reason.isNotNull(), as_came))
+    with scratch_folder(spark, f"{fact_path.rstrip('/')}_staging") as staging:
+        gps.type_pings(with_reject, keep=("_reject",)).write.parquet(f"{staging}/typed")
+        typed = spark.read.parquet(f"{staging}/typed")
+        rejected = typed.filter("_reject is not null").select(
+            *gps.LINEAGE, "driver_id", "_reject.*", F.to_date("ingested_at").alias("load_date")
+        )
+        counts = {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
+        _add_rejects(spark, rejected, rejects_path)
+        report = {
+            "rejected_time": counts.get("NULL_TIME", 0) + counts.get("BAD_TIME", 0),
+            "flagged_other": sum(v for k, v in counts.items() if k not in ("NULL_TIME", "BAD_TIME")),
+            "by_reason": counts,
+        }
+        if strict and report["rejected_time"]:
+            raise RejectedRowsError(f"{report['rejected_time']} pings have no readable time; see {rejects_path}")
+        merge_pings(spark, typed.filter("ping_ts is not null").select(*typed_columns), fact_path, f"{staging}/merged")
     log.info("ping load report: %s", report)
     return report
 
@@ -69,7 +77,7 @@ def gps_ping_load(spark: SparkSession, tables_dir: str, out: str | None = None)
     run folder by default), rejects beside it."""
     root = out or run_dir(spark, tables_dir, "gps_ping_load")
     load_pings(spark, Staged(spark, tables_dir).t.gps_pings_raw, f"{root}/ping_fact", f"{root}/ping_rejects")
-    fact = spark.read.schema(PING_FACT_READ).parquet(f"{root}/ping_fact")
+    fact = spark.read.schema(gps.PING_FACT).parquet(f"{root}/ping_fact")
     return fact.select(*gps.PING_COLUMNS)
 
 

@@ -9,8 +9,6 @@ UNION ALL SELECT source_file, source_row_number, 'processor_fee', processor_fee
     WHERE nullif(trim(processor_fee, ' '), '') IS NOT NULL AND f IS NULL
 UNION ALL SELECT source_file, source_row_number, 'amount_net', amount_net FROM j
     WHERE nullif(trim(amount_net, ' '), '') IS NOT NULL AND n IS NULL
-UNION ALL SELECT source_file, source_row_number, 'amount_sign',
-    CASE WHEN regexp_matches(amount_gross, '\(.*[0-9].*\)') THEN amount_gross
-         WHEN regexp_matches(processor_fee, '\(.*[0-9].*\)') THEN processor_fee ELSE amount_net END
-    FROM j WHERE regexp_matches(amount_gross, '\(.*[0-9].*\)') OR regexp_matches(processor_fee, '\(.*[0-9].*\)')
-              OR regexp_matches(amount_net, '\(.*[0-9].*\)')
+UNION ALL SELECT source_file, source_row_number, 'amount_sign', raw FROM (
+    SELECT source_file, source_row_number, unnest([amount_gross, processor_fee, amount_net]) AS raw, unnest([g, f, n]) AS number FROM j)
+    WHERE contains(raw, '(') AND contains(raw, ')') AND number >= 0

@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlake.operators import drivers, fulfillment, gps, orders, profitability, settlements, vendors
-from courierlake.plans.common import RUN_AT, SNAPSHOT_DATE, run_dir
+from courierlake.operators import assignments, audits, drivers, fulfillment, gps, orders, profitability, settlements, vendors
+from courierlake.plans.common import RUN_AT, SNAPSHOT_DATE, Staged, run_dir
 from courierlake.sources import Tables, publish_table, table_exists
 
 STEPS = [
@@ -104,3 +104,35 @@ def warehouse_daily_refresh(spark: SparkSession, tables_dir: str, root: str | No
     """Run the daily refresh into ``root`` (a fresh run folder by default;
     pass the folder of a stopped run to resume it)."""
     return DailyRun(spark, tables_dir, root or run_dir(spark, tables_dir, "daily")).run()
+
+
+def warehouse_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each link from a fact to a table it depends on: facts without a key,
+    and facts whose key is missing there."""
+    s = Staged(spark, tables_dir)
+    offers = assignments.offers(s.t.assignment_attempts)
+    events, lines = s.audit_events, s.settlement_fact
+    parents = {
+        "dim_customer": s.t.customer_profiles,
+        # Every vendor of any sync has a version, be it a closed one.
+        "vendor_dimension_sync": s.vendor_clean.filter("vendor_id is not null"),
+        "dim_driver": s.t.driver_roster,
+        "order_snapshot_load": s.order_fact,
+    }
+    links = [
+        ("order_snapshot_load", s.order_fact, "customer_id", "dim_customer"),
+        ("order_snapshot_load", s.order_fact, "vendor_id", "vendor_dimension_sync"),
+        ("order_snapshot_load", s.order_fact, "driver_id", "dim_driver"),
+        ("audit_status_events", events, "order_id", "order_snapshot_load"),
+        ("fact_driver_assignment", offers, "order_id", "order_snapshot_load"),
+        ("fact_driver_assignment", offers, "driver_id", "dim_driver"),
+        ("gps_ping_load", s.pings, "driver_id", "dim_driver"),
+        ("settlement_load", lines, "order_id", "order_snapshot_load"),
+    ]
+    rows = [
+        audits.orphan_keys(fact, key, parents[parent]).select(
+            F.lit(name).alias("fact_table"), F.lit(key).alias("key_column"), F.lit(parent).alias("parent_table"), "*"
+        )
+        for name, fact, key, parent in links
+    ]
+    return reduce(DataFrame.unionByName, rows)

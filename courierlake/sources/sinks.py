@@ -7,6 +7,10 @@ a half-written table.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,6 +37,26 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent`` for intermediate tables, removed with them at
+    the end. Nothing that is read later may depend on it."""
+    path = f"{parent.rstrip('/')}/{uuid.uuid4().hex}"
+    try:
+        yield path
+    finally:
+        fs, made = _fs(spark, path)
+        fs.delete(made, True)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, read with its declared schema; no rows when it was
+    never written, or when its first write stopped half-way."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def _rebalanced(df: DataFrame, partition_by) -> DataFrame:
     """Shuffle rows by the partition columns with the ``rebalance`` hint:
     adaptive execution packs small partitions together and splits large

@@ -8,10 +8,11 @@ counts. Copies are summed over the tallies when the fact is read.
 
 ``availability``: continuous hourly presence with a lateness bound. The
 stream is watermarked on ``ping_ts`` (``delay``), duplicates are dropped in
-the state store, and hourly (driver, hour) counts are kept in state and
-emitted in update mode; each batch's updated rows are written to their own
-folder and the latest version of every row is the result. Pings older than
-the watermark may be dropped; nothing else is.
+the state store, and hourly (driver, hour) counts are kept in state until the
+watermark has passed the hour. Then the hour is final: it is published once,
+also across a restart, and never changes. Hours that can still grow are read
+from the stream's state. Pings older than the watermark may be dropped;
+nothing else is.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 
 from courierlake.operators import gps
 from courierlake.schemas import GPS_PINGS_RAW
-from courierlake.sources.sinks import path_exists
+from courierlake.sources.sinks import path_exists, read_or_empty
 from courierlake.streaming.common import batch_dir, file_stream, run_to_end
 
 FP = gps.FINGERPRINT
+PING_FACT = f"{gps.PING_FACT}, latitude_5 decimal(18,5), longitude_5 decimal(18,5), batch bigint"
 
 
 def _fp_cond(left: DataFrame, right: DataFrame):
@@ -55,15 +57,13 @@ def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str)
     tally_dir = batch_dir(f"{root}/tally", batch_id)
     folded.select(*FP, "event_date", "copies").write.mode("overwrite").parquet(tally_dir)
     fact_path = f"{root}/ping_fact"
-    new = folded
-    if path_exists(spark, fact_path):
-        dates = [r[0] for r in folded.select("event_date").distinct().collect()]
-        known = (
-            spark.read.parquet(fact_path)
-            .filter(F.col("event_date").isin(dates) & (F.col("batch") != batch_id))
-            .select(*FP)
-        )
-        new = folded.join(known, _fp_cond(folded, known), "left_anti")
+    dates = [r[0] for r in folded.select("event_date").distinct().collect()]
+    known = (
+        read_or_empty(spark, fact_path, PING_FACT)
+        .filter(F.col("event_date").isin(dates) & (F.col("batch") != batch_id))
+        .select(*FP)
+    )
+    new = folded.join(known, _fp_cond(folded, known), "left_anti")
     new = new.withColumn("ping_id", gps.ping_id()).select(*gps.PING_COLUMNS, "latitude_5", "longitude_5")
     new.write.mode("overwrite").partitionBy("event_date").parquet(batch_dir(fact_path, batch_id))
     folded.unpersist()
@@ -82,7 +82,7 @@ def run_dedup(spark: SparkSession, landing: str, root: str, checkpoint: str, fil
 
 def dedup_table(spark: SparkSession, root: str) -> DataFrame:
     """One row per fingerprint with the number of raw copies seen."""
-    fact = spark.read.parquet(f"{root}/ping_fact").drop("batch")
+    fact = read_or_empty(spark, f"{root}/ping_fact", PING_FACT).drop("batch")
     copies = spark.read.parquet(f"{root}/tally").groupBy(*FP).agg(F.sum("copies").alias("copies"))
     j = fact.join(copies, _fp_cond(fact, copies), "left")
     return j.select(
@@ -111,13 +111,13 @@ def run_availability(
 ) -> None:
     stream = file_stream(spark, landing, GPS_PINGS_RAW, files_per_batch)
 
-    def write(df: DataFrame, bid: int) -> None:
-        df.withColumn("version", F.lit(bid)).write.mode("overwrite").parquet(batch_dir(f"{root}/updates", bid))
+    def publish(df: DataFrame, bid: int) -> None:
+        df.write.mode("overwrite").parquet(batch_dir(f"{root}/hours", bid))
 
     q = (
         availability_stream(stream, delay)
-        .writeStream.outputMode("update")
-        .foreachBatch(write)
+        .writeStream.outputMode("append")
+        .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -125,10 +125,26 @@ def run_availability(
     run_to_end(q)
 
 
-def availability_table(spark: SparkSession, root: str) -> DataFrame:
-    """Latest version of every (hour, driver) row."""
-    u = spark.read.parquet(f"{root}/updates").drop("batch")
-    latest = u.groupBy("hour_ts", "driver_id").agg(
-        F.max_by(F.struct("ping_count", "first_ping_ts", "last_ping_ts"), "version").alias("r")
+def final_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Presence in hours that the delay has passed."""
+    return read_or_empty(spark, f"{root}/hours", gps.AVAILABILITY).drop("batch")
+
+
+def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Presence so far in hours that late pings can still change, from the state
+    that the stream left in its checkpoint."""
+    if not path_exists(spark, f"{checkpoint}/state"):
+        return spark.createDataFrame([], gps.AVAILABILITY)
+    counts = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
+    return counts.select(
+        F.col("key.window.start").alias("hour_ts"),
+        "key.driver_id",
+        F.col("value.count").alias("ping_count"),
+        F.col("value.min").alias("first_ping_ts"),
+        F.col("value.max").alias("last_ping_ts"),
     )
-    return latest.select("hour_ts", "driver_id", "r.ping_count", "r.first_ping_ts", "r.last_ping_ts")
+
+
+def availability_table(spark: SparkSession, root: str, checkpoint: str) -> DataFrame:
+    """Every (hour, driver) row seen so far: final hours, then open ones."""
+    return final_hours(spark, root).unionByName(open_hours(spark, checkpoint))
