@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierlake.operators import audits, metrics, profitability, settlements, statement
+from courierlake.operators import audits, metrics, profitability, refunds, settlements, statement
 from courierlake.plans.common import Staged, run_dir
 from courierlake.plans.vendors import commission_revenue_by_vendor
 from courierlake.sources import publish_table
@@ -109,3 +109,11 @@ def monthly_income_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
         t.driver_payouts,
         t.vendor_clawbacks,
     )
+
+
+def refund_order_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders proposed for refunds that name neither their order nor its charge."""
+    s = Staged(spark, tables_dir)
+    fact = s.settlement_fact
+    once = statement.delivered_once(s.t.settlement_lines_raw)
+    return refunds.propose_orders(*refunds.unlinked_refunds(once, settlements.refund_linkage(fact), fact))
