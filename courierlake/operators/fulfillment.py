@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from courierlake.functions import micros_between, minutes_between, week_start
 from courierlake.operators.broadcasting import broadcast_if_small
+from courierlake.operators.joins import left_join_spread
 from courierlake.operators.orders import first_status_times
 
 LATE_MINUTES = 45
@@ -52,7 +53,7 @@ def ops_fulfillment(orders: DataFrame, events: DataFrame, vendor_current: DataFr
     cuisine."""
     ev = first_status_times(events, ["PLACED", "DELIVERED", "CANCELLED"])
     v = vendor_current.select("vendor_id", "neighborhood_canonical", "cuisine_type")
-    j = orders.join(ev, "order_id", "left").join(v, "vendor_id", "left")
+    j = left_join_spread(orders.join(ev, "order_id", "left"), v, "vendor_id", spread="order_id")
     j = j.select(
         "order_id",
         "customer_id",

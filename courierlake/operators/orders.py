@@ -313,14 +313,14 @@ def _int(c: Column) -> Column:
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 
-def order_items(orders: DataFrame) -> DataFrame:
-    """One row per cart item, numbered from 1 in document order, with name
-    (trimmed, lower-case), integer quantity, unit price and item discount in
-    currency units, and the option labels. Blobs that are NULL, empty,
-    ``{}`` or not well-formed JSON (truncated ones included) give no rows;
+def with_items(orders: DataFrame) -> DataFrame:
+    """Orders with a readable cart, with the column ``items``: name (trimmed,
+    lower-case), integer quantity, unit price and item discount in currency
+    units, and the option labels of each item in document order. Blobs that are
+    NULL, empty or not well-formed JSON (truncated ones included) are left out;
     an unreadable field is NULL."""
     valid = orders.filter(F.try_parse_json("order_details").isNotNull())
-    cart = valid.select("order_id", F.from_json("order_details", CART_SCHEMA).alias("c"))
+    cart = valid.withColumn("c", F.from_json("order_details", CART_SCHEMA))
 
     items = F.transform(
         F.coalesce(F.col("c.items"), F.array()),
@@ -357,43 +357,45 @@ def order_items(orders: DataFrame) -> DataFrame:
             (e["discount"]["amount"].try_cast("decimal(38,10)") / 100).alias("discount"),
         ),
     )
-    exploded = cart.select(
-        "order_id", F.posexplode(F.concat(items, lines, line_items)).alias("pos", "it")
-    )
-    return exploded.select(
-        "order_id",
-        (F.col("pos") + 1).cast("int").alias("item_index"),
-        F.lower(F.trim(F.col("it.name"))).alias("item_name"),
-        _int(F.col("it.qty")).alias("quantity"),
-        F.col("it.price").try_cast(MONEY).alias("unit_price"),
-        F.col("it.options").alias("options"),
-        F.col("it.discount").try_cast(MONEY).alias("item_discount"),
+    typed = F.transform(
+        F.concat(items, lines, line_items),
+        lambda e: F.struct(
+            F.lower(F.trim(e["name"])).alias("item_name"),
+            _int(e["qty"]).alias("quantity"),
+            e["price"].try_cast(MONEY).alias("unit_price"),
+            e["options"].alias("options"),
+            e["discount"].try_cast(MONEY).alias("item_discount"),
+        ),
     )
+    return cart.withColumn("items", typed).drop("c")
 
 
-def cart_reconciliation(orders: DataFrame, items: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Header subtotal against the sum of the cart lines
-    (quantity x unit price - item discount); lines with NULL quantity or
-    price are skipped and counted."""
-    usable = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
-    line = (
-        F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")
-        - F.coalesce(F.col("item_discount"), F.lit(0))
-    )
-    per_order = items.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.count_if(~usable).alias("unreadable_items"),
-        F.sum(F.when(usable, line)).alias("cart_total"),
-    )
-    out = per_order.join(orders.select("order_id", "subtotal_amount"), "order_id")
-    diff = (F.col("subtotal_amount") - F.col("cart_total")).cast(MONEY)
-    return out.select(
+def order_items(orders: DataFrame) -> DataFrame:
+    """One row per cart item, numbered from 1 in document order (see
+    :func:`with_items`)."""
+    exploded = with_items(orders).select("order_id", F.posexplode("items").alias("pos", "it"))
+    return exploded.select("order_id", (F.col("pos") + 1).cast("int").alias("item_index"), "it.*")
+
+
+def cart_reconciliation(orders: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Header subtotal of each order with items against the sum of its cart lines
+    (quantity x unit price - item discount); lines with NULL quantity or price are
+    skipped and counted. Each cart is summed in place, without a shuffle."""
+
+    def usable(e: Column) -> Column:
+        return e["quantity"].isNotNull() & e["unit_price"].isNotNull()
+
+    def line(e: Column) -> Column:
+        return (e["quantity"].cast("decimal(10,0)") * e["unit_price"] - F.coalesce(e["item_discount"], F.lit(0))).cast("decimal(38,4)")
+
+    read = F.filter("items", usable)
+    total = F.aggregate(F.transform(read, line), F.lit(0).cast("decimal(38,4)"), lambda s, x: (s + x).cast("decimal(38,4)"))
+    summed = with_items(orders).filter(F.size("items") > 0).select(
         "order_id",
-        "items",
-        "unreadable_items",
-        F.col("cart_total").cast(MONEY).alias("cart_total"),
+        F.size("items").cast("bigint").alias("items"),
+        (F.size("items") - F.size(read)).cast("bigint").alias("unreadable_items"),
+        F.when(F.size(read) > 0, total).cast(MONEY).alias("cart_total"),
         "subtotal_amount",
-        diff.alias("difference"),
-        (F.abs(diff) <= F.lit(tolerance)).alias("is_consistent"),
     )
-
+    diff = (F.col("subtotal_amount") - F.col("cart_total")).cast(MONEY)
+    return summed.withColumns({"difference": diff, "is_consistent": F.abs(diff) <= F.lit(tolerance)})

@@ -17,6 +17,7 @@ from courierlake.functions import (
     ts_text,
 )
 from courierlake.operators.broadcasting import is_small
+from courierlake.operators.joins import left_join_spread
 from courierlake.schemas import RATE
 
 LINEAGE = ["source_file", "source_row_number", "ingested_at"]
@@ -197,6 +198,21 @@ def apply_changes(dim: DataFrame, changes: DataFrame) -> DataFrame:
     return kept.unionByName(changes.select(*DIM_COLUMNS))
 
 
+def with_validity(versions: DataFrame) -> DataFrame:
+    """The dimension made of ``versions``, all change rows ever: each is valid
+    until the vendor's next one starts."""
+    closed = F.lead("valid_from").over(Window.partitionBy("vendor_id").orderBy("valid_from"))
+    end = {"valid_to": closed, "is_current": closed.isNull()}
+    return versions.select(*[end[c].alias(c) if c in end else F.col(c) for c in DIM_COLUMNS])
+
+
+def state_of(versions: DataFrame) -> DataFrame:
+    """What :func:`sync_changes` needs of the dimension made of ``versions``: the
+    latest hash of each vendor and whether it is active."""
+    latest = F.max_by(F.struct("is_active", "source_row_hash"), "valid_from").alias("_latest")
+    return versions.groupBy("vendor_id").agg(latest).select("vendor_id", F.lit(True).alias("is_current"), "_latest.*")
+
+
 def rebuild_dimension(cleaned: DataFrame) -> DataFrame:
     """Full rebuild of the type-2 dimension from every sync of the sheet,
     identical to applying the syncs one by one in time order.
@@ -234,16 +250,7 @@ def rebuild_dimension(cleaned: DataFrame) -> DataFrame:
         & (F.col("_next_i").isNull() | (F.col("_next_i") > F.col("_i") + 1))
     ).withColumn("_at", F.col("_next_at"))
     versions = upserts.unionByName(_tombstone(gone, F.col("_at")))
-    wv = Window.partitionBy("vendor_id").orderBy("valid_from")
-    closed = F.lead("valid_from").over(wv)
-    return versions.select(
-        *[
-            closed.alias("valid_to") if c == "valid_to"
-            else closed.isNull().alias("is_current") if c == "is_current"
-            else F.col(c)
-            for c in DIM_COLUMNS
-        ]
-    )
+    return with_validity(versions)
 
 
 def version_at(orders: DataFrame, dim: DataFrame, at_col: str = "created_at") -> DataFrame:
@@ -252,7 +259,7 @@ def version_at(orders: DataFrame, dim: DataFrame, at_col: str = "created_at") ->
     vendor, range as a join condition; orders without a version keep NULL
     version columns."""
     d = dim.select(
-        F.col("vendor_id").alias("_vid"),
+        "vendor_id",
         "valid_from",
         "valid_to",
         "vendor_name",
@@ -261,12 +268,9 @@ def version_at(orders: DataFrame, dim: DataFrame, at_col: str = "created_at") ->
         "neighborhood_canonical",
         "is_active",
     )
-    cond = (
-        (orders["vendor_id"] == d["_vid"])
-        & (d["valid_from"] <= orders[at_col])
-        & (d["valid_to"].isNull() | (orders[at_col] < d["valid_to"]))
-    )
-    return orders.join(d, cond, "left").drop("_vid", "valid_to")
+    at = F.col(at_col)
+    valid = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    return left_join_spread(orders, d, "vendor_id", spread="order_id", condition=valid).drop("valid_to")
 
 
 def current_versions(dim: DataFrame, carry_forward: bool = False) -> DataFrame:

@@ -62,7 +62,7 @@ def order_items_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cart_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = Staged(spark, tables_dir).t.order_snapshot
-    return orders.cart_reconciliation(snap, orders.order_items(snap))
+    return orders.cart_reconciliation(snap)
 
 
 def order_calendar_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

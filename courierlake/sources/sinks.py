@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -49,7 +50,7 @@ def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         fs.delete(made, True)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The table at ``path``, read with its declared schema; no rows when it was
     never written, or when its first write stopped half-way."""
     if path_exists(spark, path):
