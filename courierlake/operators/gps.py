@@ -24,7 +24,7 @@ from courierlake.schemas import BATTERY
 
 FINGERPRINT = ["driver_id", "ping_ts", "latitude_5", "longitude_5"]
 LINEAGE = ["source_file", "source_row_number", "ingested_at"]
-REJECT_COLUMNS = [*LINEAGE, "driver_id", "ping_ts", "latitude", "longitude", "reason"]
+TEXT_FIELDS = ["ping_ts", "latitude", "longitude"]
 PING_COLUMNS = [
     "ping_id",
     "driver_id",
@@ -121,28 +121,33 @@ def duplicate_audit(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def reject_reason() -> Column:
-    """The first problem of a raw ping, NULL if it has none: NULL_TIME, BAD_TIME,
-    BAD_COORDINATE, NULL_COORDINATE, NULL_DRIVER. Only the first two make the
-    load drop the row."""
-    ts = iso_instant("ping_ts")
-    lat_t, lon_t = F.nullif("latitude", F.lit("")), F.nullif("longitude", F.lit(""))
-    lat = try_decimal("latitude", 18, 15)
-    lon = try_decimal("longitude", 18, 15)
-    bad_lat = lat_t.isNotNull() & (lat.isNull() | (F.abs(lat) > 90))
-    bad_lon = lon_t.isNotNull() & (lon.isNull() | (F.abs(lon) > 180))
-    return (
-        F.when(F.col("ping_ts").isNull(), "NULL_TIME")
-        .when(ts.isNull(), "BAD_TIME")
-        .when(bad_lat | bad_lon, "BAD_COORDINATE")
-        .when(lat_t.isNull() | lon_t.isNull(), "NULL_COORDINATE")
+def type_with_rejects(raw: DataFrame) -> DataFrame:
+    """Typed pings with the reason for which a ping is rejected (NULL for good
+    ones) and, for those, the fields as they came (``*_text``). The first reason
+    that applies: NULL_TIME, BAD_TIME, BAD_COORDINATE, NULL_COORDINATE,
+    NULL_DRIVER. Only the first two make the load drop the row."""
+    texts = {f"{c}_text": F.col(c) for c in TEXT_FIELDS}
+    typed = type_pings(raw.withColumns(texts), keep=tuple(texts))
+    missing, bad = [], []
+    for c, most in (("latitude", 90), ("longitude", 180)):
+        empty = F.nullif(f"{c}_text", F.lit("")).isNull()
+        missing.append(empty)
+        bad.append(~empty & (F.col(c).isNull() | (F.abs(c) > most)))
+    reason = (
+        F.when(F.col("ping_ts_text").isNull(), "NULL_TIME")
+        .when(F.col("ping_ts").isNull(), "BAD_TIME")
+        .when(bad[0] | bad[1], "BAD_COORDINATE")
+        .when(missing[0] | missing[1], "NULL_COORDINATE")
         .when(F.col("driver_id").isNull(), "NULL_DRIVER")
     )
+    judged = typed.withColumn("reason", reason)
+    return judged.withColumns({t: F.when(F.col("reason").isNotNull(), F.col(t)) for t in texts})
 
 
-def ping_rejects(raw: DataFrame) -> DataFrame:
-    """Raw pings with a problem, as they came, with the reason."""
-    return raw.select(*REJECT_COLUMNS[:-1], reject_reason().alias("reason")).filter(F.col("reason").isNotNull())
+def ping_rejects(typed: DataFrame) -> DataFrame:
+    """The rejected pings of :func:`type_with_rejects`, as they came."""
+    came = [F.col(f"{c}_text").alias(c) for c in TEXT_FIELDS]
+    return typed.filter(F.col("reason").isNotNull()).select(*LINEAGE, "driver_id", *came, "reason")
 
 
 def availability_hourly(pings: DataFrame) -> DataFrame:

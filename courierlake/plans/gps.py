@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 
 REJECTS = (
     "source_file string, source_row_number bigint, ingested_at timestamp, driver_id bigint, "
-    "ping_ts string, latitude string, longitude string, reason string, load_date date"
+    "ping_ts string, latitude string, longitude string, reason string"
 )
 
 class RejectedRowsError(ValueError):
@@ -26,13 +26,13 @@ class RejectedRowsError(ValueError):
 
 
 def _add_rejects(spark: SparkSession, rejects: DataFrame, path: str) -> None:
-    """Adds rejects to those of earlier loads, in a partition for each day of
-    loading. Only the days of this load are compared, so rejects of a file that is
-    loaded again are not added twice and old ones cost nothing."""
-    days = [r[0] for r in rejects.select("load_date").distinct().collect()]
+    """Adds rejects to those of earlier loads, none twice. Only rejects from the
+    same time of loading are compared; files of other loads are skipped by their
+    statistics, so old rejects cost nothing."""
+    first, last = rejects.agg(F.min("ingested_at"), F.max("ingested_at")).first()
     line = ["source_file", "source_row_number"]
-    known = read_or_empty(spark, path, REJECTS).filter(F.col("load_date").isin(days)).select(*line).distinct()
-    publish_table(rejects.join(known, line, "left_anti"), path, ["load_date"], mode="append")
+    known = read_or_empty(spark, path, REJECTS).filter(F.col("ingested_at").between(first, last)).select(*line).distinct()
+    publish_table(rejects.join(known, line, "left_anti"), path, mode="append")
 
 
 def load_pings(spark: SparkSession, raw: DataFrame, fact_path: str, rejects_path: str, strict: bool = False) -> dict:
@@ -47,16 +47,10 @@ def load_pings(spark: SparkSession, raw: DataFrame, fact_path: str, rejects_path
     The text fields are parsed once: the typed rows are written to a staging
     folder with the reason and the raw fields of rejected ones, and the report,
     the rejects and the fact are made from there."""
-    reason = gps.reject_reason()
-    as_came = F.struct("ping_ts", "latitude", "longitude", reason.alias("reason"))
-    typed_columns = gps.type_pings(raw).columns
-    with_reject = raw.withColumn("_reject", F.when(reason.isNotNull(), as_came))
     with scratch_folder(spark, f"{fact_path.rstrip('/')}_staging") as staging:
-        gps.type_pings(with_reject, keep=("_reject",)).write.parquet(f"{staging}/typed")
+        gps.type_with_rejects(raw).write.parquet(f"{staging}/typed")
         typed = spark.read.parquet(f"{staging}/typed")
-        rejected = typed.filter("_reject is not null").select(
-            *gps.LINEAGE, "driver_id", "_reject.*", F.to_date("ingested_at").alias("load_date")
-        )
+        rejected = gps.ping_rejects(typed)
         counts = {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
         _add_rejects(spark, rejected, rejects_path)
         report = {
@@ -66,7 +60,7 @@ def load_pings(spark: SparkSession, raw: DataFrame, fact_path: str, rejects_path
         }
         if strict and report["rejected_time"]:
             raise RejectedRowsError(f"{report['rejected_time']} pings have no readable time; see {rejects_path}")
-        merge_pings(spark, typed.filter("ping_ts is not null").select(*typed_columns), fact_path, f"{staging}/merged")
+        merge_pings(spark, typed.filter("ping_ts is not null").drop("reason", "ping_ts_text", "latitude_text", "longitude_text"), fact_path, f"{staging}/merged")
     log.info("ping load report: %s", report)
     return report
 
@@ -83,9 +77,7 @@ def gps_ping_load(spark: SparkSession, tables_dir: str, out: str | None = None)
 
 def gps_ping_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The load's quarantine: raw pings with a problem and its reason."""
-    return gps.ping_rejects(Staged(spark, tables_dir).t.gps_pings_raw).select(
-        "source_file", "source_row_number", "ingested_at", "driver_id", "ping_ts", "latitude", "longitude", "reason"
-    )
+    return gps.ping_rejects(gps.type_with_rejects(Staged(spark, tables_dir).t.gps_pings_raw))
 
 
 def gps_duplicate_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,7 +113,7 @@ def test_ping_rejects_reasons(spark):
         raw_ping(driver=None, n=6),
         raw_ping(n=7),
     ]
-    got = {r["source_row_number"]: r["reason"] for r in gps.ping_rejects(frame(spark, schemas.GPS_PINGS_RAW, rows)).collect()}
+    got = {r["source_row_number"]: r["reason"] for r in gps.ping_rejects(gps.type_with_rejects(frame(spark, schemas.GPS_PINGS_RAW, rows))).collect()}
     assert got == {1: "NULL_TIME", 2: "BAD_TIME", 3: "BAD_COORDINATE", 4: "BAD_COORDINATE", 5: "NULL_COORDINATE", 6: "NULL_DRIVER"}
 
 
