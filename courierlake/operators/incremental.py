@@ -30,11 +30,13 @@ LOG = "ingested_at timestamp, event_date date"
 HOURLY = f"{gps.AVAILABILITY}, is_active_in_hour boolean, event_date date"
 
 
-def merge_pings(spark: SparkSession, typed: DataFrame, fact_path: str, staged_path: str) -> list:
+def merge_pings(spark: SparkSession, typed: DataFrame, fact_path: str, staged_path: str, touched: list | None = None) -> list:
     """Adds typed pings to the ping fact at ``fact_path``: the event dates
     they touch are deduplicated together with the pings already there and
-    replaced; other dates stay as they are. Returns the touched dates."""
-    touched = [r[0] for r in typed.select("event_date").distinct().collect() if r[0] is not None]
+    replaced; other dates stay as they are. Returns the touched dates, which
+    are looked up unless the caller knows them."""
+    if touched is None:
+        touched = [r[0] for r in typed.select("event_date").distinct().collect() if r[0] is not None]
     old = read_or_empty(spark, fact_path, gps.PING_FACT).filter(F.col("event_date").isin(touched))
     if not touched or old.isEmpty():
         write_partitions(gps.dedup_pings(typed), fact_path, ["event_date"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courierlake.operators import gps
@@ -44,13 +44,13 @@ def load_pings(spark: SparkSession, raw: DataFrame, fact_path: str, rejects_path
     with another problem. A ``strict`` load refuses to write the fact when any
     time is unreadable.
 
-    The text fields are parsed once: the typed rows are written to a staging
-    folder with the reason and the raw fields of rejected ones, and the report,
-    the rejects and the fact are made from there."""
+    The log is read twice: once for the rejects, which also tells the event dates
+    that the load touches, and once for the fact."""
+    seen = Observation()
+    typed = gps.type_with_rejects(raw).observe(seen, F.collect_set("event_date").alias("dates"))
     with scratch_folder(spark, f"{fact_path.rstrip('/')}_staging") as staging:
-        gps.type_with_rejects(raw).write.parquet(f"{staging}/typed")
-        typed = spark.read.parquet(f"{staging}/typed")
-        rejected = gps.ping_rejects(typed)
+        gps.ping_rejects(typed).write.parquet(f"{staging}/rejects")
+        rejected = spark.read.schema(REJECTS).parquet(f"{staging}/rejects")
         counts = {r["reason"]: r["count"] for r in rejected.groupBy("reason").count().collect()}
         _add_rejects(spark, rejected, rejects_path)
         report = {
@@ -60,7 +60,7 @@ def load_pings(spark: SparkSession, raw: DataFrame, fact_path: str, rejects_path
         }
         if strict and report["rejected_time"]:
             raise RejectedRowsError(f"{report['rejected_time']} pings have no readable time; see {rejects_path}")
-        merge_pings(spark, typed.filter("ping_ts is not null").drop("reason", "ping_ts_text", "latitude_text", "longitude_text"), fact_path, f"{staging}/merged")
+        merge_pings(spark, gps.clean_pings(raw), fact_path, f"{staging}/merged", touched=seen.get["dates"])
     log.info("ping load report: %s", report)
     return report
 
