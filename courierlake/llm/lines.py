@@ -11,6 +11,7 @@ state back."""
 
 from __future__ import annotations
 
+import json
 import uuid
 
 import numpy as np
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from courierlake.llm.common import documents
 from courierlake.llm.cuckoo import CuckooFilter
 from courierlake.session import shared_dir
+from courierlake.sources.sinks import folder_names, table_exists
 
 MIN_CHARS = 20
 MIN_DOCS = 3
@@ -57,96 +59,133 @@ def _words(keys: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(k[:8] for k in keys), np.uint64)
 
 
+TABLES = {
+    "refs": "shard int, key binary, doc_id long",
+    "counts": "shard int, key binary, n_docs long, last_doc long",
+    "filters": "shard int, filter binary",
+}
+
+
 class LineStore:
     """Lines and the documents that hold them, in a folder of its own.
 
-    ``shards`` is fixed for the life of a store; one task handles the distinct
-    keys of one shard, so allow about a million keys a shard."""
+    Every change ends with a state file that names the tables in use, so a new
+    process goes on where the last change ended: ``LineStore(spark, root)`` opens
+    a store that is there. ``shards`` is fixed for the life of a store; one task
+    handles the distinct keys of one shard, so allow about a million keys a shard."""
+
+    def __init__(self, spark: SparkSession, root: str, shards: int = 0):
+        self.spark, self.root = spark, root
+        states = sorted(n for n in folder_names(spark, f"{root}/state") if table_exists(spark, f"{root}/state/{n}"))
+        if states:
+            saved = json.loads(spark.read.text(f"{root}/state/{states[-1]}").first()[0])
+            self.shards, self.changes, self.paths = saved["shards"], saved["changes"], saved["paths"]
+        else:
+            self.shards, self.changes, self.paths = shards, 0, {what: [] for what in TABLES}
+
+    def _table(self, what: str) -> DataFrame:
+        paths = self.paths[what]
+        return self.spark.read.schema(TABLES[what]).parquet(*paths) if paths else self.spark.createDataFrame([], TABLES[what])
+
+    @property
+    def refs(self) -> DataFrame:
+        """Each key with each document that holds it."""
+        return self._table("refs")
+
+    @property
+    def counts(self) -> DataFrame:
+        """The exact table: documents that hold a key, and the largest of them."""
+        return self._table("counts")
 
-    def __init__(self, spark: SparkSession, root: str, shards: int):
-        self.spark, self.root, self.shards = spark, root, shards
-        self.refs = spark.createDataFrame([], "shard int, key binary, doc_id long")
-        self.counts = spark.createDataFrame([], "shard int, key binary, n_docs long, last_doc long")
-        self.filters = spark.createDataFrame([], "shard int, filter binary")
+    @property
+    def filters(self) -> DataFrame:
+        return self._table("filters")
 
-    def _save(self, df: DataFrame, what: str) -> DataFrame:
-        path = f"{self.root}/{what}-{uuid.uuid4().hex[:8]}"
+    def _save(self, df: DataFrame, what: str) -> str:
+        path = f"{self.root}/{what}-{uuid.uuid4().hex}"
         df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return path
+
+    def _commit(self, **paths: list[str]) -> None:
+        self.paths, self.changes = self.paths | paths, self.changes + 1
+        state = json.dumps({"shards": self.shards, "changes": self.changes, "paths": self.paths})
+        self.spark.createDataFrame([(state,)], "value string").coalesce(1).write.text(f"{self.root}/state/{self.changes:08d}")
 
     @staticmethod
     def _count(refs: DataFrame) -> DataFrame:
         return refs.groupBy("shard", "key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
 
+    def _maybe_known(self, keys: DataFrame) -> DataFrame:
+        """``keys`` with ``known``: false where the filter rules them out."""
+
+        def ask(keys: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+            known = CuckooFilter.load(held["filter"][0]).contains(_words(keys["key"])) if len(held) and len(keys) else False
+            return keys.assign(known=known)
+
+        grouped = keys.groupBy("shard").cogroup(self.filters.groupBy("shard"))
+        return grouped.applyInPandas(ask, "shard int, key binary, n_docs long, last_doc long, known boolean")
+
+    def _grown(self, new: DataFrame, counts: DataFrame) -> DataFrame:
+        """The filters with the keys ``new``; those that get too full are built anew
+        from the exact table ``counts``."""
+
+        def grow(keys: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+            words, shard = _words(keys["key"]), (keys if len(keys) else held)["shard"].iloc[0]
+            grown = CuckooFilter.load(held["filter"][0]) if len(held) else CuckooFilter.of(words)
+            fits = not len(held) or grown.add(words)
+            return pd.DataFrame({"shard": [shard], "filter": [grown.dump() if fits else b""]})
+
+        def build(keys: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame({"shard": keys["shard"][:1], "filter": [CuckooFilter.of(_words(keys["key"])).dump()]})
+
+        grouped = new.select("shard", "key").groupBy("shard").cogroup(self.filters.groupBy("shard"))
+        grown = self.spark.read.parquet(self._save(grouped.applyInPandas(grow, TABLES["filters"]), "grown"))
+        full = grown.filter(F.length("filter") == 0).select("shard")
+        if full.isEmpty():
+            return grown
+        rebuilt = counts.join(full, "shard").select("shard", "key").groupBy("shard").applyInPandas(build, TABLES["filters"])
+        return grown.filter(F.length("filter") > 0).unionByName(rebuilt)
+
     def insert(self, docs: DataFrame, min_chars: int = MIN_CHARS) -> None:
         """Adds documents whose doc_ids the store does not hold yet. Rows with
         one doc_id count as one document."""
         shard = F.pmod(F.xxhash64("key"), F.lit(self.shards)).cast("int")
-        new = self._save(line_keys(docs, min_chars).select(shard.alias("shard"), "key", "doc_id"), "refs")
-        batch = self._count(new.distinct())
-
-        def meet(keys: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
-            """The batch's keys with the filter's verdict, and the new filter."""
-            words = _words(keys["key"])
-            if len(old):
-                held = CuckooFilter.load(old["filter"][0])
-                known = held.contains(words)
-                grown = held if held.add(words[~known]) else None
-            else:
-                known, grown = np.zeros(len(words), bool), CuckooFilter.of(words)
-            shard = (keys if len(keys) else old)["shard"].iloc[0]
-            out = keys.assign(known=known, filter=None)
-            # A full filter is left out here and built anew from the exact table.
-            return pd.concat([out, pd.DataFrame({"shard": [shard], "filter": [grown.dump() if grown else b""]})])
-
-        met = self._save(
-            batch.groupBy("shard")
-            .cogroup(self.filters.groupBy("shard"))
-            .applyInPandas(meet, "shard int, key binary, n_docs long, last_doc long, known boolean, filter binary"),
-            "batch",
-        )
-        keys = met.filter("filter is null").drop("filter")
-        # Only keys that the filter may know are compared with the exact table.
-        touched = keys.filter("known").select("shard", "key", "n_docs", "last_doc")
-        fresh = keys.filter("not known").select("shard", "key", "n_docs", "last_doc")
-        if not self.counts.isEmpty():
-            merged = self.counts.unionByName(touched).groupBy("shard", "key")
-            fresh = fresh.unionByName(merged.agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc")))
-            self.counts = self._save(fresh, "counts")
+        refs = self._save(line_keys(docs, min_chars).select(shard.alias("shard"), "key", "doc_id").distinct(), "refs")
+        batch = self._count(self.spark.read.schema(TABLES["refs"]).parquet(refs))
+        if not self.paths["counts"]:
+            counts = self._save(batch, "counts")
+            new = self.spark.read.parquet(counts)
         else:
-            self.counts = fresh
-        self.refs = self.refs.unionByName(new.distinct())
-        filters = met.filter("filter is not null").select("shard", "filter")
-        full = filters.filter(F.length("filter") == 0).select("shard")
-        if not full.isEmpty():
-            filters = filters.filter(F.length("filter") > 0).unionByName(self._built(self.counts.join(full, "shard")))
-        self.filters = filters
-
-    def _built(self, counts: DataFrame) -> DataFrame:
-        def build(keys: pd.DataFrame) -> pd.DataFrame:
-            return pd.DataFrame({"shard": keys["shard"][:1], "filter": [CuckooFilter.of(_words(keys["key"])).dump()]})
-
-        return counts.select("shard", "key").groupBy("shard").applyInPandas(build, "shard int, filter binary")
+            asked = self.spark.read.parquet(self._save(self._maybe_known(batch), "asked"))
+            # Only keys that the filter may know are compared with the exact table.
+            touched, unseen = (asked.filter(c).drop("known") for c in ("known", "not known"))
+            merged = self.counts.unionByName(touched).groupBy("shard", "key")
+            merged = merged.agg(F.sum("n_docs").alias("n_docs"), F.max("last_doc").alias("last_doc"))
+            counts = self._save(merged.unionByName(unseen), "counts")
+            # A key can look known because another one left the same tag. It is new
+            # all the same and needs a tag of its own, which stays when that one goes.
+            new = unseen.unionByName(touched.join(self.counts, ["shard", "key"], "left_anti"))
+        filters = self._save(self._grown(new, self.spark.read.parquet(counts)), "filters")
+        self._commit(refs=[*self.paths["refs"], refs], counts=[counts], filters=[filters])
 
     def delete(self, doc_ids: DataFrame) -> None:
         """Takes documents (column doc_id) back; unknown ids change nothing."""
         ids = doc_ids.select("doc_id").distinct()
-        touched = self._save(self.refs.join(ids, "doc_id").select("shard", "key").distinct(), "touched")
-        self.refs = self._save(self.refs.join(ids, "doc_id", "left_anti").select("shard", "key", "doc_id"), "refs")
-        recounted = self._count(self.refs.join(touched, ["shard", "key"], "left_semi"))
-        untouched = self.counts.join(touched, ["shard", "key"], "left_anti")
-        self.counts = self._save(untouched.unionByName(recounted), "counts")
-        gone = touched.join(self.counts, ["shard", "key"], "left_anti")
+        touched = self.spark.read.parquet(self._save(self.refs.join(ids, "doc_id").select("shard", "key").distinct(), "touched"))
+        refs = self._save(self.refs.join(ids, "doc_id", "left_anti").select("shard", "key", "doc_id"), "refs")
+        left = self.spark.read.parquet(refs)
+        recounted = self._count(left.join(touched, ["shard", "key"], "left_semi"))
+        counts = self._save(self.counts.join(touched, ["shard", "key"], "left_anti").unionByName(recounted), "counts")
+        gone = touched.join(self.spark.read.parquet(counts), ["shard", "key"], "left_anti")
 
         def leave(keys: pd.DataFrame, old: pd.DataFrame) -> pd.DataFrame:
             held = CuckooFilter.load(old["filter"][0])
             held.remove(_words(keys["key"]))
             return pd.DataFrame({"shard": old["shard"], "filter": [held.dump()]})
 
-        self.filters = self._save(
-            gone.groupBy("shard").cogroup(self.filters.groupBy("shard")).applyInPandas(leave, "shard int, filter binary"),
-            "filters",
-        )
+        grouped = gone.groupBy("shard").cogroup(self.filters.groupBy("shard"))
+        filters = self._save(grouped.applyInPandas(leave, TABLES["filters"]), "filters")
+        self._commit(refs=[refs], counts=[counts], filters=[filters])
 
     def surplus(self, min_docs: int = MIN_DOCS) -> DataFrame:
         """(doc_id, drop): the keys that each document loses, because at least
@@ -202,7 +241,10 @@ def without_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars:
         f"{shared_dir(spark)}/courierlake/lines/{uuid.uuid4().hex}",
         int(spark.conf.get("spark.sql.shuffle.partitions")),
     )
-    store.insert(docs, min_chars)
+    # In two parts: the filter spares the second most of the exact table.
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    for part in range(2):
+        store.insert(docs.filter(half == part), min_chars)
     return store.clean(docs, min_docs, min_chars)
 
 

@@ -132,6 +132,22 @@ def test_line_store_forgets_deleted_documents(spark, docs, rows, scratch_dir):
     assert all(left[s].contains(np.frombuffer(bytes(k)[:8], np.uint64)).all() for s, k, *_ in before)
 
 
+def test_line_store_with_equal_tags(spark, scratch_dir, monkeypatch):
+    """All keys leave the same tag, so the filter takes every new key for a known
+    one. The store is opened anew for each change."""
+    monkeypatch.setattr(lines, "_words", lambda keys: np.full(len(keys), 77, np.uint64))
+    text = lambda name: "\n".join(f"{name} line number {n} of this document" for n in range(2))
+    table = lambda ids, name: spark.createDataFrame([(i, text(name)) for i in ids], "doc_id long, text string")
+    lines.LineStore(spark, scratch_dir, 1).insert(table([1], "first"))
+    lines.LineStore(spark, scratch_dir).insert(table([2], "shared"))
+    lines.LineStore(spark, scratch_dir).delete(table([1], ""))
+    lines.LineStore(spark, scratch_dir).insert(table([3, 4], "shared"))
+    store = lines.LineStore(spark, scratch_dir)
+    assert sorted((r.n_docs, r.last_doc) for r in store.counts.collect()) == [(3, 4)] * 2
+    left = {r.doc_id: r.lines.dropped for r in store.clean(table([2, 3, 4], "shared")).collect()}
+    assert left == {2: 2, 3: 2, 4: 0}
+
+
 def test_cuckoo_filter():
     keys = np.random.default_rng(1).integers(0, 2**63, 20_000, dtype=np.uint64)
     held = CuckooFilter.of(keys[:10_000])
@@ -400,3 +416,18 @@ def test_revisits_without_url_and_within_a_day(spark):
     table = spark.createDataFrame(rows, "record_id long, url string, fetched_at string, status int").withColumn("headers", F.create_map().cast("map<string,string>"))
     got = revisits.resolve_revisits(table.withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))).collect()
     assert {r.record_id: r.body_record_id for r in got} == {2: None, 4: None, 6: 5, 7: 5, 9: 5, 10: 8}
+
+
+def test_quality_threshold_survives_wrong_labels(spark):
+    """Six of a hundred trusted documents are junk in truth; made up for the test."""
+    scores = [(i, 0.05 * (i % 10) / 10) for i in range(94)] + [(i, -1.0) for i in range(94, 100)]
+    scored = spark.createDataFrame(scores, "doc_id long, score double")
+    assert -0.1 < quality._threshold(scored, scored.select("doc_id")) < 0
+    assert quality._threshold(scored.limit(0), scored.select("doc_id")) == float("-inf")
+
+
+def test_parts_inside_an_article():
+    named = ["article-comments", "user-comments", "ad-slot-top", "cookie-banner", "related-posts"]
+    inside = "".join(f'<div class="{n}"><p>Not the story</p></div>' for n in named)
+    page = f'<article><p>The story</p>{inside}<p class="page-section">goes on</p></article><article class="teaser"><p>Another one</p></article>'
+    assert [text for role, text in markup.blocks(page) if role == markup.MAIN] == ["The story", "goes on"]
