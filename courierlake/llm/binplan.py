@@ -3,17 +3,16 @@
 The plan works on how many items have each length, so its cost depends on the
 capacity and not on the number of items. It follows the linear grouping
 scheme: large lengths, in falling order, are cut into groups of equal
-cardinality and rounded up to the largest of their group; configurations of
-these few sizes are chosen to fill a bin; the actual items take the places of
-their group; small items then go where they fit best."""
+cardinality and rounded up to the largest of their group; of all configurations
+of these few sizes the one that fills a bin best is taken; actual items take the
+places of their group; small items then go where they fit best."""
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from dataclasses import dataclass
 
-import numpy as np
-
 
 @dataclass
 class Placement:
@@ -53,40 +52,32 @@ class _Rest:
         return free, run
 
 
-def _configuration(sizes: np.ndarray, left: np.ndarray, capacity: int) -> dict[int, int]:
-    """Groups that fill one bin, with the largest size that is left first and
-    the best single or pair at the end. ``sizes`` fall."""
-    used: dict[int, int] = {}
-
-    def take(group: int) -> int:
-        used[group] = used.get(group, 0) + 1
-        return int(sizes[group])
-
-    free = capacity - take(int(np.flatnonzero(left)[0]))
-    while True:
-        spare = left.copy()
-        for group, n in used.items():
-            spare[group] -= n
-        fits = np.flatnonzero((spare > 0) & (sizes <= free))
-        if not len(fits):
-            return used
-        least = int(sizes[fits[-1]])
-        if free >= 3 * least:
-            free -= take(int(fits[0]))
-            continue
-        sums = sizes[fits][:, None] + sizes[fits][None, :]
-        sums[np.arange(len(fits)), np.arange(len(fits))] = np.where(spare[fits] > 1, 2 * sizes[fits], 0)
-        sums[sums > free] = 0
-        a, b = np.unravel_index(int(sums.argmax()), sums.shape)
-        if sums[a, b] > sizes[fits[0]]:
-            take(int(fits[a]))
-            take(int(fits[b]))
-        else:
-            take(int(fits[0]))
-        return used
-
-
-def plan(lengths: dict[int, int], capacity: int, groups: int = 256, small: int = 16) -> tuple[list[Placement], int]:
+def _configuration(sizes: list[int], left: list[int], capacity: int) -> list[int]:
+    """The groups, with repeats, that fill one bin best: the largest size and,
+    of all sums of the others, the one that leaves least room. ``sizes`` fall and
+    each has ``left`` items, one at least. Sets of reachable sums are the bits of
+    whole numbers, so all of them are tried at once."""
+    free = capacity - sizes[0]
+    spare = [left[0] - 1, *left[1:]]
+    within = (1 << (free + 1)) - 1
+    reached = [1]  # by group, the smallest size first
+    for size, n in zip(reversed(sizes), reversed(spare)):
+        sums = reached[-1]
+        for _ in range(min(n, free // size)):
+            sums |= (sums << size) & within
+        reached.append(sums)
+    chosen = [0]
+    rest = reached.pop().bit_length() - 1
+    for group, (size, n) in enumerate(zip(sizes, spare)):
+        # Larger sizes first: small ones are more useful later.
+        others = reached.pop()
+        times = next(k for k in range(min(n, rest // size), -1, -1) if others >> (rest - k * size) & 1)
+        chosen += [group] * times
+        rest -= times * size
+    return chosen
+
+
+def plan(lengths: dict[int, int], capacity: int, groups: int = 64, small: int = 64) -> tuple[list[Placement], int]:
     """``lengths``: items by length (1 to ``capacity``) -> placements and the
     number of bins. Items up to ``capacity // small`` long are small."""
     placed: list[Placement] = []
@@ -98,53 +89,50 @@ def plan(lengths: dict[int, int], capacity: int, groups: int = 256, small: int =
         placed.append(Placement(length, next_item[length], count, at, offset))
         next_item[length] += count
 
-    large = sorted((n for n in lengths if n > capacity // small and lengths[n]), reverse=True)
-    total = sum(lengths[n] for n in large)
-    each = max(1, -(-total // groups))
-    members: list[list[list[int]]] = []  # by group: [length, items left]
+    left = {n: lengths[n] for n in sorted(lengths, reverse=True) if n > capacity // small and lengths[n]}
+    each = -(-sum(left.values()) // groups)
+    members: list[list[int]] = []  # lengths of each group, falling
     room = 0
-    for n in large:
-        count = lengths[n]
-        while count:
-            if not room:
-                members.append([])
-                room = each
-            part = min(count, room)
-            members[-1].append([n, part])
-            room -= part
-            count -= part
-    sizes = np.array([g[0][0] for g in members], np.int64)
-    left = np.array([sum(c for _, c in g) for g in members], np.int64)
-    while left.any():
-        used = _configuration(sizes, left, capacity)
-        times = min(int(left[g]) // n for g, n in used.items())
-        for g, n in used.items():
-            left[g] -= n * times
-        while times:
-            # As many bins as take the same actual lengths.
-            picks, run = [], times
-            for g, n in used.items():
-                if members[g][0][1] >= n:
-                    run = min(run, members[g][0][1] // n)
-                    picks += [(g, members[g][0][0])] * n
-                else:  # the last items of one length share a bin with the next
-                    run, need = 1, n
-                    for length, count in members[g]:
-                        picks += [(g, length)] * min(need, count)
-                        need -= min(need, count)
-                        if not need:
-                            break
-            offset = 0
-            for g, length in picks:
-                place(length, run, bins, offset)
-                offset += length
-                entry = next(m for m in members[g] if m[0] == length)
-                entry[1] -= run
-            for g in used:
-                members[g] = [m for m in members[g] if m[1]]
-            rest.put(capacity - offset, (bins, run))
-            bins += run
-            times -= run
+    for n, count in left.items():
+        if room <= 0:
+            members.append([])
+            room = each
+        members[-1].append(n)
+        room -= count
+    rising = sorted(left)
+    while left:
+        # A group is as long as the longest item that it still has.
+        chosen = _configuration([g[0] for g in members], [sum(left[n] for n in g) for g in members], capacity)
+        picks: Counter[int] = Counter()
+        free = capacity
+        for group in chosen[:-1]:
+            length = next(n for n in members[group] if left[n] > picks[n])
+            picks[length] += 1
+            free -= length
+        # Actual items are shorter than their group: the last places go to the
+        # longest ones that fit.
+        at = bisect_right(rising, free)
+        while at:
+            length = rising[at - 1]
+            if left[length] > picks[length]:
+                picks[length] += 1
+                free -= length
+                at = bisect_right(rising, free, hi=at)
+            else:
+                at -= 1
+        run = min(left[n] // times for n, times in picks.items())
+        offset = 0
+        for length in picks.elements():
+            place(length, run, bins, offset)
+            offset += length
+        rest.put(free, (bins, run))
+        bins += run
+        for length, times in picks.items():
+            left[length] -= run * times
+            if not left[length]:
+                del left[length]
+                rising.remove(length)
+        members = [kept for g in members if (kept := [n for n in g if n in left])]
     little = sorted((n for n in lengths if n <= capacity // small and lengths[n]), reverse=True)
     ahead = sum(n * lengths[n] for n in little)
     for n in little:
