@@ -11,6 +11,9 @@ merely follows the same pattern does not."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,10 +62,14 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, BLANKS), "")
 
 
-def windows(texts: DataFrame, key: str, window: int) -> DataFrame:
+def windows(texts: DataFrame, key: str, window: int, telling: bool = False) -> DataFrame:
     """(key, n_windows, at, hash, slots): one row per window of plain words,
     without slots, and one more per window with placeholders, whose ``slots``
-    are hashes of the words behind them and NULL elsewhere."""
+    are hashes of the words behind them and NULL elsewhere.
+
+    A template of placeholders alone would match every table of numbers, so it
+    gets no row. With ``telling``, windows of nothing but numbers and names are left
+    out and not counted, unless the text has no others."""
     hashes = lambda text: F.transform(_words(text), lambda w: F.xxhash64(w))
     plain = texts.select(F.col(key), _plain(F.col("text")).alias("plain"))
     both = plain.select(key, hashes(F.lower("plain")).alias("words"), hashes(_template(F.col("plain"))).alias("template"))
@@ -76,11 +83,17 @@ def windows(texts: DataFrame, key: str, window: int) -> DataFrame:
     def slots(i: Column) -> Column:
         return F.array(*[F.when(t != w, w) for t, w in zip(part("template", i), part("words", i))])
 
+    def has_words(i: Column) -> Column:
+        return reduce(or_, [t == w for t, w in zip(part("template", i), part("words", i))])
+
     every = F.when(n > 0, F.transform(F.sequence(F.lit(0), F.greatest(n, F.lit(1)) - 1), at))
     kept = both.select(key, "words", "template", n.alias("n_windows"), every.alias("every"))
+    if telling:
+        some = F.filter("every", lambda e: has_words(e["at"]))
+        kept = kept.withColumn("every", F.when(F.size(some) > 0, some).otherwise(F.col("every"))).withColumn("n_windows", F.size("every"))
     none = F.lit(None).cast("array<bigint>")
     same = F.transform("every", lambda e: F.struct(e["at"].alias("at"), e["plain"].alias("hash"), none.alias("slots")))
-    open_ = F.filter("every", lambda e: e["plain"] != e["template"])
+    open_ = F.filter("every", lambda e: (e["plain"] != e["template"]) & has_words(e["at"]))
     alike = F.transform(open_, lambda e: F.struct(e["at"].alias("at"), e["template"].alias("hash"), slots(e["at"]).alias("slots")))
     # The outer form keeps Spark from checking the arrays' size in a filter,
     # which would compute them twice.
@@ -95,11 +108,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_share
     share (of the item's windows), reworded (true if some of these windows are
     there only with other words behind the placeholders).
 
-    Windows with the same plain words always count. Those that match through
+    Windows with the same plain words count, numbers among words included. Those that match through
     placeholders count where the whole occurrence is consistent. Items or
     documents that are NULL, empty or shorter than a window match nothing.
     Repeated documents and items count once. Either table may be empty."""
-    asked = windows(benchmark.select("item_id", "text").distinct(), "item_id", window).select(
+    asked = windows(benchmark.select("item_id", "text").distinct(), "item_id", window, telling=True).select(
         "item_id", "n_windows", F.col("at").alias("item_at"), "hash", F.col("slots").alias("item_slots")
     )
     found = (
