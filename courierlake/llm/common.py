@@ -13,6 +13,10 @@ from courierlake.session import ensure_checkpoint_dir, shared_dir
 BLANKS = r"[\x20\x09-\x0D]+"
 
 
+# Neighbouring whole numbers that are numbered by one task.
+ORDER_RANGE = 64
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
@@ -41,17 +45,26 @@ def written(df: DataFrame, what: str) -> DataFrame:
 
 
 def numbered(df: DataFrame, group: str, order: str | None, ties: list[str], out: str) -> DataFrame:
-    """Adds ``out``: 0, 1, ... within ``group`` by rising ``order``, then in any
+    """Adds ``out``: 0, 1, ... within ``group`` by rising ``order`` (a number), then in any
     fixed order. A group can hold very many rows, so it is split by ``order``
     and a hash of ``ties``; the parts are numbered on their own, and each
     starts where those before it end."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, *([order] if order else []), "_part"]
     split = df.withColumn("_part", F.pmod(F.xxhash64(*ties), F.lit(parts)))
-    before = Window.partitionBy(group).orderBy(*keys[1:]).rowsBetween(Window.unboundedPreceding, -1)
-    begins = split.groupBy(*keys).agg(F.count("*").alias("_n")).select(
-        *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_begin")
-    )
+    before = lambda *within: Window.partitionBy(*within).rowsBetween(Window.unboundedPreceding, -1)
+    sum_before = lambda window: F.coalesce(F.sum("_n").over(window), F.lit(0))
+    begins = split.groupBy(*keys).agg(F.count("*").alias("_n"))
+    if order:
+        # Many different values: ranges of them are summed first.
+        begins = begins.withColumn("_range", F.floor(F.col(order) / ORDER_RANGE))
+        ranges = begins.groupBy(group, "_range").agg(F.sum("_n").alias("_n"))
+        ranges = ranges.select(group, "_range", sum_before(before(group).orderBy("_range")).alias("_base"))
+        inside = sum_before(before(group, "_range").orderBy(*keys[1:]))
+        begins = begins.withColumn("_inside", inside).join(ranges, [group, "_range"])
+        begins = begins.select(*keys, (F.col("_base") + F.col("_inside")).alias("_begin"))
+    else:
+        begins = begins.select(*keys, sum_before(before(group).orderBy("_part")).alias("_begin"))
     return (
         split.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*ties)))
         .join(begins, keys)

@@ -8,14 +8,15 @@ parallel, and the number says whether a row leaves and where to."""
 
 from __future__ import annotations
 
+import heapq
 import uuid
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courierlake.llm.common import documents, numbered
-from courierlake.llm.flow import min_cost_flow
+from courierlake.llm.common import cut, documents, numbered
 from courierlake.session import shared_dir
 
 SHARDS = 24
@@ -38,67 +39,52 @@ class Block:
     slot: int
 
 
-def transfers(rows: dict[int, int], leave_bytes: dict[int, tuple[float, float, float]], shards: int) -> list[Block]:
-    """``rows`` by old shard; ``leave_bytes``: bytes a row, on average, of the
-    rows that a shard must give, of the next one, and of all others."""
-    total = sum(rows.values())
-    least, more = divmod(total, shards)
-    arcs: list[tuple] = []
+def transfers(rows: dict[int, int], next_bytes: dict[int, int], shards: int) -> list[Block]:
+    """The cheapest flow of rows from old to new shards. ``rows`` by old shard;
+    ``next_bytes``: the size of the row that a shard gives next, once it has given
+    all that it must.
+
+    All moves pass one hub between the old and the new shards, so a cheapest path
+    starts at the old shard whose next row is smallest, and a heap finds it. Every
+    shard may keep one row more than the least; where too many want to, those with
+    the smallest next rows give it."""
+    least, more = divmod(sum(rows.values()), shards)
+    full = [old for old, n in rows.items() if old < shards and n > least]
+    giving = set(heapq.nsmallest(max(0, len(full) - more), full, key=lambda old: (next_bytes[old], old)))
+    larger = set(full) - giving
+    others = (new for new in range(shards) if rows.get(new, 0) <= least)
+    larger.update(islice(others, more - len(larger)))
+    blocks, targets = [], []
     for old, n in rows.items():
-        must = max(0, n - least - 1) if old < shards else n
-        a, b, c = leave_bytes[old]
-        arcs.append(("rows", ("old", old), n, 0.0))
-        if old < shards:
-            arcs.append((("old", old), ("new", old), n, 0.0))
-        arcs += [(("old", old), "moved", must, a), (("old", old), "moved", min(1, n - must), b), (("old", old), "moved", max(0, n - must - 1), c)]
+        keeps = min(n, least + (old in larger)) if old < shards else 0
+        if keeps:
+            blocks.append(Block(old, n - keeps, n, old, 0))
     for new in range(shards):
-        arcs += [("moved", ("new", new), total, 0.0), (("new", new), "full", least, 0.0), (("new", new), "more", 1, 0.0)]
-    arcs += [("more", "full", more, 0.0)]
-    flow = min_cost_flow(arcs, "rows", "full")
-    gives = dict.fromkeys(rows, 0)
-    takes = dict.fromkeys(range(shards), 0)
-    for (a, b, _, _), units in zip(arcs, flow):
-        if b == "moved":
-            gives[a[1]] += units
-        elif a == "moved":
-            takes[b[1]] += units
-    blocks, slot = [], {}
+        n, room = rows.get(new, 0), least + (new in larger)
+        if n < room:
+            targets.append([new, n, room])
     for old, n in rows.items():
-        if n > gives[old]:
-            blocks.append(Block(old, gives[old], n, old, 0))
-        slot[old] = n - gives[old]
-    targets = [s for s, n in takes.items() if n]
-    for old, n in gives.items():
-        first = 0
-        while first < n:
-            to = targets[-1]
-            part = min(n - first, takes[to])
-            blocks.append(Block(old, first, first + part, to, slot.get(to, 0)))
-            slot[to] = slot.get(to, 0) + part
+        first, leaving = 0, n - (min(n, least + (old in larger)) if old < shards else 0)
+        while first < leaving:
+            new, slot, room = targets[-1]
+            part = min(leaving - first, room - slot)
+            blocks.append(Block(old, first, first + part, new, slot))
             first += part
-            takes[to] -= part
-            if not takes[to]:
+            targets[-1][1] += part
+            if slot + part == room:
                 targets.pop()
     return blocks
 
 
 def plan(sizes: DataFrame, shards: int) -> list[Block]:
-    """``sizes`` (old, size) -> blocks. Three numbers for each old shard reach
+    """``sizes`` (old, size) -> blocks. Two numbers for each old shard reach
     the driver."""
-    by_size = sizes.groupBy("old", "size").agg(F.count("*").alias("n"))
-    rising = Window.partitionBy("old").orderBy("size")
-    by_size = by_size.withColumn("upto", F.sum("n").over(rising)).withColumn("n_old", F.sum("n").over(Window.partitionBy("old")))
+    by_size = cut(sizes.groupBy("old", "size").agg(F.count("*").alias("n")))
     rows = {r["old"]: r["n"] for r in by_size.groupBy("old").agg(F.sum("n").alias("n")).collect()}
-    least = sum(rows.values()) // shards
-    must = F.when(F.col("old") < shards, F.greatest(F.col("n_old") - least - 1, F.lit(0))).otherwise(F.col("n_old"))
-    given = F.greatest(F.least("upto", must) - (F.col("upto") - F.col("n")), F.lit(0))
-    next_one = F.min(F.when(F.col("upto") > must, F.col("size")))
-    costs = by_size.groupBy("old").agg(
-        (F.sum(given * F.col("size")) / F.greatest(F.sum(given), F.lit(1))).alias("must"),
-        F.coalesce(next_one, F.lit(0)).alias("next"),
-        F.max("size").alias("rest"),
-    )
-    return transfers(rows, {r["old"]: (r["must"], float(r["next"]), float(r["rest"])) for r in costs.collect()}, shards)
+    must = F.greatest(F.sum("n").over(Window.partitionBy("old")) - sum(rows.values()) // shards - 1, F.lit(0))
+    upto = F.sum("n").over(Window.partitionBy("old").orderBy("size"))
+    after = by_size.select("old", "size", must.alias("must"), upto.alias("upto")).filter("old < {0} and upto > must".format(shards))
+    return transfers(rows, {r["old"]: r["size"] for r in after.groupBy("old").agg(F.min("size").alias("size")).collect()}, shards)
 
 
 def reshard(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -124,9 +110,11 @@ def reshard(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
 def rewrite(rows: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:
     """Writes the resharded rows to ``path``, one folder for each shard, and
     reads them back."""
-    reshard(rows, shards).write.partitionBy("shard").parquet(path)
-    spark = rows.sparkSession
-    return spark.read.parquet(path)
+    placed = reshard(rows, shards)
+    # Few files for each shard; Spark splits those that are too large for a task.
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    # An empty table leaves no file to take the schema from.
+    return rows.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def files_as_shards(table: DataFrame) -> DataFrame:

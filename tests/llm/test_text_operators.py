@@ -3,8 +3,10 @@ Texts, addresses and numbers are made up for the tests."""
 
 from __future__ import annotations
 
+import bisect
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -16,7 +18,6 @@ from pyspark.sql import functions as F
 
 from courierlake.llm import binplan, leaks, lines, markup, packing, pages, personal, quality, resharding, revisits, simhash, tokencounts
 from courierlake.llm.cuckoo import CuckooFilter
-from courierlake.llm.flow import min_cost_flow
 
 WORDS = "river stone the of and market quiet Lamp green seven turn over bridge night small paper".split()
 ODD = [None, "", " \n\t ", "ü" * 30, "x" * 50_000, "one", "a b c", "tie tie tie tie tie tie"]
@@ -176,6 +177,18 @@ def test_bin_plan_places_every_item_once(lengths):
     assert len(room) == bins <= least * 1.02 + 1
 
 
+def test_bin_plan_needs_no_more_bins_than_best_fit():
+    """Lengths with a long tail, as documents have."""
+    rng = random.Random(4)
+    items = sorted((min(4096, int(rng.lognormvariate(6, 1.2)) + 1) for _ in range(4000)), reverse=True)
+    room: list[int] = []
+    for n in items:
+        at = bisect.bisect_left(room, n)
+        free = room.pop(at) if at < len(room) else 4096
+        bisect.insort(room, free - n)
+    assert binplan.plan(dict(collections.Counter(items)), 4096)[1] <= len(room)
+
+
 def test_word_ids_equal_those_of_whole_texts():
     """Random characters, made up to hit case, symbols, blanks and accents."""
     with open(packing.vocabulary_file(), encoding="utf-8") as f:
@@ -270,6 +283,18 @@ def test_copied_question_with_one_changed_number_is_found(spark):
     assert got == {1: (pytest.approx((n - 4) / n), False), 2: (1.0, False)}
 
 
+def test_tables_of_numbers_match_only_the_same_numbers(spark):
+    item = "Add up these numbers and name the sum: " + " ".join(map(str, range(100, 160)))
+    items = spark.createDataFrame([(1, item), (2, "7 8 9 10 11 12 13")], "item_id long, text string")
+    reworded = item.replace("1", "3")
+    texts = [" ".join(map(str, range(3000))), " ".join(map(str, range(5000, 9000))), reworded, item]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = leaks.windows(docs, "doc_id", 5).filter("slots is not null and doc_id < 2")
+    assert found.count() == 0
+    got = {(r.doc_id, r.item_id): r.reworded for r in leaks.leaks(docs, items).collect()}
+    assert got == {(0, 2): False, (2, 1): True, (3, 1): False}
+
+
 def test_words_before_a_question_do_not_change_it(spark):
     """The questions are made up."""
     sums = "Tom has 3 apples. Tom buys 4 more apples at the market. How many apples are now in the basket?"
@@ -352,8 +377,6 @@ def test_article_text_stays_whatever_its_parts_are_called():
 
 
 def test_flow_and_resharding(spark, docs, rows, none, scratch_dir):
-    arcs = [("s", "a", 3, 0), ("s", "b", 3, 2), ("a", "t", 2, 5), ("b", "t", 3, 1), ("a", "b", 2, 1)]
-    assert min_cost_flow(arcs, "s", "t") == [3, 2, 2, 3, 1]
     size = {i: len((t or "").encode()) + 8 for i, t in rows}
     old = {i: (0, 0, 0, 1, 1, 7, 2)[i % 7] for i, _ in rows}
     named = docs.withColumn("old", F.element_at(F.array(*[F.lit(x) for x in (0, 0, 0, 1, 1, 7, 2)]), (F.col("doc_id") % 7 + 1).cast("int")))
@@ -366,9 +389,34 @@ def test_flow_and_resharding(spark, docs, rows, none, scratch_dir):
     moved = sum(size[r.doc_id] for r in got if r.shard != old[r.doc_id])
     least, more = divmod(len(rows), 4)
     leaving = [sorted(size[i] for i in old if old[i] == s) for s in range(4)]
-    options = [sum(sum(x[: max(0, len(x) - least - (s in extra))]) for s, x in enumerate(leaving)) for extra in __import__("itertools").combinations(range(4), more)]
+    options = [sum(sum(x[: max(0, len(x) - least - (s in extra))]) for s, x in enumerate(leaving)) for extra in itertools.combinations(range(4), more)]
     assert moved == min(options) + sum(size[i] for i in old if old[i] == 7)
-    assert resharding.reshard(none.withColumn("old", F.lit(1))).count() == 0
+    empty = none.withColumn("old", F.lit(1))
+    assert resharding.reshard(empty).count() == 0
+    assert resharding.rewrite(empty, f"{scratch_dir}/empty").select("doc_id", "shard", "slot").collect() == []
+
+
+def test_transfers_move_the_fewest_bytes():
+    """Against every choice of the shards that end up one row larger."""
+    rng = random.Random(3)
+    for _ in range(300):
+        shards = rng.randrange(1, 6)
+        sizes = {old: sorted(rng.randrange(1, 9) for _ in range(rng.randrange(1, 9))) for old in rng.sample(range(8), rng.randrange(1, 7))}
+        least, more = divmod(sum(map(len, sizes.values())), shards)
+        ahead = {old: s[max(0, len(s) - least - 1)] for old, s in sizes.items() if old < shards}
+        blocks = resharding.transfers({old: len(s) for old, s in sizes.items()}, ahead, shards)
+        slots = collections.defaultdict(list)
+        for b in blocks:
+            slots[b.shard] += range(b.slot, b.slot + b.last - b.first)
+        assert sorted(len(slots[s]) for s in range(shards)) == [least] * (shards - more) + [least + 1] * more
+        assert all(sorted(x) == list(range(len(x))) for x in slots.values())
+        taken = sorted((b.old, i) for b in blocks for i in range(b.first, b.last))
+        assert taken == [(old, i) for old in sorted(sizes) for i in range(len(sizes[old]))]
+        moved = sum(sum(sizes[b.old][b.first : b.last]) for b in blocks if b.shard != b.old)
+        cost = lambda larger: sum(sum(s[: len(s) - least - (old in larger)] if len(s) > least + (old in larger) else []) if old < shards else sum(s) for old, s in sizes.items())
+        assert moved == min(map(cost, itertools.combinations(range(shards), more)))
+    many = {old: 50 + old % 7 for old in range(100_000)}
+    assert len(resharding.transfers(many, dict.fromkeys(many, 10), 90_000)) < 300_000
 
 
 def test_revisits(spark):
