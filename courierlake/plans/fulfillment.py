@@ -94,3 +94,9 @@ def demand_forecast_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Staged(spark, tables_dir)
     placed = fulfillment.with_area(s.fulfillment.filter("placed_ts is not null"), s.t.area_spellings)
     return forecasts.demand_forecast(placed, AS_OF - dt.timedelta(days=28), AS_OF - dt.timedelta(days=1))
+
+
+def delivery_eta_promise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delivery time to promise when an order is placed, over the last four
+    weeks."""
+    return forecasts.delivery_promises(Staged(spark, tables_dir).fulfillment, AS_OF - dt.timedelta(days=28))

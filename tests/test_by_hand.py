@@ -143,6 +143,30 @@ def test_first_month_and_who_left(spark):
 # --- forecasts -----------------------------------------------------------------------
 
 
+def test_promises_rest_on_earlier_days(spark):
+    rng = random.Random(6)
+    first = dt.date(2025, 9, 20)
+    orders = []
+    for i in range(3000):
+        placed = dt.datetime(2025, 8, 1, tzinfo=dt.UTC) + dt.timedelta(minutes=rng.randrange(55 * 1440))
+        vendor = rng.choice([1, 2, 3, None])
+        took = rng.choice([None, 30.0 + 10 * (vendor == 1) + rng.randrange(20)])
+        orders.append((i, vendor, placed, took and placed + dt.timedelta(minutes=took), took))
+    schema = "order_id long, vendor_id long, placed_ts timestamp, delivered_ts timestamp, delivery_cycle_minutes double"
+    run = lambda rows: {r.order_id: r for r in forecasts.delivery_promises(spark.createDataFrame(rows, schema), first).collect()}
+    got = run(orders)
+    assert set(got) == {o[0] for o in orders if o[2].date() >= first}
+    slow, others = ([got[o[0]].promised_eta_minutes for o in orders if o[0] in got and (o[1] == 1) == x] for x in (True, False))
+    assert min(slow) > max(others) - 3 and sum(slow) / len(slow) > sum(others) / len(others) + 5
+    # Another course of everything that ends on or after a day leaves its promises.
+    day = dt.datetime(2025, 9, 21, tzinfo=dt.UTC)
+    changed = run([o if o[3] and o[3] < day else (*o[:3], day + dt.timedelta(days=9), 12960.0) for o in orders if o[2] < day + dt.timedelta(days=1)])
+    assert len(changed) > 50 and all(r.promised_eta_minutes == pytest.approx(got[i].promised_eta_minutes) for i, r in changed.items())
+    # Alone, a vendor's order is promised the plain median of the days before.
+    sole = [(1, 5, at(0), at(31), 31.0), (2, 5, at(0), at(35), 35.0), (3, 5, day, None, None), (4, 5, day + dt.timedelta(days=40), None, None)]
+    assert {i: r.promised_eta_minutes for i, r in run(sole).items()} == {3: 33.0, 4: 45.0}
+
+
 def test_later_orders_do_not_change_a_forecast(spark):
     rng = random.Random(5)
     first, last = dt.date(2025, 9, 20), dt.date(2025, 9, 22)
