@@ -111,8 +111,7 @@ def rewrite(rows: DataFrame, path: str, shards: int = SHARDS) -> DataFrame:
     """Writes the resharded rows to ``path``, one folder for each shard, and
     reads them back."""
     placed = reshard(rows, shards)
-    # Few files for each shard; Spark splits those that are too large for a task.
-    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    placed.write.partitionBy("shard").parquet(path)
     # An empty table leaves no file to take the schema from.
     return rows.sparkSession.read.schema(placed.schema).parquet(path)
 
