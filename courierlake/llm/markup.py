@@ -42,9 +42,13 @@ OTHER_ARTICLES = set("card comment comments promo recommended related reply teas
 KEPT_TAGS = set("header h1 h2 h3 h4 h5 h6".split())
 
 
+def _words(name: str) -> set[str]:
+    return {w.lower() for w in _WORD.findall(name)}
+
+
 def _is_part(name: str, known: set[str]) -> bool:
     """True if the whole of one class or id names a ``known`` part."""
-    words = {w.lower() for w in _WORD.findall(name)}
+    words = _words(name)
     return bool(words & known) and words <= known | PART_WORDS
 
 
@@ -63,7 +67,9 @@ def _role(tag: str, attributes: str, inside_main: bool) -> str | None:
     elif inside_main:
         if tag not in KEPT_TAGS and any(_is_part(n, ARTICLE_NAMES) for n in single):
             return APART
-    elif tag not in ("body", "html", "main") and {w.lower() for n in names for w in _WORD.findall(n)} & APART_NAMES:
+        if tag not in KEPT_TAGS and any(_words(n) & ARTICLE_NAMES for n in single):
+            return OTHER  # "social-history" or "acme-social"?
+    elif tag not in ("body", "html", "main") and any(_words(n) & APART_NAMES for n in names):
         return APART
     if tag in ("article", "main") or any(n.lower() in MAIN_NAMES for n in names):
         return MAIN
@@ -73,7 +79,7 @@ def _role(tag: str, attributes: str, inside_main: bool) -> str | None:
 def blocks(html: str | None) -> list[tuple[str, str]]:
     """(role, text) of every text block in page order. The role is MAIN in the
     article, APART in menus, adverts, forms and the like, OTHER where the
-    markup leaves it open. References are decoded after the tags are found,
+    markup leaves it open, in the article or outside. References are decoded after the tags are found,
     and white space becomes one blank. Scripts, styles and comments have no
     text; unclosed elements end with the page."""
     out: list[tuple[str, str]] = []
@@ -112,7 +118,7 @@ def blocks(html: str | None) -> list[tuple[str, str]]:
             if tag == "p" and depth and depth[-1] == "p":
                 depth.pop()
             depth.append(tag)
-            new = None if role == APART else _role(tag, found[4], role == MAIN)
+            new = None if role == APART else _role(tag, found[4], any(r == MAIN for r, _ in open_tags))
             if new and new != role:
                 end_block()
                 role = new

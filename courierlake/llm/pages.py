@@ -1,11 +1,13 @@
 """Main text of web pages, with the help of the other pages of their host.
 
 The markup settles most blocks: text in the article is kept, text in menus,
-adverts and the like goes. For blocks that it leaves open, the host decides.
+adverts and the like goes. For blocks that it leaves open, on pages with an
+article as on others, the host decides.
 The token streams of a host's pages, without their articles, form a suffix
 array as far as equal runs of eight tokens matter: every suffix has a key made
 of its first eight tokens by doubling (one, two, four, eight), and sorting by
-(host, key) puts equal runs next to each other. Runs found on at least three
+(host, key) puts equal runs next to each other. A longer repeat is a chain of
+such runs, so its whole length is found. Runs found on at least three
 different pages are boilerplate. Blocks that they mostly cover are removed,
 and the blocks unique to a page stay.
 
@@ -108,7 +110,8 @@ def _covered(found: DataFrame, repeated: DataFrame) -> DataFrame:
 
 
 def unique_text(roles: pd.Series, texts: pd.Series, starts: pd.Series) -> pd.Series:
-    """The open blocks of a page that boilerplate runs do not mostly cover."""
+    """The article and the open blocks of a page that boilerplate runs do not
+    mostly cover, in page order."""
     out = []
     for role, text, start in zip(roles, texts, starts):
         words = [len(t.split()) if r != MAIN else 0 for r, t in zip(role, text)]
@@ -117,26 +120,27 @@ def unique_text(roles: pd.Series, texts: pd.Series, starts: pd.Series) -> pd.Ser
             covered[at : at + RUN] = True
         ends = np.cumsum(words)
         kept = [
-            t for r, t, n, end in zip(role, text, words, ends) if r == OTHER and covered[end - n : end].sum() < MIN_COVER * n
+            t
+            for r, t, n, end in zip(role, text, words, ends)
+            if r == MAIN or r == OTHER and covered[end - n : end].sum() < MIN_COVER * n
         ]
         out.append(" ".join(kept))
     return pd.Series(out, dtype=object)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
-    """One row per page row: page_id, url, text. A page with an article gives
-    the article; one without gives its open blocks except the host's
-    boilerplate.
+    """One row per page row: page_id, url, text: the article and all open blocks
+    except the host's boilerplate.
 
     A NULL or empty page has an empty text; pages without a host form one host.
     Nothing is cut for length; other columns are ignored; an empty table gives
     an empty result."""
     found = written(parsed(pages), "pages")
     found = found.withColumn("uid", F.xxhash64("page_id", "url", "texts"))
-    has_article = F.array_contains("roles", MAIN)
+    is_open = F.array_contains("roles", OTHER)
     article = F.transform(F.filter(F.arrays_zip("roles", "texts"), lambda b: b["roles"] == MAIN), lambda b: b["texts"])
-    settled = found.filter(has_article).select("page_id", "url", F.array_join(article, " ").alias("text"))
-    unsettled = found.filter(~has_article)
+    settled = found.filter(~is_open).select("page_id", "url", F.array_join(article, " ").alias("text"))
+    unsettled = found.filter(is_open)
     starts = _covered(unsettled, boilerplate(found))
     judged = unsettled.join(starts, "uid", "left").select("page_id", "url", F.pandas_udf(unique_text, "string")("roles", "texts", "starts").alias("text"))
     return settled.unionByName(judged)

@@ -479,3 +479,39 @@ def test_parts_inside_an_article():
     inside = "".join(f'<div class="{n}"><p>Not the story</p></div>' for n in named)
     page = f'<article><p>The story</p>{inside}<p class="page-section">goes on</p></article><article class="teaser"><p>Another one</p></article>'
     assert [text for role, text in markup.blocks(page) if role == markup.MAIN] == ["The story", "goes on"]
+
+
+def test_repeats_of_the_host_decide_on_pages_with_an_article(spark):
+    """Compared with a plain suffix array: sorted suffixes, neighbours' common heads."""
+    rng = random.Random(5)
+    say = lambda n: " ".join(f"{rng.choice(WORDS)}{rng.randrange(500)}" for _ in range(n))
+    bar, offer = say(20), say(11)
+    table, open_blocks = [], {}
+    for k in range(6):
+        lead, aside = say(12), say(9)
+        outside = [lead, bar] if k else [lead, bar + " " + say(30)]
+        inside = [aside, offer]
+        html = "".join(f"<div>{t}</div>" for t in outside) + f"<article><p>Story {k} {offer}</p>"
+        html += "".join(f'<div class="acme-social">{t}</div>' for t in inside) + "<p>ends</p></article>"
+        table.append((k, f"http://a.org/{k}", html))
+        open_blocks[k] = (outside, inside)
+    suffixes = sorted(
+        (words[i:], k, i) for k, (o, n) in open_blocks.items() for words in [" ".join(o + n).lower().split()] for i in range(len(words))
+    )
+    covered = collections.defaultdict(set)
+    for n, (head, k, i) in enumerate(suffixes):
+        for length in range(len(head), 7, -1):
+            near = [s for s in suffixes[max(0, n - 6) : n + 7] if s[0][:length] == head[:length]]
+            if len({page for _, page, _ in near}) >= 3:
+                covered[k].update(range(i, i + length))
+                break
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(table, "page_id long, url string, html string")).collect()}
+    for k, (outside, inside) in open_blocks.items():
+        at, kept = 0, []
+        for t in outside + inside:
+            n = len(t.split())
+            kept.append(t if len(covered[k] & set(range(at, at + n))) < n / 2 else "")
+            at += n
+        want = [*kept[:2], f"Story {k} {offer}", *kept[2:], "ends"]
+        assert got[k] == " ".join(t for t in want if t)
+        assert kept[0] and kept[2] and not kept[3] and bool(kept[1]) == (k == 0)
