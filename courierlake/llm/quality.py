@@ -4,7 +4,11 @@ Words and neighbouring word pairs are hashed into a fixed number of buckets.
 Two multinomials over the buckets, one of trusted documents and one of the
 whole corpus, give each bucket a log-likelihood ratio; a document's score is
 the mean over its n-grams, so length does not matter. Every document is held
-against one threshold: no sampling, the same answer in every run."""
+against one threshold: no sampling, the same answer in every run.
+
+All trusted documents count, in the model and in the threshold. Documents are
+dealt into a few folds by their id, and each is scored by a model of the trusted
+documents of the other folds, so none is judged by a model that has seen it."""
 
 from __future__ import annotations
 
@@ -14,13 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierlake.llm.common import cut, documents, words_of
+from courierlake.operators.broadcasting import broadcast_if_small
 
 BUCKETS = 1 << 14
-# Labelled rows that train the filter, at most; those with the smallest hashes.
-MAX_LABELLED = 20_000
+FOLDS = 4
+# Trusted ids up to this number go to every task (some 16 MB); more are joined
+# by a shuffle.
+MAX_BROADCAST = 1_000_000
+# Ranks of the threshold's quantiles are exact up to one part in this many.
+RANKS = 100_000
 # Weight of the corpus distribution in the trusted one, in n-grams.
 PRIOR = 100_000
-# The threshold lies below the scores of held-out trusted documents, by this
+# The threshold lies below the scores of trusted documents, by this
 # part of the distance from their median to their lowest, where "lowest" leaves
 # out one in ten: labels can be wrong.
 MARGIN = 1.0
@@ -71,34 +80,44 @@ def _repeated_words(df: DataFrame) -> DataFrame:
     return df.withColumn("n_repeat_words", F.coalesce(total, F.lit(0).cast("long")))
 
 
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int")
+
+
 def _fit(docs: DataFrame, trusted: DataFrame) -> list[float]:
-    """Log-likelihood ratio of each bucket. ``trusted`` (doc_id) is bounded by
-    ``MAX_LABELLED``; both distributions count all words of their texts. The
-    trusted one is smoothed towards the corpus, so n-grams that no trusted
-    document shows say little unless the corpus has many of them."""
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted.withColumn("good", F.lit(1))), "doc_id", "left")
+    """Log-likelihood ratio of each bucket, for each fold in turn: of the trusted
+    documents (doc_id) outside the fold against the corpus. All words of their
+    texts count. The trusted distribution is smoothed towards the corpus, so
+    n-grams that no trusted document shows say little unless the corpus has many
+    of them."""
+    marks = broadcast_if_small(trusted.select("doc_id", _fold().alias("fold")), MAX_BROADCAST)
+    marked = docs.select("doc_id", "text").join(marks, "doc_id", "left")
     counts = (
         _with_hashes(marked)
-        .select("good", F.explode_outer(_ngrams(F.col("hashes"))).alias("bucket"))
+        .select("fold", F.explode_outer(_ngrams(F.col("hashes"))).alias("bucket"))
         .groupBy("bucket")
-        .agg(F.count("*").alias("all"), F.count("good").alias("good"))
+        .agg(F.count("*").alias("all"), *[F.count_if(F.col("fold") == f).alias(f"good{f}") for f in range(FOLDS)])
         .filter("bucket is not null")  # texts without words
         .collect()  # BUCKETS rows at most
     )
-    everything, good = sum(r["all"] for r in counts), sum(r["good"] for r in counts)
-    ratios = [0.0] * BUCKETS
-    for r in counts:
-        share = r["all"] / everything
-        ratios[r["bucket"]] = math.log((r["good"] + PRIOR * share) / (good + PRIOR) / share)
+    everything = sum(r["all"] for r in counts)
+    ratios = [0.0] * (FOLDS * BUCKETS)
+    for fold in range(FOLDS):
+        good = {r["bucket"]: sum(r[f"good{f}"] for f in range(FOLDS) if f != fold) for r in counts}
+        total = sum(good.values())
+        for r in counts:
+            share = r["all"] / everything
+            ratios[fold * BUCKETS + r["bucket"]] = math.log((good[r["bucket"]] + PRIOR * share) / (total + PRIOR) / share)
     return ratios
 
 
-def _threshold(scored: DataFrame, held_out: DataFrame) -> float:
-    """A score that good documents reach, seen in training or not."""
-    scores = sorted(r["score"] for r in scored.join(held_out, "doc_id").select("score").collect())  # MAX_LABELLED at most
-    if not scores:
+def _threshold(scored: DataFrame, trusted: DataFrame) -> float:
+    """A score that good documents reach, from those of all ``trusted`` ones."""
+    quantiles = F.percentile_approx("score", [WRONG_LABELS, 0.5], RANKS)
+    found = scored.join(trusted, "doc_id").agg(quantiles.alias("q")).first()["q"]
+    if not found:
         return -math.inf
-    low, middle = scores[int(WRONG_LABELS * len(scores))], scores[len(scores) // 2]
+    low, middle = found
     return low - MARGIN * (middle - low)
 
 
@@ -107,24 +126,20 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     n_dup_lines, n_repeat_words, score, base_failed and kept.
 
     ``labels`` (doc_id, quality, toxic) names trusted documents: quality 1 and
-    not toxic; a quarter of them sets the threshold. Without any, only the text rules decide. A NULL text has no
+    not toxic. Without any, only the text rules decide. A NULL text has no
     words and fails; labels that are NULL or of unknown documents are ignored;
     repeated rows are judged each; an empty table gives an empty result."""
     trusted = cut(
-        labels.filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null")
-        .select("doc_id")
-        .distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(MAX_LABELLED)
-        .select("doc_id", (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0).alias("held_out"))
+        labels.filter("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
     )
-    ratios = _fit(docs, trusted.filter("not held_out").select("doc_id"))
+    ratios = _fit(docs, trusted)
     table = F.split(F.lit(",".join(f"{x:.6f}" for x in ratios)), ",").cast("array<double>")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     df = _repeated_words(_with_hashes(docs.select("doc_id", "text")))
     df = df.withColumn("lines", lines).withColumn("ngrams", _ngrams(F.col("hashes")))
-    total = F.aggregate("ngrams", F.lit(0.0), lambda s, b: s + F.get(table, b))
+    df = df.withColumn("first", _fold() * BUCKETS)
+    total = F.aggregate("ngrams", F.lit(0.0), lambda s, b: s + F.get(table, F.col("first") + b))
     scored = cut(
         df.select(
             "doc_id",
@@ -137,7 +152,7 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
         )
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    least = _threshold(scored.filter(~failed), trusted.filter("held_out").select("doc_id"))
+    least = _threshold(scored.filter(~failed), trusted)
     return scored.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= F.lit(least)))
 
 

@@ -7,6 +7,7 @@ import bisect
 import collections
 import hashlib
 import itertools
+import math
 import os
 import random
 import re
@@ -515,3 +516,31 @@ def test_repeats_of_the_host_decide_on_pages_with_an_article(spark):
         want = [*kept[:2], f"Story {k} {offer}", *kept[2:], "ends"]
         assert got[k] == " ".join(t for t in want if t)
         assert kept[0] and kept[2] and not kept[3] and bool(kept[1]) == (k == 0)
+
+
+def test_every_trusted_document_counts(spark):
+    """Each of them adds its words to the models of all folds but its own."""
+    n = 20_100
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.lit("good").alias("text"))
+    docs = docs.union(spark.range(n, 2 * n).select("id", F.lit("other")))
+    ratios = quality._fit(docs, docs.filter(f"doc_id < {n}").select("doc_id"))
+    folds = [r["count"] for r in docs.filter(f"doc_id < {n}").groupBy(quality._fold().alias("f")).count().orderBy("f").collect()]
+    assert sum(folds) == n and len(folds) == quality.FOLDS
+    for fold, own in enumerate(folds):
+        seen = n - own
+        want = math.log((seen + quality.PRIOR / 2) / (seen + quality.PRIOR) * 2)
+        assert abs(max(ratios[fold * quality.BUCKETS : (fold + 1) * quality.BUCKETS]) - want) < 1e-9
+
+
+def test_no_trusted_document_is_left_out(spark):
+    """30,000 documents made up for the test, all of them labelled."""
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    seen = []
+    fit, threshold = quality._fit, quality._threshold
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality, "_fit", lambda d, t: seen.append(t.count()) or fit(d, t))
+        patch.setattr(quality, "_threshold", lambda d, t: seen.append(t.count()) or threshold(d, t))
+        labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+        quality.judge(docs, labels).count()
+    assert seen == [30_000, 30_000]
