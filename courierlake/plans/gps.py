@@ -114,4 +114,4 @@ def late_ping_partition_refresh(spark: SparkSession, tables_dir: str, loads_per_
 
 def gps_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retried pings that deduplication keeps, since their last digits changed."""
-    return gps.near_copies(Staged(spark, tables_dir).shared_pings())
+    return gps.near_copies(Staged(spark, tables_dir).pings)
