@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from courierlake.operators import gps
+from courierlake.operators import drivers, gps
 
 START = dt.datetime(2025, 7, 7, 10, 0, 30)
 
@@ -37,3 +37,9 @@ def test_only_pings_in_company_are_compared(spark):
     pings = gps.clean_pings(raw_pings(spark, [0, 30, 60, 90, 90.5, 120, edge, edge + 0.8]))
     met = gps.in_company(pings).select("source_row_number").collect()
     assert sorted(r[0] for r in met) == [3, 4, 6, 7]
+
+
+def test_positions_are_computed_once_for_all_turns_of_k_means(spark):
+    pings, seen = counted(gps.clean_pings(raw_pings(spark, range(0, 72_000, 3600))))
+    supply, _ = drivers.cluster_zones(pings, k=2)
+    assert supply.agg(F.sum("active_drivers")).first()[0] == 20 == seen.value
