@@ -13,6 +13,7 @@ from courierlake.functions import haversine_m, seconds_between
 from courierlake.operators.drivers import area_centres, with_nearest_area
 from courierlake.operators.intervals import MICROS_PER_MINUTE, pings_between
 from courierlake.operators.quantiles import exact_percentile
+from courierlake.sources.sinks import written
 
 BUCKET_MINUTES = 10
 
@@ -116,13 +117,15 @@ def driven_steps(orders: DataFrame, pings: DataFrame, max_seconds: int = 120) ->
 def traffic_speed_hourly(orders: DataFrame, pings: DataFrame, spellings: DataFrame) -> DataFrame:
     """Median speed of deliveries per UTC hour and area (of each step's first
     ping, by nearest centre), beside the usual one: the median of all steps in
-    that area at that hour of the day."""
+    that area at that hour of the day. The steps are written first, since the
+    counts and both medians read them."""
     steps = driven_steps(orders, pings)
     speed = _metres(F.col("a"), F.col("b")) / _seconds(F.col("a"), F.col("b")) * 3.6
     position = F.struct(F.col("a.latitude").cast("double").alias("lat"), F.col("a.longitude").cast("double").alias("lon"))
     driven = with_nearest_area(steps.withColumn("pos", position), area_centres(spellings)).select(
         F.date_trunc("hour", "a.ping_ts").alias("hour_ts"), "neighborhood_canonical", "driver_id", speed.alias("speed")
-    ).withColumn("_hour", F.hour("hour_ts"))
+    )
+    driven = written(driven, "driven_steps").withColumn("_hour", F.hour("hour_ts"))
     key = ["hour_ts", "neighborhood_canonical"]
     counts = driven.groupBy(*key).agg(
         F.count(F.lit(1)).alias("steps"), F.count_distinct("driver_id").alias("drivers"), F.first("_hour").alias("_hour")

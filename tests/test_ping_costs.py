@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from courierlake.operators import drivers, gps
+from courierlake.operators import drivers, gps, routes
 
 START = dt.datetime(2025, 7, 7, 10, 0, 30)
 
@@ -43,3 +43,11 @@ def test_positions_are_computed_once_for_all_turns_of_k_means(spark):
     pings, seen = counted(gps.clean_pings(raw_pings(spark, range(0, 72_000, 3600))))
     supply, _ = drivers.cluster_zones(pings, k=2)
     assert supply.agg(F.sum("active_drivers")).first()[0] == 20 == seen.value
+
+
+def test_driven_steps_are_computed_once(spark):
+    pings, seen = counted(gps.clean_pings(raw_pings(spark, range(0, 600, 30))))
+    orders = spark.createDataFrame([(1, START, START + dt.timedelta(minutes=9, seconds=30))], "driver_id long, picked_up_at timestamp, delivered_at timestamp")
+    areas = spark.createDataFrame([(1, "Osu", 5.6, -0.2)], "geo_area_id long, neighborhood_canonical string, center_lat double, center_lon double")
+    row = routes.traffic_speed_hourly(orders, pings, areas).collect()
+    assert [(r.steps, r.drivers) for r in row] == [(19, 1)] and seen.value == 20
