@@ -20,12 +20,10 @@ numbers in an unspecified order, exactly as with ``row_number``.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courierlake.session import shared_dir
+from courierlake.sources.sinks import written
 
 
 def group_row_number(df: DataFrame, keys, order, out: str = "row_number", size: str | None = None, partitions: int | None = None) -> DataFrame:
@@ -33,26 +31,30 @@ def group_row_number(df: DataFrame, keys, order, out: str = "row_number", size:
     ordered by ``order`` (Columns with their sort direction), and optionally
     ``size`` = rows in the group. NULL keys form their own group."""
     spark = df.sparkSession
+    keys = list(keys)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    g = F.struct(*[F.col(k) for k in keys]) if keys else F.struct(F.lit(0))
-    tagged = df.withColumn("_rk_g", g)
-    sort_cols = [F.col("_rk_g")] + list(order)
+    sort_cols = [F.col(k) for k in keys] + list(order)
     sorted_rows = (
-        tagged.repartitionByRange(n, *sort_cols)
+        df.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumns({"_rk_pid": F.spark_partition_id(), "_rk_rid": F.monotonically_increasing_id()})
     )
-    path = f"{shared_dir(spark)}/courierlake/ranking/{uuid.uuid4().hex}"
-    sorted_rows.write.parquet(path)
-    sorted_rows = spark.read.parquet(path)
-    blocks = sorted_rows.groupBy("_rk_g", "_rk_pid").agg(F.count(F.lit(1)).alias("_rk_n"), F.min("_rk_rid").alias("_rk_first"))
-    earlier = Window.partitionBy("_rk_g").orderBy("_rk_pid").rowsBetween(Window.unboundedPreceding, -1)
-    cols = {"_rk_before": F.coalesce(F.sum("_rk_n").over(earlier), F.lit(0))}
-    if size:
-        cols[size] = F.sum("_rk_n").over(Window.partitionBy("_rk_g"))
-    blocks = blocks.withColumns(cols)
-    ranked = sorted_rows.join(blocks, ["_rk_g", "_rk_pid"]).withColumn(
-        out, (F.col("_rk_before") + F.col("_rk_rid") - F.col("_rk_first") + 1).cast("bigint")
+    sorted_rows = written(sorted_rows, "ranking")
+    names = {k: f"_rk_key{i}" for i, k in enumerate(keys)}
+    blocks = sorted_rows.groupBy(*[F.col(k).alias(v) for k, v in names.items()], F.col("_rk_pid").alias("_rk_block")).agg(
+        F.count(F.lit(1)).alias("_rk_n"), F.min("_rk_rid").alias("_rk_first")
     )
-    return ranked.drop("_rk_g", "_rk_pid", "_rk_rid", "_rk_n", "_rk_first", "_rk_before")
-
+    group = Window.partitionBy(*names.values())
+    earlier = group.orderBy("_rk_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumns({"_rk_before": F.coalesce(F.sum("_rk_n").over(earlier), F.lit(0)), "_rk_size": F.sum("_rk_n").over(group)})
+    # A row that is alone in its group is its first and needs no partner here.
+    blocks = blocks.filter("_rk_size > 1").drop("_rk_n")
+    same = F.col("_rk_pid") == F.col("_rk_block")
+    for k, v in names.items():
+        same &= F.col(k).eqNullSafe(F.col(v))
+    place = F.col("_rk_before") + F.col("_rk_rid") - F.col("_rk_first") + 1
+    added = {out: F.coalesce(place, F.lit(1)).cast("bigint")}
+    if size:
+        added[size] = F.coalesce("_rk_size", F.lit(1)).cast("bigint")
+    ranked = sorted_rows.join(blocks, same, "left").withColumns(added)
+    return ranked.drop(*names.values(), "_rk_pid", "_rk_rid", "_rk_block", "_rk_first", "_rk_before", "_rk_size")

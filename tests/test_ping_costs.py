@@ -7,7 +7,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from courierlake.operators import drivers, gps, routes
+from courierlake.operators import drivers, gps, ranking, routes
+from courierlake.sources import sinks
 
 START = dt.datetime(2025, 7, 7, 10, 0, 30)
 
@@ -51,3 +52,12 @@ def test_driven_steps_are_computed_once(spark):
     areas = spark.createDataFrame([(1, "Osu", 5.6, -0.2)], "geo_area_id long, neighborhood_canonical string, center_lat double, center_lon double")
     row = routes.traffic_speed_hourly(orders, pings, areas).collect()
     assert [(r.steps, r.drivers) for r in row] == [(19, 1)] and seen.value == 20
+
+
+def test_copies_are_ranked_without_columns_that_the_audit_lacks(spark, monkeypatch):
+    moved = []
+    monkeypatch.setattr(ranking, "written", lambda df, what: moved.extend(df.columns) or sinks.written(df, what))
+    audit = gps.duplicate_audit(gps.clean_pings(raw_pings(spark, [0, 30]).union(raw_pings(spark, [0]))))
+    assert sorted((r.copy_rank, r.copies) for r in audit.collect()) == [(1, 1), (1, 2), (2, 2)]
+    own = {*gps.FINGERPRINT, *gps.LINEAGE, "event_date"}
+    assert own < set(moved) and len(moved) == len(own) + 2  # and the place of the row
