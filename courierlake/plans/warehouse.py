@@ -63,7 +63,7 @@ class DailyRun:
             dim = vendors.rebuild_dimension(vendors.clean_vendor_sheet(t.vendor_sheet))
             publish_table(dim.select(*vendors.DIM_COLUMNS), path)
         elif name == "gps_ping_load":
-            publish_table(gps.dedup_pings(gps.clean_pings(t.gps_pings_raw)), path, ["event_date"])
+            publish_table(gps.dedup_pings(gps.clean_pings(t.gps_pings_raw)), path, ["event_date"], derived=gps.written_ping_id())
         elif name == "settlement_load":
             fact = settlements.match_settlements(settlements.clean_settlements(t.settlement_lines_raw), t.order_snapshot)
             publish_table(fact.select(*settlements.FACT_COLUMNS), path)

@@ -61,3 +61,12 @@ def test_copies_are_ranked_without_columns_that_the_audit_lacks(spark, monkeypat
     assert sorted((r.copy_rank, r.copies) for r in audit.collect()) == [(1, 1), (1, 2), (2, 2)]
     own = {*gps.FINGERPRINT, *gps.LINEAGE, "event_date"}
     assert own < set(moved) and len(moved) == len(own) + 2  # and the place of the row
+
+
+def test_ping_ids_are_made_after_the_last_shuffle(spark, scratch_dir):
+    pings = gps.dedup_pings(gps.clean_pings(raw_pings(spark, [0, 30, 60])))
+    plan = sinks._rebalanced(pings, ["event_date"], gps.written_ping_id())._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("md5(") == 1 and plan.index("md5(") < plan.index("RebalancePartitions")
+    sinks.write_partitions(pings, f"{scratch_dir}/fact", ["event_date"], gps.written_ping_id())
+    fact = spark.read.schema(gps.PING_FACT).parquet(f"{scratch_dir}/fact")
+    assert sorted(fact.select(pings.columns).collect()) == sorted(pings.collect())
