@@ -39,7 +39,7 @@ def merge_pings(spark: SparkSession, typed: DataFrame, fact_path: str, staged_pa
         touched = [r[0] for r in typed.select("event_date").distinct().collect() if r[0] is not None]
     old = read_or_empty(spark, fact_path, gps.PING_FACT).filter(F.col("event_date").isin(touched))
     if not touched or old.isEmpty():
-        write_partitions(gps.dedup_pings(typed), fact_path, ["event_date"])
+        write_partitions(gps.dedup_pings(typed), fact_path, ["event_date"], gps.written_ping_id())
         return touched
     old = old.select(
         "driver_id", "ping_ts", "latitude", "longitude", "battery_level", "event_date",
@@ -48,8 +48,9 @@ def merge_pings(spark: SparkSession, typed: DataFrame, fact_path: str, staged_pa
         "source_file", "source_row_number", "ingested_at",
     )
     # Staged first: the partitions being read are the ones replaced.
-    publish_table(gps.dedup_pings(old.unionByName(typed.select(*old.columns))), staged_path, partition_by=["event_date"])
-    write_partitions(spark.read.parquet(staged_path), fact_path, ["event_date"])
+    merged = gps.dedup_pings(old.unionByName(typed.select(*old.columns)))
+    publish_table(merged, staged_path, partition_by=["event_date"], derived=gps.written_ping_id())
+    write_partitions(spark.read.parquet(staged_path), fact_path, ["event_date"], rebalance=False)
     return touched
 
 
@@ -84,17 +85,19 @@ class PingPartitionStore:
     def apply(self, new_raw: DataFrame, batch_id: str) -> list:
         """Apply one batch of raw pings (one or more whole loads). Returns the
         event dates refreshed."""
-        typed = gps.clean_pings(new_raw)
+        typed = gps.type_pings(new_raw).groupBy("ingested_at").agg(F.collect_set("event_date").alias("dates"))
+        entries = [(r["at"], sorted(r["dates"])) for r in typed.select(F.unix_micros("ingested_at").alias("at"), "dates").collect()]
+        touched = sorted({d for _, dates in entries for d in dates})
         with scratch_folder(self.spark, f"{self.root}/_staging") as staging:
-            touched = merge_pings(self.spark, typed, self.fact_path, f"{staging}/ping_fact")
+            merge_pings(self.spark, gps.clean_pings(new_raw), self.fact_path, f"{staging}/ping_fact", touched)
         if touched:
             fresh = self.fact().filter(F.col("event_date").isin(touched))
             hourly = gps.availability_hourly(fresh).withColumn("event_date", F.to_date("hour_ts"))
             write_partitions(hourly, self.hourly_path, ["event_date"])
-        loads = new_raw.select("ingested_at").distinct()
-        touched_by_load = typed.select("ingested_at", "event_date").distinct()
-        entries = loads.join(touched_by_load, "ingested_at", "left")
-        publish_table(entries.select("ingested_at", "event_date"), f"{self.log_path}/batch={batch_id}")
+        # One row per load and date; a load without a readable ping has no date.
+        log = self.spark.createDataFrame(entries, "at long, dates array<date>")
+        log = log.select(F.timestamp_micros("at").alias("ingested_at"), F.explode_outer("dates").alias("event_date"))
+        publish_table(log.coalesce(1), f"{self.log_path}/batch={batch_id}")
         return touched
 
     def refresh_all(self, raw: DataFrame, loads_per_batch: int = 1) -> None:
@@ -109,8 +112,8 @@ class PingPartitionStore:
             batch_id = f"{chunk[0]}-{chunk[-1]}"
             if table_exists(self.spark, f"{self.log_path}/batch={batch_id}"):
                 continue
-            lo, hi = chunk[0], chunk[-1]
-            new = raw.filter(F.unix_micros("ingested_at").between(lo, hi))
+            lo, hi = [F.timestamp_micros(F.lit(t)) for t in (chunk[0], chunk[-1])]
+            new = raw.filter(F.col("ingested_at").between(lo, hi))
             self.apply(new, batch_id)
 
     def summary(self) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from courierlake.operators import drivers, gps, ranking, routes
+from courierlake.operators import drivers, gps, incremental, ranking, routes
 from courierlake.sources import sinks
 
 START = dt.datetime(2025, 7, 7, 10, 0, 30)
@@ -70,3 +70,10 @@ def test_ping_ids_are_made_after_the_last_shuffle(spark, scratch_dir):
     sinks.write_partitions(pings, f"{scratch_dir}/fact", ["event_date"], gps.written_ping_id())
     fact = spark.read.schema(gps.PING_FACT).parquet(f"{scratch_dir}/fact")
     assert sorted(fact.select(pings.columns).collect()) == sorted(pings.collect())
+
+
+def test_a_refresh_reads_its_loads_twice(spark, scratch_dir):
+    raw, seen = counted(raw_pings(spark, range(0, 300, 30)), "ping_ts")
+    store = incremental.PingPartitionStore(spark, scratch_dir)
+    assert store.apply(raw, "1") == [START.date()] and seen.value == 20
+    assert [tuple(r)[1:] for r in store.summary().collect()] == [(10, 0, 1)]
