@@ -1,10 +1,10 @@
 """Streaming ping jobs.
 
-``dedup``: the ping fact written once per fingerprint. Each micro-batch
-folds its typed pings by fingerprint, anti-joins them with the fact rows of
-the event dates the batch touches (partition pruning keeps that lookup to a
-few days), appends the new fingerprints and records per-fingerprint copy
-counts. Copies are summed over the tallies when the fact is read.
+``dedup``: the ping fact written once per fingerprint. Each micro-batch is
+folded by fingerprint together with the fact rows of the event dates it may
+touch (partition pruning keeps that lookup to a few days) and written once:
+new fingerprints join the fact, further copies of known ones are kept beside
+it. Copies are summed over both when the fact is read.
 
 ``availability``: continuous hourly presence with a lateness bound. The
 stream is watermarked on ``ping_ts`` (``delay``), duplicates are dropped in
@@ -26,47 +26,47 @@ from courierlake.sources.sinks import path_exists, read_or_empty
 from courierlake.streaming.common import batch_dir, file_stream, run_to_end
 
 FP = gps.FINGERPRINT
-PING_FACT = f"{gps.PING_FACT}, latitude_5 decimal(18,5), longitude_5 decimal(18,5), batch bigint"
+# What the batches wrote, partitioned by batch, repeated and event_date.
+PINGS = f"{gps.PING_FACT}, latitude_5 decimal(18,5), longitude_5 decimal(18,5), copies bigint, batch bigint, repeated boolean"
 
 
-def _fp_cond(left: DataFrame, right: DataFrame):
-    cond = None
-    for k in FP:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+def seen_pings(spark: SparkSession, root: str) -> DataFrame:
+    """One row per batch and fingerprint with the copies in that batch. Those
+    not ``repeated`` are the ping fact: every fingerprint once."""
+    return read_or_empty(spark, f"{root}/pings", PINGS)
+
+
+def possible_days(batch: DataFrame) -> list[int]:
+    """The UTC dates that raw pings can lie on, as days since 1970: the date they
+    name, or with a time zone the one before or after. Far cheaper than typing
+    the pings."""
+    named = F.unix_date(F.left("ping_ts", F.lit(10)).try_cast("date"))
+    days = [r[0] for r in batch.select(named).distinct().collect() if r[0] is not None]
+    return sorted({d + k for d in days for k in (-1, 0, 1)})
 
 
 def dedup_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str) -> None:
     """Fold one micro-batch by fingerprint (first copy by load order, and
     the copy count; an aggregate with a map-side partial, so a fingerprint
-    repeated many times never lands whole in one task), append the
-    fingerprints the fact does not hold yet, and record the copy counts."""
+    repeated many times never lands whole in one task). Fact rows of earlier
+    batches take part without adding copies: they tell which fingerprints the
+    fact holds already."""
     typed = gps.clean_pings(batch)
-    payload = [c for c in typed.columns if c not in FP]
+    payload = [c for c in typed.columns if c not in (*FP, "event_date")]
     first = F.struct(
         F.col("ingested_at").isNull(), "ingested_at", F.col("source_file").isNull(), "source_file",
         F.col("source_row_number").isNull(), "source_row_number",
     )
-    folded = (
-        typed.groupBy(*FP)
-        .agg(F.count(F.lit(1)).alias("copies"), F.min_by(F.struct(*payload), first).alias("_p"))
-        .select(*FP, "_p.*", "copies")
-        .persist()
+    known = seen_pings(spark, root).filter(
+        ~F.col("repeated") & F.unix_date("event_date").isin(possible_days(batch)) & (F.col("batch") != batch_id)
     )
-    tally_dir = batch_dir(f"{root}/tally", batch_id)
-    folded.select(*FP, "event_date", "copies").write.mode("overwrite").parquet(tally_dir)
-    fact_path = f"{root}/ping_fact"
-    dates = [r[0] for r in folded.select("event_date").distinct().collect()]
-    known = (
-        read_or_empty(spark, fact_path, PING_FACT)
-        .filter(F.col("event_date").isin(dates) & (F.col("batch") != batch_id))
-        .select(*FP)
+    both = typed.withColumn("copies", F.lit(1)).unionByName(known.select(*FP, F.lit(0).alias("copies")), allowMissingColumns=True)
+    folded = both.groupBy(*FP).agg(
+        F.sum("copies").alias("copies"), (F.min("copies") == 0).alias("repeated"), F.min_by(F.struct(*payload), first).alias("_p")
     )
-    new = folded.join(known, _fp_cond(folded, known), "left_anti")
-    new = new.withColumn("ping_id", gps.ping_id()).select(*gps.PING_COLUMNS, "latitude_5", "longitude_5")
-    new.write.mode("overwrite").partitionBy("event_date").parquet(batch_dir(fact_path, batch_id))
-    folded.unpersist()
+    seen = folded.filter("copies > 0").select("*", "_p.*", F.to_date("ping_ts").alias("event_date"), gps.ping_id().alias("ping_id"))
+    seen = seen.select(*gps.PING_COLUMNS, "latitude_5", "longitude_5", "copies", "repeated")
+    seen.write.mode("overwrite").partitionBy("repeated", "event_date").parquet(batch_dir(f"{root}/pings", batch_id))
 
 
 def run_dedup(spark: SparkSession, landing: str, root: str, checkpoint: str, files_per_batch: int | None = None) -> None:
@@ -82,17 +82,7 @@ def run_dedup(spark: SparkSession, landing: str, root: str, checkpoint: str, fil
 
 def dedup_table(spark: SparkSession, root: str) -> DataFrame:
     """One row per fingerprint with the number of raw copies seen."""
-    fact = read_or_empty(spark, f"{root}/ping_fact", PING_FACT).drop("batch")
-    copies = spark.read.parquet(f"{root}/tally").groupBy(*FP).agg(F.sum("copies").alias("copies"))
-    j = fact.join(copies, _fp_cond(fact, copies), "left")
-    return j.select(
-        fact["driver_id"],
-        fact["ping_ts"],
-        fact["latitude_5"],
-        fact["longitude_5"],
-        fact["event_date"],
-        F.col("copies").cast("bigint").alias("copies"),
-    )
+    return seen_pings(spark, root).groupBy(*FP, "event_date").agg(F.sum("copies").alias("copies"))
 
 
 def availability_stream(stream: DataFrame, delay: str = "48 hours") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courierlake.operators import drivers, gps, incremental, ranking, routes
 from courierlake.sources import sinks
+from courierlake.streaming import pings as stream
 
 START = dt.datetime(2025, 7, 7, 10, 0, 30)
 
@@ -77,3 +78,11 @@ def test_a_refresh_reads_its_loads_twice(spark, scratch_dir):
     store = incremental.PingPartitionStore(spark, scratch_dir)
     assert store.apply(raw, "1") == [START.date()] and seen.value == 20
     assert [tuple(r)[1:] for r in store.summary().collect()] == [(10, 0, 1)]
+
+
+def test_the_dedup_stream_counts_copies_without_a_join(spark, scratch_dir):
+    for batch, seconds in enumerate(([0, 30], [30, 60], [30])):
+        stream.dedup_batch(spark, raw_pings(spark, seconds).withColumn("latitude", F.lit("5.6")), batch, scratch_dir)
+    table = stream.dedup_table(spark, scratch_dir)
+    assert sorted((r.ping_ts.second, r.copies) for r in table.collect()) == [(0, 3), (30, 1), (30, 1)]
+    assert "Join" not in table._jdf.queryExecution().optimizedPlan().toString()
