@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierlake.operators import gps
+from courierlake.session import small_splits
 from courierlake.sources.sinks import publish_table, read_or_empty, scratch_folder, table_exists, write_partitions
 
 LOG = "ingested_at timestamp, event_date date"
@@ -39,7 +40,8 @@ def merge_pings(spark: SparkSession, typed: DataFrame, fact_path: str, staged_pa
         touched = [r[0] for r in typed.select("event_date").distinct().collect() if r[0] is not None]
     old = read_or_empty(spark, fact_path, gps.PING_FACT).filter(F.col("event_date").isin(touched))
     if not touched or old.isEmpty():
-        write_partitions(gps.dedup_pings(typed), fact_path, ["event_date"], gps.written_ping_id())
+        with small_splits(typed.sparkSession):
+            write_partitions(gps.dedup_pings(typed), fact_path, ["event_date"], gps.written_ping_id())
         return touched
     old = old.select(
         "driver_id", "ping_ts", "latitude", "longitude", "battery_level", "event_date",
@@ -49,7 +51,8 @@ def merge_pings(spark: SparkSession, typed: DataFrame, fact_path: str, staged_pa
     )
     # Staged first: the partitions being read are the ones replaced.
     merged = gps.dedup_pings(old.unionByName(typed.select(*old.columns)))
-    publish_table(merged, staged_path, partition_by=["event_date"], derived=gps.written_ping_id())
+    with small_splits(typed.sparkSession):
+        publish_table(merged, staged_path, partition_by=["event_date"], derived=gps.written_ping_id())
     write_partitions(spark.read.parquet(staged_path), fact_path, ["event_date"], rebalance=False)
     return touched
 

@@ -86,3 +86,13 @@ def test_the_dedup_stream_counts_copies_without_a_join(spark, scratch_dir):
     table = stream.dedup_table(spark, scratch_dir)
     assert sorted((r.ping_ts.second, r.copies) for r in table.collect()) == [(0, 3), (30, 1), (30, 1)]
     assert "Join" not in table._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_load_sorts_few_files_in_a_task(spark, scratch_dir):
+    raw_pings(spark, range(0, 1200, 30)).repartition(40, "source_row_number").write.option("maxRecordsPerFile", 1).parquet(f"{scratch_dir}/raw")
+    raw = spark.read.parquet(f"{scratch_dir}/raw").withColumn("source_row_number", F.spark_partition_id().cast("long"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    incremental.merge_pings(spark, gps.clean_pings(raw), f"{scratch_dir}/fact", f"{scratch_dir}/staged")
+    fact = spark.read.schema(gps.PING_FACT).parquet(f"{scratch_dir}/fact")
+    assert fact.count() == 40 and fact.groupBy("source_row_number").count().agg(F.max("count")).first()[0] <= 4
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
